@@ -36,7 +36,7 @@ def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence
         for i, c in enumerate(columns)])).alias("e")).select("e.m", "e.v").where(F.col("v").isNotNull())
     value_counts = stacked.groupBy("m", "v").count().limit(max_collect + 1).collect()
     if len(value_counts) <= max_collect:
-        return _quantiles_from_counts(columns, probs, value_counts)
+        return quantiles_from_counts(columns, probs, value_counts)
 
     counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     result: dict = {}
@@ -105,7 +105,8 @@ def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence
     return result
 
 
-def _quantiles_from_counts(columns, probs, value_counts) -> dict:
+def quantiles_from_counts(columns, probs, value_counts) -> dict:
+    """Quantiles from collected (column index ``m``, value ``v``, ``count``) rows."""
     per_column: dict = {i: [] for i in range(len(columns))}
     for row in value_counts:
         per_column[row["m"]].append((row["v"], row["count"]))

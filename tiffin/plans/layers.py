@@ -105,15 +105,18 @@ LAYERS_SQL_CTES = r"""
 bronze AS (
   SELECT order_id, distance_km, weather, traffic_level, time_of_day, vehicle_type, prep_time_min,
          courier_experience_yrs, delivery_time_min, restaurant_id, order_ts, landing_file AS _source_file
-  FROM delivery_orders WHERE landing_file LIKE '%.csv'
+  FROM delivery_orders WHERE __BRONZE_WHERE__
+),
+fence_source AS (
+  SELECT distance_km, delivery_time_min FROM delivery_orders WHERE __FENCE_WHERE__
 ),
 dist_ranked AS (
   SELECT distance_km AS v, row_number() OVER (ORDER BY distance_km) AS rn, count(*) OVER () AS n
-  FROM bronze WHERE distance_km IS NOT NULL
+  FROM fence_source WHERE distance_km IS NOT NULL
 ),
 dt_ranked AS (
   SELECT delivery_time_min AS v, row_number() OVER (ORDER BY delivery_time_min) AS rn, count(*) OVER () AS n
-  FROM bronze WHERE delivery_time_min IS NOT NULL
+  FROM fence_source WHERE delivery_time_min IS NOT NULL
 ),
 quartiles AS (
   SELECT 'distance_km' AS measure,
@@ -244,6 +247,18 @@ daily_summary AS (
 """
 
 
-def layers_sql(select: str) -> str:
-    """A statement over the layer CTEs above."""
-    return "WITH " + LAYERS_SQL_CTES + "\n" + select
+#: Row filters on delivery_orders: all '.csv' files, files the ledger recorded, files it lacks.
+ALL_CSV_ROWS = "landing_file LIKE '%.csv'"
+RECORDED_ROWS = "landing_file LIKE '%.csv' AND landing_file IN (SELECT file_path FROM file_ledger)"
+UNRECORDED_ROWS = "landing_file LIKE '%.csv' AND landing_file NOT IN (SELECT file_path FROM file_ledger)"
+
+
+def layers_sql(select: str, bronze_where: str = ALL_CSV_ROWS, fence_where: str | None = None) -> str:
+    """A statement over the layer CTEs above.
+
+    ``bronze_where`` picks the order rows that are cleaned and deduplicated,
+    ``fence_where`` the rows the quartile fences come from (default: the same).
+    """
+    ctes = (LAYERS_SQL_CTES.replace("__BRONZE_WHERE__", bronze_where)
+            .replace("__FENCE_WHERE__", fence_where or bronze_where))
+    return "WITH " + ctes + "\n" + select
