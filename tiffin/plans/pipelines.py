@@ -106,7 +106,7 @@ class DeliveryLoads:
 
     # ---- writes --------------------------------------------------------------
 
-    def _write_bronze_batch(self, bronze: DataFrame, batch_id: int, whole: bool = False) -> None:
+    def write_bronze_batch(self, bronze: DataFrame, batch_id: int, whole: bool = False) -> None:
         """Write one bronze batch; ``whole`` replaces the table, otherwise only that batch's partition."""
         rows = bronze.withColumn("_batch_id", F.lit(batch_id).cast("long"))
         obs = Observation(f"bronze-{batch_id}")
@@ -162,7 +162,7 @@ class DeliveryLoads:
         counts = self.row_counts
         listing = self.listing()
         files = files if files is not None else L.csv_files(listing)
-        self._write_bronze_batch(B.bronze_orders(self.orders.rows(files)), 0, whole=True)
+        self.write_bronze_batch(B.bronze_orders(self.orders.rows(files)), 0, whole=True)
         _observed_write(lambda d: self.wh.overwrite(BRONZE_REVIEWS, d), BRONZE_REVIEWS,
                         B.bronze_reviews(self.reviews(), self.review_path), counts)
         _observed_write(lambda d: self.wh.overwrite(BRONZE_RESTAURANTS, d), BRONZE_RESTAURANTS,
@@ -204,7 +204,7 @@ class DeliveryLoads:
             new_files.unpersist()
             return self.bronze_orders().limit(0), new_files, None
         batch_id = next_batch_id(ledger)
-        self._write_bronze_batch(B.bronze_orders(self.orders.rows(new_files)), batch_id)
+        self.write_bronze_batch(B.bronze_orders(self.orders.rows(new_files)), batch_id)
         appended = self.bronze_orders().where(F.col("_batch_id") == batch_id)
         return appended, new_files, batch_id
 
@@ -224,7 +224,20 @@ class DeliveryLoads:
         fences = S.order_fences(self.bronze_orders())
         cleaned = self.wh.stage("silver_batch", S.silver_orders_core(batch, self.listing(), fences))
         cleaned = S.normalize_orders(cleaned)
-        return self.wh.replace(SILVER_ORDERS, upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
+        target = self.wh.read(SILVER_ORDERS) if self.wh.exists(SILVER_ORDERS) else cleaned.limit(0)
+        return self.wh.replace(SILVER_ORDERS, upsert(target, cleaned, "order_id"))
+
+    def load_exports(self) -> None:
+        """Bronze and silver restaurants and reviews from the two exports (overwritten)."""
+        counts = self.row_counts
+        _observed_write(lambda d: self.wh.overwrite(BRONZE_REVIEWS, d), BRONZE_REVIEWS,
+                        B.bronze_reviews(self.reviews(), self.review_path), counts)
+        _observed_write(lambda d: self.wh.overwrite(BRONZE_RESTAURANTS, d), BRONZE_RESTAURANTS,
+                        B.bronze_restaurants(self.restaurants(), self.restaurant_path), counts)
+        _observed_write(lambda d: self.wh.overwrite(SILVER_RESTAURANTS, d), SILVER_RESTAURANTS,
+                        S.silver_restaurants(self.wh.read(BRONZE_RESTAURANTS)), counts)
+        _observed_write(lambda d: self.wh.overwrite(SILVER_REVIEWS, d), SILVER_REVIEWS,
+                        S.silver_reviews(self.wh.read(BRONZE_REVIEWS)), counts)
 
     def incremental_run(self) -> DataFrame:
         """One scheduled run: bronze append, silver upsert, gold refresh, then the ledger.
@@ -359,3 +372,37 @@ def replay_jobs(jobs: DeliveryLoads) -> DataFrame:
     jobs.wh.overwrite(LEDGER, ranked.select("file_path", F.current_timestamp().alias("processed_at"),
                                             "batch_id"))
     return silver
+
+
+# ---- the same jobs over a landing zone of files --------------------------------------
+
+ORDERS_FOLDER = "landing/orders"
+
+
+def landing_loads(spark: SparkSession, root: str, warehouse: Warehouse) -> DeliveryLoads:
+    """Load jobs reading the landing zone under ``root``: order CSV files, review CSV, restaurant JSON."""
+    return DeliveryLoads(
+        spark, warehouse, CsvOrderSource(spark, root),
+        listing=lambda: L.list_landing_folder(spark, root, ORDERS_FOLDER),
+        reviews=lambda: L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH)),
+        restaurants=lambda: L.read_restaurant_export(spark, L.full_path(root, B.RESTAURANT_EXPORT_PATH)))
+
+
+def land_bronze_orders(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Bronze orders from every '.csv' file of the landing folder (other names ignored), overwritten."""
+    listing = L.csv_files(L.list_landing_folder(spark, root, ORDERS_FOLDER))
+    paths = sorted(r["file_path"] for r in listing.select("file_path").collect())
+    bronze = B.bronze_orders(L.read_order_files(spark, root, paths))
+    return warehouse.overwrite(BRONZE_ORDERS, bronze)
+
+
+def land_bronze_reviews(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Bronze reviews from the review export, quoted multi-line text kept intact, overwritten."""
+    rows = L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH))
+    return warehouse.overwrite(BRONZE_REVIEWS, B.bronze_reviews(rows, B.REVIEW_EXPORT_PATH))
+
+
+def land_bronze_restaurants(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
+    """Bronze restaurants from the JSON array export, overwritten."""
+    rows = L.read_restaurant_export(spark, L.full_path(root, B.RESTAURANT_EXPORT_PATH))
+    return warehouse.overwrite(BRONZE_RESTAURANTS, B.bronze_restaurants(rows, B.RESTAURANT_EXPORT_PATH))

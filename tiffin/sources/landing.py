@@ -29,6 +29,12 @@ CSV_OPTIONS = {
 }
 
 
+#: Reader options on top of CSV_OPTIONS: only an unquoted empty field is NULL,
+#: while a quoted empty field ("") stays empty text. No field value is the
+#: NUL character, so no text is ever mistaken for NULL.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def root_path(root: str) -> str:
     """The path part of a storage root, without scheme or trailing slash."""
     parsed = urlparse(root)
@@ -40,9 +46,9 @@ def full_path(root: str, relative: str) -> str:
     return root.rstrip("/") + "/" + relative.lstrip("/")
 
 
-def relative_file_path(root: str) -> Column:
+def relative_file_path(root: str, uri_col: str = "_metadata.file_path") -> Column:
     """The row's source file relative to ``root``, URI escapes decoded ('+' kept)."""
-    uri = F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B")
+    uri = F.regexp_replace(F.col(uri_col), r"\+", "%2B")
     decoded = F.url_decode(uri)
     prefix = root_path(root) + "/"
     start = F.instr(decoded, prefix) + F.lit(len(prefix))
@@ -53,14 +59,14 @@ def read_order_files(spark: SparkSession, root: str, relative_paths: list[str])
     """Order rows of the given files with ``landing_file``; an empty list gives no rows."""
     if not relative_paths:
         return spark.createDataFrame([], ORDER_FILE_SCHEMA).withColumn("landing_file", F.lit(None).cast("string"))
-    reader = spark.read.schema(ORDER_FILE_SCHEMA).options(**CSV_OPTIONS).option("enforceSchema", "false")
+    reader = spark.read.schema(ORDER_FILE_SCHEMA).options(**CSV_READ_OPTIONS).option("enforceSchema", "false")
     df = reader.csv([full_path(root, p) for p in relative_paths])
     return df.select(*ORDER_FILE_SCHEMA.fieldNames(), relative_file_path(root).alias("landing_file"))
 
 
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     """Review rows; quoted text may hold commas, doubled quotes and line breaks."""
-    return (spark.read.schema(REVIEW_FILE_SCHEMA).options(**CSV_OPTIONS)
+    return (spark.read.schema(REVIEW_FILE_SCHEMA).options(**CSV_READ_OPTIONS)
             .option("multiLine", "true").option("enforceSchema", "false").csv(path))
 
 

@@ -15,6 +15,11 @@ from pyspark.sql import types as T
 from tiffin.session import new_run_folder
 
 
+def _is_data(name: str) -> bool:
+    """A data file or partition folder (Spark hides other names starting with '_' or '.')."""
+    return "=" in name or not name.startswith(("_", "."))
+
+
 class Warehouse:
     """Named Parquet tables under one root folder."""
 
@@ -31,10 +36,13 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """True once a write of the table has committed data files or partitions."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS"))
+        if not fs.exists(hpath):
+            return False
+        return any(_is_data(s.getPath().getName()) for s in fs.listStatus(hpath))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
