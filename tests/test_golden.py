@@ -110,3 +110,25 @@ def test_full_load_twice_gives_same_tables(jobs):
     assert _summary(jobs.full_load()) == first
     assert sorted(tuple(r) for r in jobs.wh.read("silver_orders").collect()) == silver
     assert jobs.bronze_orders().count() == 8
+
+
+def test_order_moving_off_its_only_day_empties_that_day(spark):
+    # Made-up orders: order 9 is alone on 2024-01-09 and is resent for 2024-01-10.
+    day9 = "landing/orders/orders_2024-01-09.csv"
+    day10 = "landing/orders/orders_2024-01-10.csv"
+    rows = [(9, 3.0, "Clear", "Low", "Morning", "Bike", 10, 1.0, 20, 1, "2024-01-09 08:00:00", day9),
+            (10, 4.0, "Clear", "Low", "Morning", "Bike", 10, 1.0, 25, 1, "2024-01-10 08:00:00", day10),
+            (9, 3.0, "Clear", "Low", "Morning", "Bike", 10, 1.0, 30, 1, "2024-01-10 09:00:00", day10)]
+    schema = T.StructType(ORDER_FILE_SCHEMA.fields + [T.StructField("landing_file", T.StringType())])
+    state = {"files": [day9]}
+    jobs = DeliveryLoads(
+        spark, Warehouse.fresh(spark, "moved"), TableOrderSource(spark.createDataFrame(rows, schema)),
+        listing=lambda: _listing(spark, state["files"]),
+        reviews=lambda: spark.createDataFrame(REVIEWS, REVIEW_FILE_SCHEMA),
+        restaurants=lambda: spark.createDataFrame(RESTAURANTS, RESTAURANT_FILE_SCHEMA))
+    assert [r[:2] for r in _summary(jobs.full_load())] == [(20240109, 1)]
+    state["files"] = [day9, day10]
+    assert [r[:3] for r in _summary(jobs.incremental_run())] == [(20240110, 2, 27.5)]
+    assert {r["order_date"] for r in jobs.wh.read("gold_dim_date").collect()} == {dt.date(2024, 1, 10)}
+    assert jobs.wh.read("silver_orders").count() == 2
+    assert jobs.wh.read("gold_fact_orders").count() == 2

@@ -28,17 +28,19 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[s
     keys = [key] if isinstance(key, str) else list(key)
     keep = [c for c in (keep or df.columns) if c not in keys]
     ordering = [c for c in order_by if c not in keys]
-    fields = []
-    for i, c in enumerate(ordering):
-        fields.append(F.col(c).alias(f"_o{i}"))
-    for c in keep:
-        fields.append(F.col(c).alias(f"_k_{c}"))
+    # A kept column that is also an ordering column is carried once, as its ordering field,
+    # so the shuffled struct holds each value only once.
+    fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(ordering)]
+    fields += [F.col(c).alias(f"_k_{c}") for c in keep if c not in ordering]
     aggs = [F.max(F.struct(*fields)).alias("_w")]
     if count_versions:
         aggs.append(F.count_distinct(F.struct(*[F.col(c) for c in count_versions]))
                     .alias(versions_name))
     out = df.groupBy(*keys).agg(*aggs)
-    cols = [F.col(k) for k in keys] + [F.col(f"_w._k_{c}").alias(c) for c in keep]
+
+    def field(c):
+        return f"_w._o{ordering.index(c)}" if c in ordering else f"_w._k_{c}"
+    cols = [F.col(k) for k in keys] + [F.col(field(c)).alias(c) for c in keep]
     if count_versions:
         cols.append(F.col(versions_name))
     return out.select(*cols)

@@ -50,10 +50,24 @@ LEDGER = "processed_files"
 NULL_RATES = "profile_null_rates"
 FENCES = "profile_fences"
 
+#: Silver orders are partitioned by order day and the fact by date key, so an
+#: incremental run rewrites only the days it touches.
+SILVER_PARTITION = "order_date"
+FACT_PARTITION = "date_key"
+
 LAYER_TABLES = [BRONZE_ORDERS, BRONZE_REVIEWS, BRONZE_RESTAURANTS, SILVER_ORDERS, SILVER_REVIEWS,
                 SILVER_RESTAURANTS, DIM_RESTAURANT, DIM_DATE, FACT, SUMMARY]
 
 
+def _in_values(column: str, values: list):
+    """Membership in a list of values where None matches NULL (a partition filter)."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(*present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
 class TableOrderSource:
     """Order rows already landed as a table with a ``landing_file`` column."""
 
@@ -103,6 +117,7 @@ class DeliveryLoads:
         self.review_path = review_path
         self.restaurant_path = restaurant_path
         self.row_counts: dict = {}
+        self.last_touched_days: list = []
 
     # ---- writes --------------------------------------------------------------
 
@@ -130,10 +145,13 @@ class DeliveryLoads:
 
     # ---- gold ------------------------------------------------------------------
 
-    def refresh_gold(self, with_dimensions: bool = False) -> DataFrame:
+    def refresh_gold(self, with_dimensions: bool = False, days: list | None = None) -> DataFrame:
         """Rebuild the fact, the date dimension and the summary from stored silver.
 
-        The summary aggregates the stored fact, so the joins run once.
+        With ``days`` (order dates, None for orders without a date) only those
+        days' fact partitions and summary rows are recomputed; otherwise the
+        whole fact. The summary aggregates the stored fact, so the joins run
+        once. The date dimension is rebuilt from silver's distinct dates.
         Returns the refreshed date dimension.
         """
         silver = self.wh.read(SILVER_ORDERS)
@@ -144,9 +162,17 @@ class DeliveryLoads:
             _observed_write(lambda d: self.wh.overwrite(DIM_RESTAURANT, d), DIM_RESTAURANT,
                             G.dim_restaurant(restaurants), counts)
         dates = _observed_write(lambda d: self.wh.overwrite(DIM_DATE, d), DIM_DATE, G.dim_date(silver), counts)
-        fact = _observed_write(lambda d: self.wh.overwrite(FACT, d), FACT,
-                               G.fact_orders(silver, restaurants, reviews), counts)
-        _observed_write(lambda d: self.wh.overwrite(SUMMARY, d), SUMMARY, G.daily_summary(fact), counts)
+        if days is None or not self.wh.exists(FACT):
+            fact = _observed_write(lambda d: self.wh.overwrite(FACT, d, FACT_PARTITION), FACT,
+                                   G.fact_orders(silver, restaurants, reviews), counts)
+            _observed_write(lambda d: self.wh.overwrite(SUMMARY, d), SUMMARY, G.daily_summary(fact), counts)
+            return dates
+        keys = [None if d is None else int(d.strftime("%Y%m%d")) for d in days]
+        fact_days = G.fact_orders(silver.where(_in_values("order_date", days)), restaurants, reviews)
+        self.wh.replace_partitions(FACT, self.wh.stage("fact-days", fact_days), FACT_PARTITION, keys)
+        fresh = G.daily_summary(self.wh.read(FACT).where(_in_values(FACT_PARTITION, keys)))
+        kept = self.wh.read(SUMMARY).where(~_in_values("date_key", keys))
+        self.wh.replace(SUMMARY, kept.unionByName(fresh))
         return dates
 
     def daily_summary(self) -> DataFrame:
@@ -172,7 +198,7 @@ class DeliveryLoads:
         fences = S.order_fences(bronze)
         self._save_fences(fences)
         core = self.wh.stage("silver_orders_clean", S.silver_orders_core(bronze, listing, fences))
-        _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d), SILVER_ORDERS,
+        _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
                         S.normalize_orders(core), counts)
         _observed_write(lambda d: self.wh.overwrite(SILVER_RESTAURANTS, d), SILVER_RESTAURANTS,
                         S.silver_restaurants(self.wh.read(BRONZE_RESTAURANTS)), counts)
@@ -217,15 +243,31 @@ class DeliveryLoads:
         """Clean a bronze batch and upsert it into silver by order_id (null-safe).
 
         Fences come from all bronze (batch included); the _norm columns are
-        scaled by the deduplicated batch alone. An empty batch changes nothing.
+        scaled by the deduplicated batch alone. Only the order-date partitions
+        the batch touches are rewritten: the days of its rows and the earlier
+        days of the orders it replaces. An empty batch changes nothing.
+        Returns silver; the touched days are kept in ``last_touched_days``.
         """
+        self.last_touched_days = []
         if batch.isEmpty():
             return self.wh.read(SILVER_ORDERS)
         fences = S.order_fences(self.bronze_orders())
         cleaned = self.wh.stage("silver_batch", S.silver_orders_core(batch, self.listing(), fences))
         cleaned = S.normalize_orders(cleaned)
-        target = self.wh.read(SILVER_ORDERS) if self.wh.exists(SILVER_ORDERS) else cleaned.limit(0)
-        return self.wh.replace(SILVER_ORDERS, upsert(target, cleaned, "order_id"))
+        if not self.wh.exists(SILVER_ORDERS):
+            self.last_touched_days = [r[0] for r in cleaned.select(SILVER_PARTITION).distinct().collect()]
+            return self.wh.overwrite(SILVER_ORDERS, cleaned, SILVER_PARTITION)
+        target = self.wh.read(SILVER_ORDERS)
+        keys = cleaned.select(F.col("order_id").alias("_key"))
+        moved_from = (target.select("order_id", SILVER_PARTITION)
+                      .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
+                      .select(SILVER_PARTITION))
+        touched = [r[0] for r in moved_from.union(cleaned.select(SILVER_PARTITION)).distinct().collect()]
+        affected = target.where(_in_values(SILVER_PARTITION, touched))
+        merged = self.wh.stage("silver_merge", upsert(affected, cleaned, "order_id"))
+        self.wh.replace_partitions(SILVER_ORDERS, merged, SILVER_PARTITION, touched)
+        self.last_touched_days = touched
+        return self.wh.read(SILVER_ORDERS)
 
     def load_exports(self) -> None:
         """Bronze and silver restaurants and reviews from the two exports (overwritten)."""
@@ -248,7 +290,7 @@ class DeliveryLoads:
         if batch_id is None:
             return self.daily_summary()
         self.incremental_silver(batch.drop("_batch_id"))
-        self.refresh_gold()
+        self.refresh_gold(days=self.last_touched_days)
         self.record_files(new_files, batch_id)
         new_files.unpersist()
         return self.daily_summary()
@@ -261,7 +303,8 @@ class DeliveryLoads:
         bronze = self.bronze_orders()
         core = self.wh.stage("silver_reprocess", S.silver_orders_core(bronze, self.listing(), fences))
         cleaned = S.normalize_orders(core)
-        silver = self.wh.replace(SILVER_ORDERS, upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
+        silver = self.wh.stage("silver_reprocessed", upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
+        silver = self.wh.overwrite(SILVER_ORDERS, silver, SILVER_PARTITION)
         self.refresh_gold()
         return silver
 
@@ -365,7 +408,7 @@ def replay_jobs(jobs: DeliveryLoads) -> DataFrame:
         Window.orderBy("modified_at", "file_path")).cast("long").alias("batch_id"))
     rows = jobs.orders.rows(files)
     silver = replay_file_batches(rows, listing, jobs.wh.stage)
-    silver = jobs.wh.overwrite(SILVER_ORDERS, silver)
+    silver = jobs.wh.overwrite(SILVER_ORDERS, silver, SILVER_PARTITION)
     bronze = (B.bronze_orders(rows).join(ranked.withColumnRenamed("file_path", "_source_file"), "_source_file")
               .withColumnRenamed("batch_id", "_batch_id").select(*B.BRONZE_ORDER_COLUMNS, "_batch_id"))
     bronze.write.mode("overwrite").partitionBy("_batch_id").parquet(jobs.wh.path(BRONZE_ORDERS))

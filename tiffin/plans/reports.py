@@ -161,21 +161,23 @@ def orders_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def restaurant_scorecard(dim: DataFrame, silver: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Per listed restaurant: volume, delivery time, outliers, review sentiment and rating."""
-    order_stats = silver.where(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("orders"), _avg_delivery(),
-        F.count_if(either_flag()).alias("outlier_orders"))
+    """Per listed restaurant: volume, delivery time, outliers, review sentiment and rating.
+
+    Each order's labelled reviews are first reduced to (sum, count) per order,
+    joined to silver orders once, and everything per restaurant comes out of
+    one grouped aggregate.
+    """
     per_order = (reviews.where(F.col("liked").isNotNull() & F.col("order_id").isNotNull())
                  .groupBy("order_id").agg(F.sum("liked").alias("_liked"), F.count(F.lit(1)).alias("_labels")))
-    review_stats = (silver.select("order_id", "restaurant_id")
-                    .where(F.col("order_id").isNotNull() & F.col("restaurant_id").isNotNull())
-                    .join(per_order, "order_id")
-                    .groupBy("restaurant_id").agg(
-                        F.count(F.lit(1)).alias("reviewed_orders"),
-                        round_half_up(F.sum("_liked") * 100.0 / F.sum("_labels"), 1).alias("pct_liked")))
+    stats = (silver.where(F.col("restaurant_id").isNotNull())
+             .join(per_order, "order_id", "left")
+             .groupBy("restaurant_id").agg(
+                 F.count(F.lit(1)).alias("orders"), _avg_delivery(),
+                 F.count_if(either_flag()).alias("outlier_orders"),
+                 F.count(F.col("_labels")).alias("reviewed_orders"),
+                 round_half_up(F.sum("_liked") * 100.0 / F.sum("_labels"), 1).alias("pct_liked")))
     return (dim.select("restaurant_id", "name", "city", "cuisine", "aggregate_rating", "votes")
-            .join(order_stats, "restaurant_id", "left")
-            .join(review_stats, "restaurant_id", "left")
+            .join(stats, "restaurant_id", "left")
             .select("restaurant_id", "name", "city", "cuisine", "aggregate_rating", "votes",
                     F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
                     "avg_delivery_time_min",

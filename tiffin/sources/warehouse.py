@@ -26,6 +26,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -45,18 +46,43 @@ class Warehouse:
         return any(_is_data(s.getPath().getName()) for s in fs.listStatus(hpath))
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The table, with the column order and types it was written with in this session."""
+        schema = self._schemas.get(name)
+        if schema is None:
+            return self.spark.read.parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
 
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
         if self.exists(name):
             return self.read(name)
         return self.spark.createDataFrame([], schema)
 
-    def overwrite(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace a table whole and return it as read back from storage."""
-        df.write.mode("overwrite").parquet(self.path(name))
+    def overwrite(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace a table whole (optionally partitioned by a column) and return it as stored."""
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.path(name))
+        self._schemas[name] = df.schema
         return self.read(name)
 
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, touched: list) -> None:
+        """Replace exactly the ``touched`` partitions of a table with ``rows``.
+
+        ``rows`` must not read the table itself (stage it first). Partitions in
+        ``touched`` that receive no rows are overwritten empty, so a row that
+        moved to another partition does not linger in its old one.
+        """
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_by).parquet(self.path(name)))
+        self._schemas.setdefault(name, rows.schema)
+        present = {r[0] for r in rows.select(partition_by).distinct().collect()}
+        empty = self.spark.createDataFrame([], rows.drop(partition_by).schema)
+        for value in touched:
+            if value not in present:
+                folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+                empty.write.mode("overwrite").parquet(f"{self.path(name)}/{partition_by}={folder}")
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Append rows, creating the table on first use."""
         df.write.mode("append").parquet(self.path(name))
