@@ -186,6 +186,13 @@ def restaurant_scorecard(dim: DataFrame, silver: DataFrame, reviews: DataFrame)
                     "pct_liked"))
 
 
+def hourly_order_profile(fact_rows: DataFrame) -> DataFrame:
+    """Orders, mean delivery time and outlier share per hour of the order time (NULL: no time)."""
+    return fact_rows.groupBy(F.hour("order_ts").alias("order_hour")).agg(
+        F.count(F.lit(1)).alias("orders"), _avg_delivery(),
+        (F.count_if(either_flag()) / F.count(F.lit(1))).alias("outlier_share"))
+
+
 def approx_delivery_time_percentiles(silver: DataFrame, restaurants: DataFrame,
                                      rank_error: float = 0.01) -> DataFrame:
     """Median, p90 and p99 delivery time per city from a mergeable sketch per group."""
@@ -353,6 +360,10 @@ def run_outlier_count(spark, tables_dir):
     return outlier_count(DeliveryLayers(spark, tables_dir).silver_orders_core)
 
 
+def run_hourly_order_profile(spark, tables_dir):
+    return hourly_order_profile(DeliveryLayers(spark, tables_dir).silver_orders_core)
+
+
 def run_review_link_quality(spark, tables_dir):
     lay = DeliveryLayers(spark, tables_dir)
     return review_link_quality(lay.silver_reviews, lay.silver_orders_core)
@@ -511,3 +522,9 @@ SELECT (SELECT count(*) FROM silver_reviews) AS reviews,
           GROUP BY s.order_id HAVING count(*) >= 2)) AS multi_reviewed_orders,
        (SELECT count(DISTINCT s.order_id) FROM silver_core s JOIN silver_reviews r ON r.order_id = s.order_id)
          / (SELECT count(*) FROM silver_core) AS reviewed_share""")
+
+HOURLY_ORDER_PROFILE_SQL = layers_sql(f"""
+SELECT CAST(hour(order_ts) AS INTEGER) AS order_hour, count(*) AS orders,
+       round(avg(delivery_time_min), 1) AS avg_delivery_time_min,
+       count(*) FILTER (WHERE {_FLAG}) / count(*) AS outlier_share
+FROM silver_core GROUP BY 1""")
