@@ -74,6 +74,10 @@ class TableOrderSource:
     def __init__(self, landed: DataFrame):
         self.landed = landed
 
+    def all_rows(self, listing: DataFrame) -> DataFrame:
+        """Rows of every listed '.csv' file."""
+        return self.rows(L.csv_files(listing))
+
     def rows(self, files: DataFrame) -> DataFrame:
         wanted = files.select(F.col("file_path").alias("landing_file"))
         return self.landed.join(wanted, "landing_file", "left_semi").select(*ORDER_COLUMNS, "landing_file")
@@ -86,8 +90,13 @@ class CsvOrderSource:
         self.spark = spark
         self.root = root
 
+    def all_rows(self, listing: DataFrame) -> DataFrame:
+        """Every '.csv' file of the landing folder (the listing is the folder itself);
+        Spark lists the folder, so no file list passes through the driver."""
+        return L.read_order_folder(self.spark, self.root, ORDERS_FOLDER)
+
     def rows(self, files: DataFrame) -> DataFrame:
-        # The file list of one run is small; the rows themselves never reach the driver.
+        # The new files of one run are few; the rows themselves never reach the driver.
         paths = sorted(r["file_path"] for r in files.select("file_path").collect())
         return L.read_order_files(self.spark, self.root, paths)
 
@@ -187,8 +196,12 @@ class DeliveryLoads:
         """
         counts = self.row_counts
         listing = self.listing()
-        files = files if files is not None else L.csv_files(listing)
-        self.write_bronze_batch(B.bronze_orders(self.orders.rows(files)), 0, whole=True)
+        if files is None:
+            files = L.csv_files(listing).select("file_path")
+            rows = self.orders.all_rows(listing)
+        else:
+            rows = self.orders.rows(files)
+        self.write_bronze_batch(B.bronze_orders(rows), 0, whole=True)
         _observed_write(lambda d: self.wh.overwrite(BRONZE_REVIEWS, d), BRONZE_REVIEWS,
                         B.bronze_reviews(self.reviews(), self.review_path), counts)
         _observed_write(lambda d: self.wh.overwrite(BRONZE_RESTAURANTS, d), BRONZE_RESTAURANTS,
@@ -336,7 +349,8 @@ def replay_file_batches(rows: DataFrame, listing: DataFrame, stage, max_collect:
     per_file = stage("replay_per_file", per_file)
     ranges = per_file.groupBy("_file_rank").agg(
         *[F.min(c).alias(f"_mn_{c}") for c in MEASURES], *[F.max(c).alias(f"_mx_{c}") for c in MEASURES])
-    joined = per_file.join(F.broadcast(ranges), "_file_rank").join(F.broadcast(fence_rows), "_file_rank", "left")
+    # One row per file on both small sides; the planner broadcasts them by measured size.
+    joined = per_file.join(ranges, "_file_rank").join(fence_rows, "_file_rank", "left")
     norms = {}
     for c in MEASURES:
         mn, mx = F.col(f"_mn_{c}"), F.col(f"_mx_{c}")
@@ -433,9 +447,7 @@ def landing_loads(spark: SparkSession, root: str, warehouse: Warehouse) -> Deliv
 
 def land_bronze_orders(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     """Bronze orders from every '.csv' file of the landing folder (other names ignored), overwritten."""
-    listing = L.csv_files(L.list_landing_folder(spark, root, ORDERS_FOLDER))
-    paths = sorted(r["file_path"] for r in listing.select("file_path").collect())
-    bronze = B.bronze_orders(L.read_order_files(spark, root, paths))
+    bronze = B.bronze_orders(L.read_order_folder(spark, root, ORDERS_FOLDER))
     return warehouse.overwrite(BRONZE_ORDERS, bronze)
 
 

@@ -64,6 +64,18 @@ def read_order_files(spark: SparkSession, root: str, relative_paths: list[str])
     return df.select(*ORDER_FILE_SCHEMA.fieldNames(), relative_file_path(root).alias("landing_file"))
 
 
+def read_order_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Order rows of every '.csv' file in a landing folder; other names are ignored.
+
+    Spark lists the folder itself (in parallel for many files), so no file
+    list passes through the driver.
+    """
+    reader = (spark.read.schema(ORDER_FILE_SCHEMA).options(**CSV_READ_OPTIONS)
+              .option("enforceSchema", "false").option("pathGlobFilter", "*.csv"))
+    df = reader.csv(full_path(root, folder))
+    return df.select(*ORDER_FILE_SCHEMA.fieldNames(), relative_file_path(root).alias("landing_file"))
+
+
 def read_review_export(spark: SparkSession, path: str) -> DataFrame:
     """Review rows; quoted text may hold commas, doubled quotes and line breaks."""
     return (spark.read.schema(REVIEW_FILE_SCHEMA).options(**CSV_READ_OPTIONS)
