@@ -117,3 +117,30 @@ def test_seeded_sample_exact_size_and_stable(spark):
     assert len(set(one)) == 10 and sorted(one) == sorted(many)
     small = seeded_sample(df.limit(4), 10, seeded_hash("s", "id"), [F.col("id")]).count()
     assert small == 4
+
+
+def test_minmax_guarded_and_unguarded(spark):
+    from tiffin.operators.cleaning import column_ranges, minmax_normalize
+    df = spark.createDataFrame([(1.0, 5.0), (3.0, 5.0), (None, None)], "a double, b double")
+    ranges = column_ranges(df, ["a", "b"])
+    guarded = [tuple(r) for r in minmax_normalize(df, ranges).select("a_norm", "b_norm").collect()]
+    assert guarded == [(0.0, 0.0), (1.0, 0.0), (None, 0.0)]
+    plain = [tuple(r) for r in minmax_normalize(df, ranges, guarded=False).select("a_norm", "b_norm").collect()]
+    assert plain == [(0.0, None), (1.0, None), (None, None)]
+
+
+def test_register_tables_in_catalog(spark):
+    wh = Warehouse.fresh(spark, "catalog")
+    wh.overwrite("daily", spark.createDataFrame([(20240101, 3)], "date_key int, total_orders bigint"))
+    names = wh.register("food_delivery_test", ["daily"])
+    assert names == ["food_delivery_test.daily"]
+    assert spark.sql("SELECT total_orders FROM food_delivery_test.daily").first()[0] == 3
+    wh.register("food_delivery_test", ["daily"])
+
+
+def test_order_concentration_by_cuisine(spark):
+    from tiffin.plans.reports import order_concentration
+    fact = spark.createDataFrame([("Thai",), ("Thai",), ("Lao",), (None,)], "cuisine string")
+    out = [tuple(r) for r in order_concentration(fact, Warehouse.fresh(spark, "conc").stage, by="cuisine")
+           .orderBy("rank").collect()]
+    assert out == [(1, "Thai", 2, 0.5, 0.5), (2, "Lao", 1, 0.25, 0.75), (3, None, 1, 0.25, 1.0)]

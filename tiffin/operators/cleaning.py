@@ -63,16 +63,21 @@ def column_ranges(df: DataFrame, columns: Sequence[str]) -> dict:
     return {c: (row[f"mn{i}"], row[f"mx{i}"], row[f"n{i}"]) for i, c in enumerate(columns)}
 
 
-def minmax_normalize(df: DataFrame, ranges: Mapping[str, tuple], suffix: str = "_norm") -> DataFrame:
+def minmax_normalize(df: DataFrame, ranges: Mapping[str, tuple], suffix: str = "_norm",
+                     guarded: bool = True) -> DataFrame:
     """Add ``<c>_norm = (c - min) / (max - min)``.
 
-    When the range is empty (all NULL) or constant (max equals min) the whole
-    column is 0.0, NULL inputs included, instead of a division by zero.
+    Guarded (the default): when the range is empty (all NULL) or constant (max
+    equals min) the whole column is 0.0, NULL inputs included, instead of a
+    division by zero. Unguarded, such a column is NULL (a safe division).
     """
     cols = {}
     for c, rng in ranges.items():
         mn, mx = rng[0], rng[1]
-        if mn is None or mx is None or mn == mx:
+        if not guarded and (mn is None or mx is None or mn == mx):
+            zero = F.lit(0.0)
+            cols[f"{c}{suffix}"] = F.try_divide(F.col(c).cast("double") - F.lit(mn).cast("double"), zero)
+        elif mn is None or mx is None or mn == mx:
             cols[f"{c}{suffix}"] = F.lit(0.0)
         else:
             span = float(mx) - float(mn)

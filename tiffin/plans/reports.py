@@ -104,14 +104,18 @@ def outlier_rate(fact: DataFrame) -> DataFrame:
         (F.col("flagged_rows") / F.col("rows")).alias("outlier_rate"))
 
 
-def order_concentration(fact: DataFrame, stage) -> DataFrame:
-    """Each restaurant's share of fact rows and the cumulative share in rank order."""
-    counts = fact.groupBy("restaurant_id").agg(F.count(F.lit(1)).alias("orders"))
-    order = [F.col("orders").desc(), F.col("restaurant_id").asc_nulls_last()]
+def order_concentration(fact: DataFrame, stage, by: str = "restaurant_id") -> DataFrame:
+    """Each group's share of fact rows and the cumulative share in rank order.
+
+    ``by`` is the grouping column: restaurant_id (default) or cuisine. Groups
+    are ranked by orders descending, then the group value ascending, NULL last.
+    """
+    counts = fact.groupBy(by).agg(F.count(F.lit(1)).alias("orders"))
+    order = [F.col("orders").desc(), F.col(by).asc_nulls_last()]
     ranked = global_row_number(counts, order, stage, name="rank",
                                running_sum="orders", running_name="_cum")
     total = ranked.agg(F.sum("orders")).first()[0] or 0
-    return ranked.select(F.col("rank").cast("int").alias("rank"), "restaurant_id", "orders",
+    return ranked.select(F.col("rank").cast("int").alias("rank"), by, "orders",
                          (F.col("orders") / F.lit(total)).alias("share"),
                          (F.col("_cum") / F.lit(total)).alias("cumulative_share"))
 

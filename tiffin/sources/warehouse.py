@@ -106,3 +106,18 @@ class Warehouse:
         """
         staged = self.stage(f"{name}-next", df)
         return self.overwrite(name, staged)
+
+    def register(self, database: str, names: list[str]) -> list[str]:
+        """Expose tables in the session catalog as ``database.name`` for SQL users.
+
+        Creates the database when absent and each table (external, over its
+        Parquet folder) when absent; returns the qualified names.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        qualified = []
+        for name in names:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet "
+                           f"LOCATION '{self.path(name)}'")
+            self.spark.catalog.refreshTable(f"`{database}`.`{name}`")
+            qualified.append(f"{database}.{name}")
+        return qualified
