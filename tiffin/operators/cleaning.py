@@ -24,7 +24,11 @@ def iqr_fences(df: DataFrame, columns: Sequence[str]) -> dict:
     Quartiles are the smallest values with at least 25% / 75% of the non-NULL
     values at or below them; a column without values gets ``None`` bounds.
     """
-    q = exact_lower_quantiles(df, columns, [0.25, 0.75])
+    return fences_from_quartiles(exact_lower_quantiles(df, columns, [0.25, 0.75]), columns)
+
+
+def fences_from_quartiles(q: dict, columns: Sequence[str]) -> dict:
+    """``{column: (q1, q3, lo, hi)}`` from ``{(column, p): value}`` quartiles."""
     out = {}
     for c in columns:
         q1, q3 = q[(c, 0.25)], q[(c, 0.75)]

@@ -31,12 +31,9 @@ def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence
     columns = list(columns)
     # Common case, one job: the distinct values of every column with their
     # counts, fetched only if they number at most max_collect in total.
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
-        for i, c in enumerate(columns)])).alias("e")).select("e.m", "e.v").where(F.col("v").isNotNull())
-    value_counts = stacked.groupBy("m", "v").count().limit(max_collect + 1).collect()
-    if len(value_counts) <= max_collect:
-        return quantiles_from_counts(columns, probs, value_counts)
+    counted = value_counts(df, columns).limit(max_collect + 1).collect()
+    if len(counted) <= max_collect:
+        return quantiles_from_counts(columns, probs, counted)
 
     counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
     result: dict = {}
@@ -105,6 +102,24 @@ def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence
     return result
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mergeable exact summary: (m = column index, v = value, count) for non-NULL values."""
+    stacked = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
+        for i, c in enumerate(columns)])).alias("e")).select("e.m", "e.v").where(F.col("v").isNotNull())
+    return stacked.groupBy("m", "v").count()
+
+
+def quantiles_from_summaries(summaries: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                             max_collect: int = 200_000) -> dict | None:
+    """Exact quantiles from stored value-count summaries, merged; None when they are too many to fetch."""
+    merged = summaries.groupBy("m", "v").agg(F.sum("count").alias("count"))
+    rows = merged.limit(max_collect + 1).collect()
+    if len(rows) > max_collect:
+        return None
+    return quantiles_from_counts(columns, probs, rows)
+
+
 def quantiles_from_counts(columns, probs, value_counts) -> dict:
     """Quantiles from collected (column index ``m``, value ``v``, ``count``) rows."""
     per_column: dict = {i: [] for i in range(len(columns))}

@@ -23,9 +23,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import is_csv_path, parse_local_timestamp
-from tiffin.operators.cleaning import IQR_MULTIPLIER, null_fractions
+from tiffin.operators.cleaning import IQR_MULTIPLIER, fences_from_quartiles, null_fractions
 from tiffin.operators.dedup import latest_per_key
-from tiffin.operators.quantiles import exact_lower_quantiles, quantiles_from_counts
+from tiffin.operators.quantiles import (exact_lower_quantiles, quantiles_from_counts,
+                                       quantiles_from_summaries, value_counts)
 from tiffin.operators.upsert import upsert
 from tiffin.plans import bronze as B
 from tiffin.plans import gold as G
@@ -49,6 +50,7 @@ SUMMARY = "gold_daily_summary"
 LEDGER = "processed_files"
 NULL_RATES = "profile_null_rates"
 FENCES = "profile_fences"
+VALUE_COUNTS = "profile_value_counts"
 
 #: Silver orders are partitioned by order day and the fact by date key, so an
 #: incremental run rewrites only the days it touches.
@@ -134,10 +136,30 @@ class DeliveryLoads:
         """Write one bronze batch; ``whole`` replaces the table, otherwise only that batch's partition."""
         rows = bronze.withColumn("_batch_id", F.lit(batch_id).cast("long"))
         obs = Observation(f"bronze-{batch_id}")
+        mode = "static" if whole else "dynamic"
         (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if whole else "dynamic").partitionBy("_batch_id")
+         .option("partitionOverwriteMode", mode).partitionBy("_batch_id")
          .parquet(self.wh.path(BRONZE_ORDERS)))
         self.row_counts[BRONZE_ORDERS] = obs.get["rows"]
+        # The batch's exact value counts of the fenced measures, kept beside bronze so
+        # later fences merge small summaries instead of rescanning all of bronze.
+        batch = self.bronze_orders().where(F.col("_batch_id") == batch_id)
+        (value_counts(batch, list(FLAGGED_MEASURES)).withColumn("_batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("_batch_id")
+         .parquet(self.wh.path(VALUE_COUNTS)))
+
+    def bronze_fences(self) -> dict:
+        """Exact IQR fences over all of bronze, from the stored per-batch value counts.
+
+        Falls back to a scan of bronze when the merged counts are too many to fetch.
+        """
+        measures = list(FLAGGED_MEASURES)
+        if self.wh.exists(VALUE_COUNTS):
+            q = quantiles_from_summaries(self.wh.read(VALUE_COUNTS), measures, [0.25, 0.75])
+            if q is not None:
+                fences = fences_from_quartiles(q, measures)
+                return {c: (v[2], v[3]) for c, v in fences.items()}
+        return S.order_fences(self.bronze_orders())
 
     def bronze_orders(self) -> DataFrame:
         return self.wh.read(BRONZE_ORDERS).select(*B.BRONZE_ORDER_COLUMNS, "_batch_id")
@@ -208,7 +230,7 @@ class DeliveryLoads:
                         B.bronze_restaurants(self.restaurants(), self.restaurant_path), counts)
         bronze = self.bronze_orders()
         self.wh.overwrite(NULL_RATES, null_fractions(bronze, ORDER_COLUMNS))
-        fences = S.order_fences(bronze)
+        fences = self.bronze_fences()
         self._save_fences(fences)
         core = self.wh.stage("silver_orders_clean", S.silver_orders_core(bronze, listing, fences))
         _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
@@ -264,7 +286,7 @@ class DeliveryLoads:
         self.last_touched_days = []
         if batch.isEmpty():
             return self.wh.read(SILVER_ORDERS)
-        fences = S.order_fences(self.bronze_orders())
+        fences = self.bronze_fences()
         cleaned = self.wh.stage("silver_batch", S.silver_orders_core(batch, self.listing(), fences))
         cleaned = S.normalize_orders(cleaned)
         if not self.wh.exists(SILVER_ORDERS):
