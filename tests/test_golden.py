@@ -41,6 +41,14 @@ def _listing(spark, files):
     return spark.createDataFrame(rows, "file_path string, size_bytes bigint, modified_at timestamp")
 
 
+@pytest.fixture(autouse=True, params=["by_partition", "whole_table"])
+def rewrite_path(request, monkeypatch):
+    """Run every case both ways: replacing touched partitions, and rewriting whole tables."""
+    import tiffin.plans.pipelines as pipelines
+    monkeypatch.setattr(pipelines, "_mostly", lambda touched, n: request.param == "whole_table")
+    return request.param
+
+
 @pytest.fixture()
 def jobs(spark):
     schema = T.StructType(ORDER_FILE_SCHEMA.fields + [T.StructField("landing_file", T.StringType())])

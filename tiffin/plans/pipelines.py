@@ -70,6 +70,12 @@ def _in_values(column: str, values: list):
     return cond
 
 
+def _mostly(touched: list, partitions: int) -> bool:
+    """True when a change touches more than half of a table's partitions: rewriting the
+    whole table is then cheaper than replacing partition by partition."""
+    return 2 * len(touched) > partitions
+
+
 class TableOrderSource:
     """Order rows already landed as a table with a ``landing_file`` column."""
 
@@ -193,7 +199,7 @@ class DeliveryLoads:
             _observed_write(lambda d: self.wh.overwrite(DIM_RESTAURANT, d), DIM_RESTAURANT,
                             G.dim_restaurant(restaurants), counts)
         dates = _observed_write(lambda d: self.wh.overwrite(DIM_DATE, d), DIM_DATE, G.dim_date(silver), counts)
-        if days is None or not self.wh.exists(FACT):
+        if days is None or not self.wh.exists(FACT) or _mostly(days, self.wh.partition_count(FACT)):
             fact = _observed_write(lambda d: self.wh.overwrite(FACT, d, FACT_PARTITION), FACT,
                                    G.fact_orders(silver, restaurants, reviews), counts)
             _observed_write(lambda d: self.wh.overwrite(SUMMARY, d), SUMMARY, G.daily_summary(fact), counts)
@@ -298,10 +304,13 @@ class DeliveryLoads:
                       .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
                       .select(SILVER_PARTITION))
         touched = [r[0] for r in moved_from.union(cleaned.select(SILVER_PARTITION)).distinct().collect()]
+        self.last_touched_days = touched
+        if _mostly(touched, self.wh.partition_count(SILVER_ORDERS)):
+            merged = self.wh.stage("silver_merge", upsert(target, cleaned, "order_id"))
+            return self.wh.overwrite(SILVER_ORDERS, merged, SILVER_PARTITION)
         affected = target.where(_in_values(SILVER_PARTITION, touched))
         merged = self.wh.stage("silver_merge", upsert(affected, cleaned, "order_id"))
         self.wh.replace_partitions(SILVER_ORDERS, merged, SILVER_PARTITION, touched)
-        self.last_touched_days = touched
         return self.wh.read(SILVER_ORDERS)
 
     def load_exports(self) -> None:

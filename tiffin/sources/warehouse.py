@@ -45,6 +45,15 @@ class Warehouse:
             return False
         return any(_is_data(s.getPath().getName()) for s in fs.listStatus(hpath))
 
+    def partition_count(self, name: str) -> int:
+        """Number of partition folders of a partitioned table (0 when absent)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(hpath):
+            return 0
+        return sum(1 for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName())
+
     def read(self, name: str) -> DataFrame:
         """The table, with the column order and types it was written with in this session."""
         schema = self._schemas.get(name)
