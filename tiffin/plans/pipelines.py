@@ -334,7 +334,9 @@ class DeliveryLoads:
         if batch_id is None:
             return self.daily_summary()
         self.incremental_silver(batch.drop("_batch_id"))
-        self.refresh_gold(days=self.last_touched_days)
+        if self.last_touched_days:
+            # A batch without rows (header-only files) leaves silver and gold as they were.
+            self.refresh_gold(days=self.last_touched_days)
         self.record_files(new_files, batch_id)
         new_files.unpersist()
         return self.daily_summary()
