@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.plans.gold import daily_summary
+from tiffin.plans.incremental import with_batch_ids
 from tiffin.plans.layers import (ALL_CSV_ROWS, RECORDED_ROWS, UNRECORDED_ROWS, DeliveryLayers,
                                   layers_sql)
-from tiffin.schemas import SILVER_ORDER_COLUMNS
+from tiffin.plans.pipelines import (LAYER_TABLES, LEDGER, DeliveryLoads, TableOrderSource,
+                                    replay_jobs)
+from tiffin.schemas import ORDER_COLUMNS, SILVER_ORDER_COLUMNS
+from tiffin.sources import tables as TB
+from tiffin.sources.warehouse import Warehouse
 
 
 def _written(lay: DeliveryLayers, name: str, df: DataFrame) -> DataFrame:
@@ -51,7 +57,6 @@ def run_fact_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold daily summary, aggregated from the stored fact and sorted by day."""
-    from tiffin.plans.gold import daily_summary
     lay = DeliveryLayers(spark, tables_dir)
     fact = _written(lay, "gold_fact_orders", lay.fact_orders)
     return _written(lay, "gold_daily_summary", daily_summary(fact)).orderBy("date_key")
@@ -70,9 +75,6 @@ DAILY_SUMMARY_SQL = layers_sql("SELECT * FROM daily_summary ORDER BY date_key")
 
 def table_loads(spark: SparkSession, tables_dir: str, label: str = "loads"):
     """Load jobs over landed tables, writing into a fresh warehouse folder."""
-    from tiffin.plans.pipelines import DeliveryLoads, TableOrderSource
-    from tiffin.sources import tables as TB
-    from tiffin.sources.warehouse import Warehouse
 
     def read(name):
         return lambda: TB.read_table(spark, tables_dir, name)
@@ -84,16 +86,12 @@ def table_loads(spark: SparkSession, tables_dir: str, label: str = "loads"):
 
 
 def _ledger_csv_files(spark, tables_dir):
-    from tiffin.sources import tables as TB
     ledger = TB.read_table(spark, tables_dir, TB.LEDGER)
     return ledger.where(F.col("file_path").endswith(".csv")).select("file_path").distinct()
 
 
 def _seed_ledger(jobs, spark, tables_dir):
     """Start the warehouse ledger from the ledger as the last scheduled load left it."""
-    from tiffin.plans.incremental import with_batch_ids
-    from tiffin.plans.pipelines import LEDGER
-    from tiffin.sources import tables as TB
     jobs.wh.overwrite(LEDGER, with_batch_ids(TB.read_table(spark, tables_dir, TB.LEDGER)))
 
 
@@ -104,7 +102,6 @@ def run_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the ten tables of a full load, observed while writing."""
-    from tiffin.plans.pipelines import LAYER_TABLES
     jobs = table_loads(spark, tables_dir, "row-counts")
     jobs.full_load()
     rows = [(name, int(jobs.row_counts[name])) for name in LAYER_TABLES]
@@ -125,7 +122,6 @@ def run_incremental_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     appended, new_files, batch_id = jobs.incremental_bronze()
     if batch_id is not None:
         jobs.record_files(new_files, batch_id)
-    from tiffin.schemas import ORDER_COLUMNS
     return appended.select(*ORDER_COLUMNS, "_source_file", "_ingested_at")
 
 
@@ -176,7 +172,6 @@ def run_reprocess_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_replay_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final silver after one scheduled run per '.csv' file in arrival order from an empty state."""
-    from tiffin.plans.pipelines import replay_jobs
     return replay_jobs(table_loads(spark, tables_dir, "replay"))
 
 
