@@ -19,8 +19,10 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,run,sql", CASES, ids=[c[0] for c in CASES])
-def test_load_matches_sql(spark, sf01, name, run, sql):
-    assert_same(run(spark, sf01), sql, sf01)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_matches_sql(spark, data_root, scale, name, run, sql):
+    tables = f"{data_root}/{scale}"
+    assert_same(run(spark, tables), sql, tables)
 
 
 def test_incremental_bronze_appends_new_files_once(spark, sf01):
