@@ -247,6 +247,7 @@ class DeliveryLoads:
                         S.silver_reviews(self.wh.read(BRONZE_REVIEWS)), counts)
         self.refresh_gold(with_dimensions=True)
         self._write_ledger(files, 0, reset=True)
+        self.wh.drop_staged()
         return self.daily_summary()
 
     def _save_fences(self, fences: dict) -> None:
@@ -339,6 +340,7 @@ class DeliveryLoads:
             self.refresh_gold(days=self.last_touched_days)
         self.record_files(new_files, batch_id)
         new_files.unpersist()
+        self.wh.drop_staged()
         return self.daily_summary()
 
     def reprocess_silver(self, fences: dict) -> DataFrame:

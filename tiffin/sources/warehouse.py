@@ -27,6 +27,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict = {}
+        self._staged: list = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
@@ -105,8 +106,21 @@ class Warehouse:
         """
         path = f"{self.root}/_stage/{name}-{uuid.uuid4().hex[:10]}"
         df.write.mode("overwrite").parquet(path)
+        self._staged.append(path)
         return self.spark.read.parquet(path)
 
+    def drop_staged(self) -> None:
+        """Delete the staging copies this warehouse object wrote.
+
+        Call only once nothing still reads them, i.e. after the tables built
+        from them have been written.
+        """
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._staged:
+            hpath = jvm.org.apache.hadoop.fs.Path(self._staged.pop())
+            hpath.getFileSystem(conf).delete(hpath, True)
+
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Overwrite a table with a result that may read the same table.
 
