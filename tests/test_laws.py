@@ -113,3 +113,19 @@ def test_results_do_not_depend_on_partition_count(spark, sf01):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_quartiles_within_rank_error(spark, data_root, scale):
+    from tiffin.plans import profiling
+    tables = f"{data_root}/{scale}"
+    row = profiling.run_approx_quartiles(spark, tables).first()
+    for col in ("distance_km", "delivery_time_min"):
+        values = sorted(v for (v,) in duckdb.sql(
+            f"SELECT {col} FROM '{tables}/delivery_orders.parquet' "
+            f"WHERE landing_file LIKE '%.csv' AND {col} IS NOT NULL").fetchall())
+        n = len(values)
+        for p in (0.25, 0.75):
+            got = row[f"{col}_p{int(p * 100)}"]
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(k - math.ceil(p * n)) for k in positions) <= 0.01 * n

@@ -372,3 +372,31 @@ SELECT l.file_path, l.modified_at,
        CAST(row_number() OVER (ORDER BY l.modified_at, l.file_path) AS INTEGER) AS arrival_rank
 FROM landing_files l
 WHERE l.file_path LIKE '%.csv' AND l.file_path NOT IN (SELECT file_path FROM file_ledger)"""
+
+_VERSION = "(distance_km, weather, traffic_level, time_of_day, vehicle_type, prep_time_min, " \
+           "courier_experience_yrs, delivery_time_min, restaurant_id, order_ts)"
+
+ORDER_VERSIONS_SQL = r"""
+WITH rows AS (
+  SELECT o.*, lf.modified_at,
+         CAST(CASE WHEN regexp_full_match(o.order_ts, '\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?')
+                        AND TRY_CAST(substr(o.order_ts, 12, 2) AS INTEGER) < 24
+                   THEN TRY_CAST(replace(o.order_ts, 'T', ' ') AS TIMESTAMP) END AS DATE) AS d
+  FROM delivery_orders o LEFT JOIN landing_files lf ON lf.file_path = o.landing_file
+  WHERE o.landing_file LIKE '%.csv' AND o.order_id IS NOT NULL),
+versions AS (
+  SELECT order_id, count(DISTINCT """ + _VERSION + """) AS versions, count(DISTINCT landing_file) AS files
+  FROM rows GROUP BY order_id HAVING count(DISTINCT """ + _VERSION + """) >= 2),
+per_file AS (
+  SELECT order_id, landing_file, modified_at, count(DISTINCT """ + _VERSION + """) AS fv, max(d) AS d,
+         count(*) FILTER (WHERE d IS NULL) AS unparsed
+  FROM rows GROUP BY order_id, landing_file, modified_at),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY modified_at NULLS FIRST, landing_file) AS r_first,
+            row_number() OVER (PARTITION BY order_id ORDER BY modified_at DESC NULLS LAST, landing_file DESC) AS r_last
+  FROM per_file)
+SELECT v.order_id, v.versions, v.files, f.landing_file AS first_file, l.landing_file AS last_file,
+       CASE WHEN f.fv > 1 OR l.fv > 1 OR f.unparsed > 0 OR l.unparsed > 0 THEN NULL ELSE f.d <> l.d END AS day_changed
+FROM versions v
+JOIN ranked f ON f.order_id = v.order_id AND f.r_first = 1
+JOIN ranked l ON l.order_id = v.order_id AND l.r_last = 1"""
