@@ -14,7 +14,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], stage: Callable[[str, DataFrame], DataFrame],
@@ -62,6 +61,3 @@ def seeded_sample(df: DataFrame, n: int, hash_col: Column, tie_break: Sequence[C
     return df.withColumn("_sample_rank", hash_col).orderBy(
         F.col("_sample_rank"), *tie_break).limit(n).drop("_sample_rank")
 
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

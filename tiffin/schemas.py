@@ -59,13 +59,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-#: Listing of the landing folder.
-LANDING_LISTING_SCHEMA = T.StructType([
-    T.StructField("file_path", T.StringType()),
-    T.StructField("size_bytes", T.LongType()),
-    T.StructField("modified_at", T.TimestampType()),
-])
-
 SILVER_ORDER_COLUMNS = ORDER_COLUMNS + [
     "_source_file", "order_date", "is_distance_outlier", "is_delivery_time_outlier",
 ] + [f"{m}_norm" for m in MEASURES]
