@@ -197,6 +197,23 @@ def hourly_order_profile(fact_rows: DataFrame) -> DataFrame:
         (F.count_if(either_flag()) / F.count(F.lit(1))).alias("outlier_share"))
 
 
+def restaurant_daily_trend(silver: DataFrame, window_days: int = 7) -> DataFrame:
+    """Orders and mean delivery time per restaurant and day, with a trailing moving average.
+
+    ``orders_7d_avg`` is the restaurant's orders over the ``window_days`` calendar days
+    ending that day divided by ``window_days`` (days without orders count as zero).
+    Orders are first reduced to one row per restaurant and day, so the window runs
+    over at most one row per day per restaurant, however busy the restaurant is.
+    """
+    daily = (silver.where(F.col("order_date").isNotNull())
+             .groupBy("restaurant_id", "order_date")
+             .agg(F.count(F.lit(1)).alias("orders"), _avg_delivery()))
+    trailing = (Window.partitionBy("restaurant_id").orderBy(F.unix_date("order_date"))
+                .rangeBetween(-(window_days - 1), 0))
+    return daily.select("restaurant_id", "order_date", "orders", "avg_delivery_time_min",
+                        (F.sum("orders").over(trailing) / F.lit(float(window_days))).alias("orders_7d_avg"))
+
+
 def approx_delivery_time_percentiles(silver: DataFrame, restaurants: DataFrame,
                                      rank_error: float = 0.01) -> DataFrame:
     """Median, p90 and p99 delivery time per city from a mergeable sketch per group."""
@@ -368,6 +385,10 @@ def run_hourly_order_profile(spark, tables_dir):
     return hourly_order_profile(DeliveryLayers(spark, tables_dir).silver_orders_core)
 
 
+def run_restaurant_daily_trend(spark, tables_dir):
+    return restaurant_daily_trend(DeliveryLayers(spark, tables_dir).silver_orders_core)
+
+
 def run_review_link_quality(spark, tables_dir):
     lay = DeliveryLayers(spark, tables_dir)
     return review_link_quality(lay.silver_reviews, lay.silver_orders_core)
@@ -532,3 +553,10 @@ SELECT CAST(hour(order_ts) AS INTEGER) AS order_hour, count(*) AS orders,
        round(avg(delivery_time_min), 1) AS avg_delivery_time_min,
        count(*) FILTER (WHERE {_FLAG}) / count(*) AS outlier_share
 FROM silver_core GROUP BY 1""")
+
+RESTAURANT_DAILY_TREND_SQL = layers_sql("""
+SELECT restaurant_id, order_date, orders, avg_delivery_time_min,
+       sum(orders) OVER (PARTITION BY restaurant_id ORDER BY order_date
+                         RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) / 7.0 AS orders_7d_avg
+FROM (SELECT restaurant_id, order_date, count(*) AS orders, round(avg(delivery_time_min), 1) AS avg_delivery_time_min
+      FROM silver_core WHERE order_date IS NOT NULL GROUP BY restaurant_id, order_date)""")
