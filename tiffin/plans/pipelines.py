@@ -476,7 +476,7 @@ def landing_loads(spark: SparkSession, root: str, warehouse: Warehouse) -> Deliv
     return DeliveryLoads(
         spark, warehouse, CsvOrderSource(spark, root),
         listing=lambda: L.list_landing_folder(spark, root, ORDERS_FOLDER),
-        reviews=lambda: L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH)),
+        reviews=lambda: L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH), warehouse.stage),
         restaurants=lambda: L.read_restaurant_export(spark, L.full_path(root, B.RESTAURANT_EXPORT_PATH)))
 
 
@@ -488,7 +488,7 @@ def land_bronze_orders(spark: SparkSession, root: str, warehouse: Warehouse) ->
 
 def land_bronze_reviews(spark: SparkSession, root: str, warehouse: Warehouse) -> DataFrame:
     """Bronze reviews from the review export, quoted multi-line text kept intact, overwritten."""
-    rows = L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH))
+    rows = L.read_review_export(spark, L.full_path(root, B.REVIEW_EXPORT_PATH), warehouse.stage)
     return warehouse.overwrite(BRONZE_REVIEWS, B.bronze_reviews(rows, B.REVIEW_EXPORT_PATH))
 
 

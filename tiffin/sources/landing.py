@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.columns import is_csv_path
 from tiffin.schemas import ORDER_FILE_SCHEMA, RESTAURANT_FILE_SCHEMA, REVIEW_FILE_SCHEMA
+from tiffin.sources import raw as R
 
 #: CSV options shared by writers and readers: doubled quotes escape a quote,
 #: and padding inside values is kept.
@@ -76,10 +77,33 @@ def read_order_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     return df.select(*ORDER_FILE_SCHEMA.fieldNames(), relative_file_path(root).alias("landing_file"))
 
 
-def read_review_export(spark: SparkSession, path: str) -> DataFrame:
-    """Review rows; quoted text may hold commas, doubled quotes and line breaks."""
-    return (spark.read.schema(REVIEW_FILE_SCHEMA).options(**CSV_READ_OPTIONS)
-            .option("multiLine", "true").option("enforceSchema", "false").csv(path))
+def read_review_export(spark: SparkSession, path: str, stage=None) -> DataFrame:
+    """Review rows; quoted text may hold commas, doubled quotes and line breaks.
+
+    With ``stage`` (a function that stores an intermediate frame), the export
+    is read in parallel: its lines are read as text (splittable, in file
+    order), a record starts where the quotes seen so far in the file are
+    balanced, and each record is parsed with the CSV parser. Without it,
+    Spark's multi-line CSV reader is used, which reads each file in one task.
+    A header that differs from the declared columns fails the read either way.
+    """
+    if stage is None:
+        return (spark.read.schema(REVIEW_FILE_SCHEMA).options(**CSV_READ_OPTIONS)
+                .option("multiLine", "true").option("enforceSchema", "false").csv(path))
+    lines = (spark.read.option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file_path"),
+                     F.monotonically_increasing_id().alias("line_no"),
+                     F.col("value").alias("text")))
+    recs = stage("review_records", R.records(lines, stage))
+    # A record ending in CRLF keeps no trailing carriage return.
+    recs = recs.withColumn("text", F.regexp_replace("text", r"\r$", ""))
+    names = REVIEW_FILE_SCHEMA.fieldNames()
+    headers = {tuple(h.strip() for h in r["text"].split(","))
+               for r in recs.where(F.col("record_no") == 0).select("text").collect()}
+    if any(h != tuple(names) for h in headers):
+        raise ValueError(f"review export header {sorted(headers)} does not match the columns {names}")
+    parsed = R.parse_records(recs, names, REVIEW_FILE_SCHEMA, {"nullValue": CSV_READ_OPTIONS["nullValue"]})
+    return parsed.select(*names)
 
 
 def read_restaurant_export(spark: SparkSession, path: str) -> DataFrame:
