@@ -1,0 +1 @@
+"""The orders landing folder as a Structured Streaming file source."""
