@@ -74,3 +74,32 @@ def test_naive_bayes_matches_brute_force(spark, tables):
             mismatched += 1
         assert abs(g["prob_liked"] - prob) < 1e-6
     assert mismatched == 0
+
+
+def test_label_agreement_matches_grouping(spark, tables):
+    from collections import defaultdict
+    lay = DeliveryLayers(spark, tables)
+    silver = {r["review_id"]: r for r in lay.silver_reviews.collect()}
+    raw = {}
+    for r in lay.table("order_reviews").collect():
+        key = (r["order_id"] is not None, r["order_id"] or 0, r["review_text"] is not None,
+               r["review_text"] or "", r["liked"] is not None, r["liked"] or "")
+        if r["review_id"] not in raw or key > raw[r["review_id"]][0]:
+            raw[r["review_id"]] = (key, r["liked"])
+    preds = {r["review_id"]: r["predicted_liked"] for r in models.run_review_sentiment_classifier(spark, tables).collect()}
+    want = defaultdict(lambda: [0, 0, 0])
+    for rid, (_, label) in raw.items():
+        parsed = silver[rid]["liked"]
+        g = want[(label, parsed)]
+        g[0] += 1
+        if rid in preds:
+            g[1] += 1
+            g[2] += int(parsed is not None and parsed == preds[rid])
+    got = {(r["raw_liked"], r["parsed"]): (r["reviews"], r["scored"], r["agreeing"], r["agreement"])
+           for r in models.run_review_label_agreement(spark, tables).collect()}
+    assert set(got) == set(want)
+    for key, (n, scored, agree) in want.items():
+        share = agree / scored if key[1] is not None and scored else None
+        g = got[key]
+        assert g[:3] == (n, scored, agree)
+        assert (g[3] is None and share is None) or abs(g[3] - share) < 1e-12

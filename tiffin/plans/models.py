@@ -21,7 +21,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.columns import parse_liked
+from tiffin.operators.dedup import latest_per_key
 from tiffin.plans.layers import DeliveryLayers
+from tiffin.sources import tables as TB
 
 #: Numeric regression inputs (already scaled to [0, 1]).
 NUMERIC_FEATURES = ["distance_km_norm", "prep_time_min_norm", "courier_experience_yrs_norm"]
@@ -130,6 +133,26 @@ def naive_bayes_scores(reviews: DataFrame) -> DataFrame:
         (F.lit(1.0) / (F.lit(1.0) + F.exp(F.col("score0") - F.col("score1")))).alias("prob_liked"))
 
 
+def label_agreement(raw_reviews: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per raw label spelling: how often the parsed label agrees with the model's prediction.
+
+    ``raw_reviews`` holds one row per review_id with the label as typed;
+    ``scores`` the model's predictions. ``agreement`` is the share of scored
+    reviews whose parsed label equals the prediction, NULL for spellings that
+    parse to no label.
+    """
+    joined = raw_reviews.select("review_id", F.col("liked").alias("raw_liked"),
+                                parse_liked("liked").alias("parsed")).join(
+        scores.select("review_id", "predicted_liked"), "review_id", "left")
+    agg = joined.groupBy("raw_liked", "parsed").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.count("predicted_liked").alias("scored"),
+        F.count_if(F.col("parsed") == F.col("predicted_liked")).alias("agreeing"))
+    return agg.select("raw_liked", "parsed", "reviews", "scored", "agreeing",
+                      F.when(F.col("parsed").isNotNull() & (F.col("scored") > 0),
+                             F.col("agreeing") / F.col("scored")).alias("agreement"))
+
+
 def run_delivery_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the delivery-time model on clean silver orders and predict every order."""
     silver = DeliveryLayers(spark, tables_dir).silver_orders
@@ -140,3 +163,11 @@ def run_delivery_time_regression(spark: SparkSession, tables_dir: str) -> DataFr
 def run_review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train naive Bayes on labelled silver reviews and score every review."""
     return naive_bayes_scores(DeliveryLayers(spark, tables_dir).silver_reviews)
+
+
+def run_review_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Agreement of each raw label spelling with the naive Bayes prediction."""
+    lay = DeliveryLayers(spark, tables_dir)
+    raw = latest_per_key(lay.table(TB.REVIEWS), "review_id", order_by=["order_id", "review_text", "liked"],
+                         keep=["order_id", "review_text", "liked"])
+    return label_agreement(raw, naive_bayes_scores(lay.silver_reviews))
