@@ -9,7 +9,8 @@ from tiffin.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", app_name="tiffin-tests", shuffle_partitions=8,
-                            extra_conf={"spark.driver.memory": "4g"})
+                            extra_conf={"spark.driver.memory": "4g",
+                                        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tiffin-test-wh-")})
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tiffin-test-ckpt-"))
