@@ -16,6 +16,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from tiffin.session import new_run_folder
 #: Tokens after which a block ends; the document that crosses it stays whole.
 BLOCK_TOKENS = 1 << 16
 
+#: Encoded words that a Python worker keeps, at most.
+KEPT_WORDS = 1_000_000
+
 #: The last token of every document in the corpus table.
 END_ID = 1
 
@@ -65,8 +69,7 @@ def _tokenizer(path: str):
     return tokenizer
 
 
-def encode_words(path: str, words: pa.Array, at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of each word, side by side, and their bounds."""
+def _encode(path: str, words: pa.Array, at_once: int = 20_000) -> tuple[np.ndarray, np.ndarray]:
     tokenizer, ids, lengths = _tokenizer(path), [], []
     for start in range(0, len(words), at_once):
         found = [x.ids for x in tokenizer.encode_batch_fast(words.slice(start, at_once).to_pylist(),
@@ -76,6 +79,35 @@ def encode_words(path: str, words: pa.Array, at_once: int = 20_000) -> tuple[np.
     return np.concatenate([np.empty(0, np.uint32), *ids]), bounds_of(np.concatenate([[], *lengths]))
 
 
+class WordEncoder:
+    """Encodes words with the tokenizers library and keeps what it has encoded for later batches."""
+
+    def __init__(self, path: str, most: int = KEPT_WORDS):
+        self.path, self.most = path, most
+        self.words, self.ids, self.bounds = pa.array([], pa.string()), np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of each distinct word, side by side, and their bounds."""
+        place = pc.fill_null(pc.index_in(words, self.words), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        place[new] = len(self.words) + np.arange(len(new))
+        added = words.take(pa.array(new))
+        ids, bounds = _encode(self.path, added)
+        all_words, all_ids = pa.concat_arrays([self.words, added]), np.concatenate([self.ids, ids])
+        all_bounds = np.concatenate([self.bounds, self.bounds[-1] + bounds[1:]])
+        found = gather(all_ids, all_bounds, place)
+        if len(all_words) > self.most:  # start again from the latest words
+            all_words, (all_ids, all_bounds) = words, found
+        if len(all_words) <= self.most:
+            self.words, self.ids, self.bounds = all_words, all_ids, all_bounds
+        return found
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
+
+
 def _pack_documents(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_id: int,
                     block_tokens: int) -> Iterator[pa.RecordBatch]:
     bits = bits_for(max(_tokenizer(tokenizer_file).get_vocab_size(), end_id + 1))
@@ -83,7 +115,7 @@ def _pack_documents(batches: Iterator[pa.RecordBatch], tokenizer_file: str, end_
     for batch in batches:
         doc_ids = batch.column(0)
         words, codes, bounds = split_words(batch.column(1))
-        ids, id_bounds = encode_words(tokenizer_file, words)
+        ids, id_bounds = _encoder(tokenizer_file).encode(words)
         sizes = segment_sums(np.diff(id_bounds)[codes], bounds) + 1
         for low, high in runs(sizes, block_tokens):
             found, placed = gather(ids, id_bounds, codes[bounds[low]:bounds[high]])
