@@ -108,9 +108,12 @@ def fit_language_model(docs: DataFrame, text_col: str = "text", lang_col: str =
     counts[np.searchsorted(languages, rows["lang"]) if languages else [], rows["bucket"]] += rows["n"]
     shares = counts / counts.sum(axis=1, keepdims=True)
     codes = codewords(len(languages))
-    weights = np.stack([np.log(shares[code > 0].mean(axis=0) / shares[code < 0].mean(axis=0)) for code in codes.T]
-                       or [np.empty(BUCKETS)[:0]] * 0, axis=1) if codes.size else np.zeros((BUCKETS, 0))
-    margins = shares @ weights if codes.size else np.zeros(codes.shape)
+    if not codes.size:  # fewer than two languages leave nothing to tell apart
+        none = np.zeros((len(languages), 0))
+        return LanguageModel(languages, none, none, np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
+    weights = np.stack([np.log(shares[code > 0].mean(axis=0) / shares[code < 0].mean(axis=0)) for code in codes.T],
+                       axis=1)
+    margins = shares @ weights
     # Each bit decides half-way between the nearest languages of either side, at a common scale.
     bias = np.array([(m[c > 0].min() + m[c < 0].max()) / 2 for m, c in zip(margins.T, codes.T)])
     trust = np.maximum(codes * (margins - bias), 1e-6)

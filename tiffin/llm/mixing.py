@@ -114,7 +114,7 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: i
     (words), ``source_size`` and ``target`` of its source. ``pieces`` has row, shard, pass,
     first_word and n_words of each stretch that the mix takes. Null is a source like any
     other, the last one; a null text has no words. No document gives more than
-    ``most_passes`` times its words, and each source meets its target to within a block.
+    ``most_passes`` times its words, and each source meets its target to within two blocks.
     The result depends on rows and seed alone. The list of sources is held on the driver.
     """
     spark = docs.sparkSession

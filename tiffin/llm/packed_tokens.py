@@ -180,7 +180,8 @@ def read_packed_tokens(spark: SparkSession, path: str, doc_id=None) -> DataFrame
     parts = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("total"))
              .select("part", F.coalesce(F.sum("total").over(in_order), F.lit(0)).alias("parts_before")))
     if doc_id is not None:
-        blocks = blocks.filter((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+        # Rows without an id come first, so only a block's first id can be null before a known one.
+        blocks = blocks.filter((F.col("first_id").isNull() | (F.col("first_id") <= doc_id)) & (F.col("last_id") >= doc_id))
     schema = T.StructType([
         T.StructField("doc_id", blocks.schema["first_id"].dataType), T.StructField("start", T.LongType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])

@@ -157,9 +157,14 @@ def _training_words(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> I
         words, codes, bounds = _with_restored(batch.column("text"), letters)
         keys = _beginnings(words)
         for row, toxic in enumerate(batch.column("toxic").to_pylist()):
-            own = keys[np.unique(codes[bounds[row]:bounds[row + 1]])]
+            in_order = codes[bounds[row]:bounds[row + 1]]
+            own = keys[np.unique(in_order)]
             if not len(own):
                 continue
+            # Near copies mostly share the highest hash of their five-word stretches.
+            stretch = np.append(keys[in_order, -1], np.zeros(4, np.uint64))
+            stretch = sum(stretch[k:len(in_order) + k] * np.uint64(2 * 7919 ** k + 1) for k in range(5))
+            sketch = int(((stretch ^ (stretch >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)).max() >> np.uint64(1))
             shorter = np.concatenate([np.zeros((len(own), 1), np.uint64), own[:, :-1]], axis=1)
             # The whole word leans on its longest beginning.
             shorter[:, -1] = np.where(own[:, :-1] > 0, own[:, :-1], 0)[
@@ -168,7 +173,7 @@ def _training_words(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> I
             kept = found > 0
             n = int(kept.sum())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([toxic], pa.int32()), pa.array([int(own[:, -1].max()) >> 1], pa.int64()),
+                [pa.array([toxic], pa.int32()), pa.array([sketch], pa.int64()),
                  pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(found[kept].view(np.int64))),
                  pa.ListArray.from_arrays(pa.array([0, n], pa.int32()),
                                           pa.array(shorter.ravel()[first[kept]].view(np.int64)))],
@@ -189,7 +194,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = TRAI
     chosen = (labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     # At most ``most_rows`` pairs of numbers, so every task can hold them.
-    sample = (docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
               .mapInArrow(lambda batches: _training_words(batches, letters),
                           "toxic int, sketch long, keys array<long>, shorter array<long>")
               .groupBy("sketch", "toxic").agg(F.min(F.struct("keys", "shorter")).alias("words")))
