@@ -1,6 +1,7 @@
 """A small two-batch load worked out by hand: full load, one incremental run, and a rerun."""
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -41,14 +42,6 @@ def _listing(spark, files):
     return spark.createDataFrame(rows, "file_path string, size_bytes bigint, modified_at timestamp")
 
 
-@pytest.fixture(autouse=True, params=["by_partition", "whole_table"])
-def rewrite_path(request, monkeypatch):
-    """Run every case both ways: replacing touched partitions, and rewriting whole tables."""
-    import tiffin.plans.pipelines as pipelines
-    monkeypatch.setattr(pipelines, "_mostly", lambda touched, n: request.param == "whole_table")
-    return request.param
-
-
 @pytest.fixture()
 def jobs(spark):
     schema = T.StructType(ORDER_FILE_SCHEMA.fields + [T.StructField("landing_file", T.StringType())])
@@ -140,3 +133,68 @@ def test_order_moving_off_its_only_day_empties_that_day(spark):
     assert {r["order_date"] for r in jobs.wh.read("gold_dim_date").collect()} == {dt.date(2024, 1, 10)}
     assert jobs.wh.read("silver_orders").count() == 2
     assert jobs.wh.read("gold_fact_orders").count() == 2
+
+
+# Made-up orders on nine days, one without a time; the second batch touches two days and moves order 3.
+def _many_days():
+    day = "landing/orders/orders_2024-02-0{}.csv".format
+    first = [(k, 2.0 + k, "Clear", "Low", "Morning", "Bike", 10, 1.0, 20 + k, 1, f"2024-02-0{k} 08:00:00", day(k))
+             for k in range(1, 9)] + [(20, 3.0, "Clear", "Low", None, "Bike", 10, 1.0, 25, 1, None, day(8))]
+    second = [(3, 9.0, "Rainy", "Low", "Night", "Car", 10, 1.0, 40, 1, "2024-02-09 21:00:00", day(9)),
+              (30, 4.0, "Clear", "Low", "Night", "Car", 10, 1.0, 30, 2, "2024-02-09 22:00:00", day(9))]
+    return first, second, [day(k) for k in range(1, 10)]
+
+
+def _tables(jobs):
+    return {name: sorted(map(str, jobs.wh.read(name).select(*sorted(jobs.wh.read(name).columns)).collect()))
+            for name in ("silver_orders", "gold_fact_orders", "gold_daily_summary", "gold_dim_date")} | {
+        "ledger": sorted(r["file_path"] for r in jobs.ledger().collect())}
+
+
+def test_rerun_after_a_failure_at_any_write_equals_a_clean_run(spark, tmp_path):
+    first, second, files = _many_days()
+    schema = T.StructType(ORDER_FILE_SCHEMA.fields + [T.StructField("landing_file", T.StringType())])
+    landed = spark.createDataFrame(first + second, schema)
+
+    def jobs_at(path, known):
+        return DeliveryLoads(
+            spark, Warehouse(spark, str(path)), TableOrderSource(landed), listing=lambda: _listing(spark, known),
+            reviews=lambda: spark.createDataFrame(REVIEWS, REVIEW_FILE_SCHEMA),
+            restaurants=lambda: spark.createDataFrame(RESTAURANTS, RESTAURANT_FILE_SCHEMA))
+
+    jobs_at(tmp_path / "base", files[:8]).full_load()
+
+    def run(name, fail_at):
+        """Run on a copy of the loaded tables; the write numbered ``fail_at`` loses its table and stops the run."""
+        shutil.copytree(tmp_path / "base", tmp_path / name)
+        jobs, writes = jobs_at(tmp_path / name, files), []
+        for method in ("overwrite", "append", "replace_partitions"):
+            def write(table, *args, _real=getattr(jobs.wh, method), _method=method):
+                writes.append(table)
+                if len(writes) - 1 == fail_at:
+                    if _method == "overwrite":
+                        shutil.rmtree(tmp_path / name / table, ignore_errors=True)
+                    raise OSError("the write failed")
+                return _real(table, *args)
+            setattr(jobs.wh, method, write)
+        if fail_at is None:
+            jobs.incremental_run()
+            return _tables(jobs), len(writes)
+        with pytest.raises(OSError):
+            jobs.incremental_run()
+        again = jobs_at(tmp_path / name, files)
+        again.incremental_run()
+        return _tables(again), len(writes)
+
+    clean, writes = run("clean", None)
+    assert len(clean["gold_daily_summary"]) == 9 and any("date_key=None" in r for r in clean["gold_daily_summary"])
+    assert len(clean["silver_orders"]) == len(clean["gold_fact_orders"]) == 10
+    for number in range(writes):
+        assert run(f"failed-{number}", number)[0] == clean, number
+
+
+def test_no_new_file_on_a_fresh_warehouse(jobs):
+    jobs.wh.append("processed_files", jobs.spark.createDataFrame(
+        [(p, dt.datetime(2024, 1, 8), 0) for p in (DAY5, DAY6)], "file_path string, processed_at timestamp, batch_id long"))
+    appended, new_files, batch_id = jobs.incremental_bronze()
+    assert (appended.count(), batch_id) == (0, None) and "_source_file" in appended.columns

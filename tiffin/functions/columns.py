@@ -18,7 +18,7 @@ UNKNOWN = "Unknown"
 
 # ISO local date-time: date, a space or 'T', hours and minutes, optional seconds
 # and an optional fraction of a second; no zone.
-_ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+_ISO_LOCAL_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
 
 
 def col_(c) -> Column:

@@ -5,8 +5,9 @@ Tables live in a :class:`~tiffin.sources.warehouse.Warehouse`:
 * ``bronze_orders`` is partitioned by ``_batch_id``. The full load writes
   batch 0, each incremental run one new batch, and a run overwrites only its
   own partition, so a retry never appends its rows twice.
-* ``silver_orders`` is rewritten through a staging copy on every upsert
-  (Parquet cannot be overwritten while it is being read).
+* An upsert into ``silver_orders`` is staged and logged in ``silver_changes``
+  before the table is touched. A run that stops half-way leaves the log entry;
+  the next run applies the staged rows again and refreshes gold for their days.
 * ``processed_files`` (the ledger) is written last in every run, so a run that
   fails earlier is simply redone by the next one.
 
@@ -21,6 +22,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tiffin.functions.columns import is_csv_path, parse_local_timestamp
 from tiffin.operators.cleaning import IQR_MULTIPLIER, fences_from_quartiles, null_fractions
@@ -32,7 +34,7 @@ from tiffin.plans import bronze as B
 from tiffin.plans import gold as G
 from tiffin.plans import silver as S
 from tiffin.plans.incremental import new_landing_files, next_batch_id, with_batch_ids
-from tiffin.schemas import FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS
+from tiffin.schemas import FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS, ORDER_FILE_SCHEMA
 from tiffin.sources import landing as L
 from tiffin.sources.warehouse import Warehouse
 
@@ -51,6 +53,10 @@ LEDGER = "processed_files"
 NULL_RATES = "profile_null_rates"
 FENCES = "profile_fences"
 VALUE_COUNTS = "profile_value_counts"
+CHANGES = "silver_changes"
+
+#: One row for each state that a silver change reaches: staged, silver, gold.
+CHANGE_SCHEMA = "change string, state string, days array<date>"
 
 #: Silver orders are partitioned by order day and the fact by date key, so an
 #: incremental run rewrites only the days it touches.
@@ -62,20 +68,14 @@ LAYER_TABLES = [BRONZE_ORDERS, BRONZE_REVIEWS, BRONZE_RESTAURANTS, SILVER_ORDERS
 
 
 def _in_values(column: str, values: list):
-    """Membership in a list of values where None matches NULL (a partition filter)."""
+    """Membership in a list of values where None matches NULL (a partition filter, never NULL itself)."""
     present = [v for v in values if v is not None]
-    cond = F.col(column).isin(*present) if present else F.lit(False)
+    cond = F.col(column).isNotNull() & F.col(column).isin(*present) if present else F.lit(False)
     if any(v is None for v in values):
         cond = cond | F.col(column).isNull()
     return cond
 
 
-def _mostly(touched: list, partitions: int) -> bool:
-    """True when a change touches more than half of a table's partitions: rewriting the
-    whole table is then cheaper than replacing partition by partition."""
-    return 2 * len(touched) > partitions
-
-
 class TableOrderSource:
     """Order rows already landed as a table with a ``landing_file`` column."""
 
@@ -186,8 +186,8 @@ class DeliveryLoads:
         """Rebuild the fact, the date dimension and the summary from stored silver.
 
         With ``days`` (order dates, None for orders without a date) only those
-        days' fact partitions and summary rows are recomputed; otherwise the
-        whole fact. The summary aggregates the stored fact, so the joins run
+        days' fact partitions and summary rows are recomputed, and those of silver
+        changes that gold does not show yet; otherwise the whole fact. The summary aggregates the stored fact, so the joins run
         once. The date dimension is rebuilt from silver's distinct dates.
         Returns the refreshed date dimension.
         """
@@ -199,21 +199,44 @@ class DeliveryLoads:
             _observed_write(lambda d: self.wh.overwrite(DIM_RESTAURANT, d), DIM_RESTAURANT,
                             G.dim_restaurant(restaurants), counts)
         dates = _observed_write(lambda d: self.wh.overwrite(DIM_DATE, d), DIM_DATE, G.dim_date(silver), counts)
-        if days is None or not self.wh.exists(FACT) or _mostly(days, self.wh.partition_count(FACT)):
+        waiting = self._changes_without("gold")
+        if days is None or not (self.wh.exists(FACT) and self.wh.exists(SUMMARY)):
             fact = _observed_write(lambda d: self.wh.overwrite(FACT, d, FACT_PARTITION), FACT,
                                    G.fact_orders(silver, restaurants, reviews), counts)
-            _observed_write(lambda d: self.wh.overwrite(SUMMARY, d), SUMMARY, G.daily_summary(fact), counts)
-            return dates
-        keys = [None if d is None else int(d.strftime("%Y%m%d")) for d in days]
-        fact_days = G.fact_orders(silver.where(_in_values("order_date", days)), restaurants, reviews)
-        self.wh.replace_partitions(FACT, self.wh.stage("fact-days", fact_days), FACT_PARTITION, keys)
-        fresh = G.daily_summary(self.wh.read(FACT).where(_in_values(FACT_PARTITION, keys)))
-        kept = self.wh.read(SUMMARY).where(~_in_values("date_key", keys))
-        self.wh.replace(SUMMARY, kept.unionByName(fresh))
+            _observed_write(lambda d: self.wh.overwrite(SUMMARY, d, FACT_PARTITION), SUMMARY,
+                            G.daily_summary(fact), counts)
+        else:
+            days = list({*days, *(day for change in waiting for day in change["days"])})
+            keys = [None if d is None else int(d.strftime("%Y%m%d")) for d in days]
+            fact_days = G.fact_orders(silver.where(_in_values(SILVER_PARTITION, days)), restaurants, reviews)
+            self.wh.replace_partitions(FACT, self.wh.stage("fact-days", fact_days), FACT_PARTITION, keys)
+            fresh = G.daily_summary(self.wh.read(FACT).where(_in_values(FACT_PARTITION, keys)))
+            self.wh.replace_partitions(SUMMARY, self.wh.stage("summary-days", fresh), FACT_PARTITION, keys)
+        self._log_changes(waiting, "gold")
         return dates
 
     def daily_summary(self) -> DataFrame:
-        return self.wh.read(SUMMARY).orderBy("date_key")
+        return self.wh.read(SUMMARY).select(*G.DAILY_SUMMARY_COLUMNS).orderBy("date_key")
+
+    # ---- changes to silver ---------------------------------------------------------
+
+    def _changes_without(self, state: str) -> list:
+        """Logged silver changes that have not reached ``state``."""
+        log = self.wh.read_or_empty(CHANGES, T._parse_datatype_string(CHANGE_SCHEMA))
+        reached = log.where(F.col("state") == state).select("change")
+        return log.where("state = 'staged'").join(reached, "change", "left_anti").collect()
+
+    def _log_changes(self, changes: list, state: str) -> None:
+        if changes:
+            self.wh.append(CHANGES, self.spark.createDataFrame(
+                [(c["change"], state, c["days"]) for c in changes], CHANGE_SCHEMA))
+
+    def _apply_changes(self) -> None:
+        """Write staged changes into silver; also those that an earlier run left unfinished."""
+        for change in self._changes_without("silver"):
+            rows = self.spark.read.parquet(change["change"])
+            self.wh.replace_partitions(SILVER_ORDERS, rows, SILVER_PARTITION, change["days"])
+            self._log_changes([change], "silver")
 
     # ---- full load ---------------------------------------------------------------
 
@@ -239,6 +262,8 @@ class DeliveryLoads:
         fences = self.bronze_fences()
         self._save_fences(fences)
         core = self.wh.stage("silver_orders_clean", S.silver_orders_core(bronze, listing, fences))
+        # The tables are rebuilt whole, so nothing that an earlier run left unfinished applies any more.
+        self.wh.overwrite(CHANGES, self.spark.createDataFrame([], CHANGE_SCHEMA))
         _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
                         S.normalize_orders(core), counts)
         _observed_write(lambda d: self.wh.overwrite(SILVER_RESTAURANTS, d), SILVER_RESTAURANTS,
@@ -270,7 +295,10 @@ class DeliveryLoads:
         new_files = new_landing_files(listing, ledger).select("file_path", "modified_at").cache()
         if new_files.isEmpty():
             new_files.unpersist()
-            return self.bronze_orders().limit(0), new_files, None
+            unread = self.spark.createDataFrame([], T.StructType(
+                [*ORDER_FILE_SCHEMA.fields, T.StructField("landing_file", T.StringType())]))
+            nothing = B.bronze_orders(unread).withColumn("_batch_id", F.lit(None).cast("long"))
+            return nothing.select(*B.BRONZE_ORDER_COLUMNS, "_batch_id"), new_files, None
         batch_id = next_batch_id(ledger)
         self.write_bronze_batch(B.bronze_orders(self.orders.rows(new_files)), batch_id)
         appended = self.bronze_orders().where(F.col("_batch_id") == batch_id)
@@ -287,31 +315,33 @@ class DeliveryLoads:
         Fences come from all bronze (batch included); the _norm columns are
         scaled by the deduplicated batch alone. Only the order-date partitions
         the batch touches are rewritten: the days of its rows and the earlier
-        days of the orders it replaces. An empty batch changes nothing.
+        days of the orders it replaces. An empty batch changes nothing. Without a
+        silver table all of bronze is cleaned, so that no earlier batch is missing.
         Returns silver; the touched days are kept in ``last_touched_days``.
         """
         self.last_touched_days = []
         if batch.isEmpty():
             return self.wh.read(SILVER_ORDERS)
+        self._apply_changes()
         fences = self.bronze_fences()
-        cleaned = self.wh.stage("silver_batch", S.silver_orders_core(batch, self.listing(), fences))
-        cleaned = S.normalize_orders(cleaned)
-        if not self.wh.exists(SILVER_ORDERS):
-            self.last_touched_days = [r[0] for r in cleaned.select(SILVER_PARTITION).distinct().collect()]
-            return self.wh.overwrite(SILVER_ORDERS, cleaned, SILVER_PARTITION)
-        target = self.wh.read(SILVER_ORDERS)
-        keys = cleaned.select(F.col("order_id").alias("_key"))
-        moved_from = (target.select("order_id", SILVER_PARTITION)
-                      .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
-                      .select(SILVER_PARTITION))
-        touched = [r[0] for r in moved_from.union(cleaned.select(SILVER_PARTITION)).distinct().collect()]
+        known = self.wh.exists(SILVER_ORDERS)
+        source = batch if known else self.bronze_orders().drop("_batch_id")
+        merged = S.normalize_orders(self.wh.stage("silver_batch", S.silver_orders_core(source, self.listing(), fences)))
+        days = merged.select(SILVER_PARTITION)
+        if known:
+            target = self.wh.read(SILVER_ORDERS)
+            keys = merged.select(F.col("order_id").alias("_key"))
+            moved_from = (target.select("order_id", SILVER_PARTITION)
+                          .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
+                          .select(SILVER_PARTITION))
+            days = moved_from.union(days)
+        touched = [r[0] for r in days.distinct().collect()]
+        if known:
+            merged = upsert(target.where(_in_values(SILVER_PARTITION, touched)), merged, "order_id")
+        path = self.wh.stage_at("silver_merge", merged)
+        self._log_changes([{"change": path, "days": touched}], "staged")
+        self._apply_changes()
         self.last_touched_days = touched
-        if _mostly(touched, self.wh.partition_count(SILVER_ORDERS)):
-            merged = self.wh.stage("silver_merge", upsert(target, cleaned, "order_id"))
-            return self.wh.overwrite(SILVER_ORDERS, merged, SILVER_PARTITION)
-        affected = target.where(_in_values(SILVER_PARTITION, touched))
-        merged = self.wh.stage("silver_merge", upsert(affected, cleaned, "order_id"))
-        self.wh.replace_partitions(SILVER_ORDERS, merged, SILVER_PARTITION, touched)
         return self.wh.read(SILVER_ORDERS)
 
     def load_exports(self) -> None:
@@ -331,6 +361,7 @@ class DeliveryLoads:
 
         With no new file nothing is written and the summary is unchanged.
         """
+        self._apply_changes()
         batch, new_files, batch_id = self.incremental_bronze()
         if batch_id is None:
             return self.daily_summary()
@@ -348,6 +379,7 @@ class DeliveryLoads:
 
         Normalization uses all deduplicated rows. Gold is refreshed afterwards.
         """
+        self._apply_changes()
         bronze = self.bronze_orders()
         core = self.wh.stage("silver_reprocess", S.silver_orders_core(bronze, self.listing(), fences))
         cleaned = S.normalize_orders(core)

@@ -46,15 +46,6 @@ class Warehouse:
             return False
         return any(_is_data(s.getPath().getName()) for s in fs.listStatus(hpath))
 
-    def partition_count(self, name: str) -> int:
-        """Number of partition folders of a partitioned table (0 when absent)."""
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(hpath):
-            return 0
-        return sum(1 for s in fs.listStatus(hpath) if s.isDirectory() and "=" in s.getPath().getName())
-
     def read(self, name: str) -> DataFrame:
         """The table, with the column order and types it was written with in this session."""
         schema = self._schemas.get(name)
@@ -104,10 +95,14 @@ class Warehouse:
         This cuts the lineage, so later steps and statistics do not recompute
         the shuffles behind it, and an executor loss never replays them.
         """
+        return self.spark.read.parquet(self.stage_at(name, df))
+
+    def stage_at(self, name: str, df: DataFrame) -> str:
+        """Write an intermediate result once and return its path."""
         path = f"{self.root}/_stage/{name}-{uuid.uuid4().hex[:10]}"
         df.write.mode("overwrite").parquet(path)
         self._staged.append(path)
-        return self.spark.read.parquet(path)
+        return path
 
     def drop_staged(self) -> None:
         """Delete the staging copies this warehouse object wrote.
