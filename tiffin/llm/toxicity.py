@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.batches import split_words
+from tiffin.llm.storage import checkpointed, staged
 
 #: Letters that a character may stand for in a disguised word.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
@@ -151,33 +152,40 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(27 * 27)), pa.array(pairs)], names=["pair", "n"])
 
 
+def _sketches(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The highest hash of each text's five-word stretches, which near copies mostly share."""
+    for batch in batches:
+        words, codes, bounds = _with_restored(batch.column("text"), letters)
+        whole = _beginnings(words)[:, -1]
+        found = np.zeros(len(batch), np.int64)
+        for row in np.flatnonzero(np.diff(bounds)):
+            own = np.append(whole[codes[bounds[row]:bounds[row + 1]]], np.zeros(4, np.uint64))
+            stretch = sum(own[k:len(own) - 4 + k] * np.uint64(2 * 7919 ** k + 1) for k in range(5))
+            mixed = (stretch ^ (stretch >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+            found[row] = int(mixed.max() >> np.uint64(1))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found)],
+                                         names=["doc_id", "toxic", "sketch"])
+
+
 def _training_words(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Keys of the distinct word beginnings of each text, with the next shorter one, its label and a sketch."""
+    """Word beginnings of a batch with the next shorter one, the toxic texts and all texts that hold them."""
     for batch in batches:
         words, codes, bounds = _with_restored(batch.column("text"), letters)
         keys = _beginnings(words)
+        shorter = np.concatenate([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]], axis=1)
+        # The whole word leans on its longest beginning.
+        shorter[:, -1] = keys[:, :-1][np.arange(len(keys)), np.maximum((keys[:, :-1] > 0).sum(axis=1) - 1, 0)]
+        distinct, first, place = np.unique(keys.ravel(), return_index=True, return_inverse=True)
+        place = place.reshape(keys.shape)
+        counts = np.zeros((2, len(distinct)), np.int64)
         for row, toxic in enumerate(batch.column("toxic").to_pylist()):
-            in_order = codes[bounds[row]:bounds[row + 1]]
-            own = keys[np.unique(in_order)]
-            if not len(own):
-                continue
-            # Near copies mostly share the highest hash of their five-word stretches.
-            stretch = np.append(keys[in_order, -1], np.zeros(4, np.uint64))
-            stretch = sum(stretch[k:len(in_order) + k] * np.uint64(2 * 7919 ** k + 1) for k in range(5))
-            sketch = int(((stretch ^ (stretch >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)).max() >> np.uint64(1))
-            shorter = np.concatenate([np.zeros((len(own), 1), np.uint64), own[:, :-1]], axis=1)
-            # The whole word leans on its longest beginning.
-            shorter[:, -1] = np.where(own[:, :-1] > 0, own[:, :-1], 0)[
-                np.arange(len(own)), np.maximum((own[:, :-1] > 0).sum(axis=1) - 1, 0)]
-            found, first = np.unique(own, return_index=True)
-            kept = found > 0
-            n = int(kept.sum())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([toxic], pa.int32()), pa.array([sketch], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), pa.array(found[kept].view(np.int64))),
-                 pa.ListArray.from_arrays(pa.array([0, n], pa.int32()),
-                                          pa.array(shorter.ravel()[first[kept]].view(np.int64)))],
-                names=["toxic", "sketch", "keys", "shorter"])
+            own = np.unique(place[np.unique(codes[bounds[row]:bounds[row + 1]])])
+            counts[1, own] += 1
+            counts[0, own] += toxic
+        used = np.flatnonzero((distinct > 0) & (counts[1] > 0))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(distinct[used].view(np.int64)), pa.array(shorter.ravel()[first[used]].view(np.int64)),
+             pa.array(counts[0, used]), pa.array(counts[1, used])], names=["key", "shorter", "toxic", "n"])
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> ToxicityModel:
@@ -194,15 +202,17 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = TRAI
     chosen = (labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows))
     # At most ``most_rows`` pairs of numbers, so every task can hold them.
-    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-              .mapInArrow(lambda batches: _training_words(batches, letters),
-                          "toxic int, sketch long, keys array<long>, shorter array<long>")
-              .groupBy("sketch", "toxic").agg(F.min(F.struct("keys", "shorter")).alias("words")))
-    seen = (sample.select("toxic", F.explode(F.arrays_zip("words.keys", "words.shorter")).alias("word"))
-            .groupBy(F.col("word.keys").alias("key"))
-            .agg(F.min("word.shorter").alias("shorter"), F.sum("toxic").alias("toxic"), F.count("*").alias("n")))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    distinct = checkpointed(
+        labelled.mapInArrow(lambda batches: _sketches(batches, letters), "doc_id long, toxic int, sketch long")
+        .groupBy("sketch", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
+    seen = staged(
+        docs.select("doc_id", "text").join(F.broadcast(distinct), "doc_id").select("text", "toxic")
+        .mapInArrow(lambda batches: _training_words(batches, letters), "key long, shorter long, toxic long, n long")
+        .groupBy("key").agg(F.min("shorter").alias("shorter"), F.sum("toxic").alias("toxic"), F.sum("n").alias("n")),
+        "word-beginnings")
     totals = seen.agg(F.count("*")).first()[0]
-    base = min(0.5, max(1e-3, sample.agg(F.avg("toxic")).first()[0] or 0.0))
+    base = min(0.5, max(1e-3, distinct.agg(F.avg("toxic")).first()[0] or 0.0))
     # A beginning is telling if chance would hardly give any of them such a share of toxic texts.
     n, toxic = F.col("n"), F.col("toxic")
     share = toxic / n
