@@ -90,7 +90,8 @@ def in_id_order(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame,
     following = heads.select("bucket", F.coalesce(F.lead("text").over(downward), F.first("text").over(around))
                              .alias("head"))
     in_order = Window.partitionBy("bucket").orderBy(F.desc_nulls_last(id_col), tie)
-    return docs.repartition("bucket").withColumn("nth", F.row_number().over(in_order)), following
+    # As many partitions as ranges: the terms of a partition then fit in memory.
+    return docs.repartition(buckets, "bucket").withColumn("nth", F.row_number().over(in_order)), following
 
 
 def run_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
