@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.operators.dedup import latest_per_key
 from tiffin.operators.numbering import global_row_number, seeded_sample
-from tiffin.operators.quantiles import approx_quantiles, exact_lower_quantiles
+from tiffin.operators.quantiles import approx_quantiles, exact_lower_quantiles, running_quantiles
 from tiffin.operators.upsert import upsert
 from tiffin.sources.warehouse import Warehouse
 
@@ -23,15 +23,15 @@ def _rank_value(values, p):
     return vals[k - 1]
 
 
-@pytest.mark.parametrize("max_collect", [200_000, 7, 1])
-def test_exact_quantiles_all_paths(spark, max_collect):
+@pytest.mark.parametrize("bins", [1024, 16, 3])
+def test_exact_quantiles(spark, bins):
     rng = random.Random(3)
     # A hot value holding a third of the rows, a long tail and NULLs.
     a = [5.0] * 300 + [rng.expovariate(0.1) for _ in range(600)] + [None] * 50
     b = [rng.randint(0, 40) for _ in range(900)] + [None] * 50
     df = spark.createDataFrame(list(zip(a, b)), "a double, b int")
     probs = [0.25, 0.5, 0.75, 0.9, 0.99]
-    got = exact_lower_quantiles(df, ["a", "b"], probs, max_collect=max_collect, splits=8)
+    got = exact_lower_quantiles(df, ["a", "b"], probs, bins=bins)
     for p in probs:
         assert got[("a", p)] == _rank_value(a, p)
         assert got[("b", p)] == _rank_value(b, p)
@@ -41,7 +41,7 @@ def test_exact_quantiles_empty_and_null(spark):
     df = spark.createDataFrame([(None,), (None,)], "a double")
     assert exact_lower_quantiles(df, ["a"], [0.25]) == {("a", 0.25): None}
     empty = spark.createDataFrame([], "a double")
-    assert exact_lower_quantiles(empty, ["a"], [0.75], max_collect=1) == {("a", 0.75): None}
+    assert exact_lower_quantiles(empty, ["a"], [0.75]) == {("a", 0.75): None}
 
 
 @settings(max_examples=15, deadline=None)
@@ -49,7 +49,28 @@ def test_exact_quantiles_empty_and_null(spark):
        st.sampled_from([0.25, 0.5, 0.75]))
 def test_exact_quantiles_property(spark, values, p):
     df = spark.createDataFrame([(v,) for v in values], "a int")
-    assert exact_lower_quantiles(df, ["a"], [p], max_collect=3, splits=4)[("a", p)] == _rank_value(values, p)
+    assert exact_lower_quantiles(df, ["a"], [p], bins=4)[("a", p)] == _rank_value(values, p)
+
+
+def test_exact_quantiles_of_extreme_values(spark):
+    values = [float("-inf"), -1.7e308, -5.0, 0.0, 5e-324, 3.0, 1.7e308, float("inf"), float("nan"), float("nan")]
+    df = spark.createDataFrame([(v,) for v in values], "a double")
+    got = exact_lower_quantiles(df, ["a"], [0.1, 0.3, 0.4, 0.6, 0.7, 0.8, 1.0])
+    assert [got["a", p] for p in (0.1, 0.3, 0.4, 0.6, 0.7, 0.8)] == [values[i] for i in (0, 2, 3, 5, 6, 7)]
+    assert math.isnan(got["a", 1.0])
+
+
+def test_running_quantiles(spark):
+    rng = random.Random(8)
+    rows = [(rng.randint(1, 30), 0, round(rng.gauss(0, 40), 2), rng.randint(1, 3)) for _ in range(500)]
+    steps = [0, *sorted({r[0] for r in rows})]
+    got = running_quantiles(spark.createDataFrame(rows, "step int, m int, v double, count int"), steps, ["x", "y"],
+                            [0.25, 0.75], bins=16)
+    for k in steps:
+        upto = [v for step, _, v, n in rows if step <= k for _ in range(n)]
+        for p in (0.25, 0.75):
+            assert got[k, "x", p] == _rank_value(upto, p)
+            assert got[k, "y", p] is None
 
 
 def test_approx_quantiles_within_rank_error(spark):

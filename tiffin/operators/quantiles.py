@@ -1,14 +1,11 @@
 """Exact and approximate discrete quantiles of numeric columns.
 
-``exact_lower_quantiles`` returns, for each probability p, the smallest value v
-with at least p of the non-NULL values at or below it (the value at rank
-ceil(p * n)). It never sorts the whole column in one task: each round runs one
-distributed aggregate that brackets the target rank between split points taken
-from a quantile sketch, so the candidate range shrinks by the split count every
-round. Only when a range holds few rows are its distinct values and counts
-collected, so the driver never holds more than ``max_collect`` values. A value
-shared by a huge number of rows is resolved the moment it becomes a split
-point, so heavy ties cost nothing extra.
+An exact quantile is the smallest value v with at least p of the non-NULL values
+at or below it (the value at rank ceil(p * n)). No column is sorted: each pass is one
+distributed aggregate that counts the values in equal bins of the range that holds
+the target rank, and the next pass looks only between the least and the greatest value of
+the bin it fell into. The search ends when these two are equal, so a value shared by
+very many rows costs nothing extra. What reaches the driver is the bins' counts.
 """
 
 from __future__ import annotations
@@ -17,139 +14,91 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Bins in which each pass counts the values of a range.
+BINS = 1024
+
 
 def _target_rank(p: float, n: int) -> int:
     return max(1, math.ceil(Fraction(str(p)) * n))
 
 
-def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                          max_collect: int = 200_000, splits: int = 64) -> dict:
+def exact_lower_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float], bins: int = BINS) -> dict:
     """Exact discrete quantiles: ``{(column, p): value or None}``."""
-    columns = list(columns)
-    # Common case, one job: the distinct values of every column with their
-    # counts, fetched only if they number at most max_collect in total.
-    counted = value_counts(df, columns).limit(max_collect + 1).collect()
-    if len(counted) <= max_collect:
-        return quantiles_from_counts(columns, probs, counted)
-
-    counts = df.agg(*[F.count(F.col(c)).alias(f"n{i}") for i, c in enumerate(columns)]).first()
-    result: dict = {}
-    pending = []
-    for i, c in enumerate(columns):
-        n = counts[f"n{i}"]
-        for p in probs:
-            if not n:
-                result[(c, p)] = None
-            else:
-                # lo / hi are exclusive bounds of the candidate range (None = open).
-                pending.append({"col": c, "p": p, "need": _target_rank(p, n),
-                                "lo": None, "hi": None, "size": n})
-
-    while pending:
-        small = [t for t in pending if t["size"] <= max_collect]
-        large = [t for t in pending if t["size"] > max_collect]
-        for t in small:
-            vc = (df.where(_in_range(t)).groupBy(t["col"]).count()
-                  .orderBy(t["col"]).collect())
-            seen = 0
-            for row in vc:
-                seen += row["count"]
-                if seen >= t["need"]:
-                    result[(t["col"], t["p"])] = row[t["col"]]
-                    break
-        if not large:
-            break
-        accuracy = max(10_000, splits * 100)
-        fracs = [j / (splits + 1) for j in range(1, splits + 1)]
-        sketch = df.agg(*[
-            F.percentile_approx(F.when(_in_range(t), F.col(t["col"])), fracs, accuracy).alias(f"s{j}")
-            for j, t in enumerate(large)]).first()
-        split_lists = []
-        for j, t in enumerate(large):
-            values = sorted(set(v for v in (sketch[f"s{j}"] or []) if v is not None))
-            split_lists.append(values)
-        aggs = []
-        for j, t in enumerate(large):
-            inside = _in_range(t)
-            for s_i, s in enumerate(split_lists[j]):
-                aggs.append(F.count_if(inside & (F.col(t["col"]) < F.lit(s))).alias(f"lt_{j}_{s_i}"))
-                aggs.append(F.count_if(inside & (F.col(t["col"]) <= F.lit(s))).alias(f"le_{j}_{s_i}"))
-        tallies = df.agg(*aggs).first() if aggs else None
-        next_pending = []
-        for j, t in enumerate(large):
-            split_values = split_lists[j]
-            below_prev, lo = 0, t["lo"]
-            resolved = False
-            for s_i, s in enumerate(split_values):
-                lt, le = tallies[f"lt_{j}_{s_i}"], tallies[f"le_{j}_{s_i}"]
-                if le >= t["need"]:
-                    if lt < t["need"]:
-                        result[(t["col"], t["p"])] = s
-                        resolved = True
-                    else:
-                        next_pending.append({**t, "need": t["need"] - below_prev, "lo": lo,
-                                             "hi": s, "size": lt - below_prev})
-                        resolved = True
-                    break
-                below_prev, lo = le, s
-            if not resolved:
-                next_pending.append({**t, "need": t["need"] - below_prev, "lo": lo,
-                                     "size": t["size"] - below_prev})
-        pending = next_pending
-    return result
+    return quantiles_from_counts(measure_values(df, columns).withColumn("count", F.lit(1)), columns, probs, bins)
+
+
+def measure_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
+    """One row (m = column index, v = value) for each non-NULL value, with the columns ``keep``."""
+    return df.select(*keep, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
+        for i, c in enumerate(columns)])).alias("e")).select(*keep, "e.m", "e.v").where(F.col("v").isNotNull())
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Mergeable exact summary: (m = column index, v = value, count) for non-NULL values."""
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
-        for i, c in enumerate(columns)])).alias("e")).select("e.m", "e.v").where(F.col("v").isNotNull())
-    return stacked.groupBy("m", "v").count()
-
-
-def quantiles_from_summaries(summaries: DataFrame, columns: Sequence[str], probs: Sequence[float],
-                             max_collect: int = 200_000) -> dict | None:
-    """Exact quantiles from stored value-count summaries, merged; None when they are too many to fetch."""
-    merged = summaries.groupBy("m", "v").agg(F.sum("count").alias("count"))
-    rows = merged.limit(max_collect + 1).collect()
-    if len(rows) > max_collect:
-        return None
-    return quantiles_from_counts(columns, probs, rows)
-
-
-def quantiles_from_counts(columns, probs, value_counts) -> dict:
-    """Quantiles from collected (column index ``m``, value ``v``, ``count``) rows."""
-    per_column: dict = {i: [] for i in range(len(columns))}
-    for row in value_counts:
-        per_column[row["m"]].append((row["v"], row["count"]))
-    result = {}
-    for i, c in enumerate(columns):
-        pairs = sorted(per_column[i])
-        n = sum(k for _, k in pairs)
-        for p in probs:
-            result[(c, p)] = None
-            if not n:
-                continue
-            need, seen = _target_rank(p, n), 0
-            for v, k in pairs:
-                seen += k
-                if seen >= need:
-                    result[(c, p)] = v
-                    break
+    return measure_values(df, columns).groupBy("m", "v").count()
+
+
+def quantiles_from_counts(counts: DataFrame, columns: Sequence[str], probs: Sequence[float],
+                          bins: int = BINS) -> dict:
+    """Exact quantiles ``{(column, p): value or None}`` of values given as (m, v, count) rows."""
+    found = running_quantiles(counts.withColumn("step", F.lit(0)), [0], columns, probs, bins)
+    return {(c, p): value for (_, c, p), value in found.items()}
+
+
+def running_quantiles(counts: DataFrame, steps: Sequence[int], columns: Sequence[str], probs: Sequence[float],
+                      bins: int = BINS) -> dict:
+    """Exact quantiles over all rows up to each step: ``{(step, column, p): value or None}``.
+
+    ``counts`` has rows (step, m, v, count). All steps are searched together, so the number
+    of passes depends on the values' spread, not on the number of steps.
+    """
+    steps = np.sort(np.array(steps, np.int64))
+    result = {(int(k), c, p): None for k in steps for c in columns for p in probs}
+    v = F.col("v")
+    # Infinite and NaN values sort around the finite ones and have no place on a scale.
+    kind = F.when(F.isnan(v), 3).when(v == math.inf, 2).when(v == -math.inf, 0).otherwise(1)
+    every = [(i, p, None) for i in range(len(steps)) for p in probs]
+    ranges = [(m, F.col("m") == m, kind, every) for m in range(len(columns))]
+    while ranges:
+        place = F.coalesce(*[F.when(inside, F.struct(F.lit(j).alias("range"), at.cast("int").alias("bin")))
+                             for j, (_, inside, at, _) in enumerate(ranges)])
+        tallies = (counts.select("step", "v", "count", place.alias("place")).where(F.col("place").isNotNull())
+                   .groupBy("place.range", "place.bin", "step")
+                   .agg(F.sum("count").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).toPandas())
+        narrower: dict = {}
+        for j, tally in tallies.groupby("range"):
+            m, _, _, targets = ranges[j]
+            places, nth = np.unique(tally["bin"], return_inverse=True)
+            upto = np.zeros((len(steps), len(places)), np.int64)
+            np.add.at(upto, (np.searchsorted(steps, tally["step"]), nth), tally["n"])
+            upto = upto.cumsum(axis=0).cumsum(axis=1)
+            edges = tally.groupby("bin").agg({"low": "min", "high": "max"}).to_numpy()
+            for i, p, need in targets:
+                if not upto[i, -1]:
+                    continue
+                need = need or _target_rank(p, int(upto[i, -1]))
+                at = int(np.searchsorted(upto[i], need))
+                low, high = map(float, edges[at])
+                if low < high:
+                    narrower.setdefault((m, low, high), []).append((i, p, need - int(upto[i, at - 1] if at else 0)))
+                else:
+                    result[int(steps[i]), columns[m], p] = low
+        ranges = [(m, (F.col("m") == m) & v.between(low, high), _bin(v, low, high, bins), targets)
+                  for (m, low, high), targets in narrower.items()]
     return result
 
 
-def _in_range(t):
-    c = F.col(t["col"])
-    cond = c.isNotNull()
-    if t["lo"] is not None:
-        cond = cond & (c > F.lit(t["lo"]))
-    if t["hi"] is not None:
-        cond = cond & (c < F.lit(t["hi"]))
-    return cond
+def _bin(v: Column, low: float, high: float, bins: int) -> Column:
+    """Equal bins from low to high; halves keep the widest ranges finite."""
+    half = high / 2 - low / 2
+    if not half:  # neighbours of zero
+        return (v > low).cast("int")
+    return F.least(F.floor((v / 2 - low / 2) / half * bins), F.lit(bins - 1))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.functions.columns import is_csv_path, parse_local_timestamp
-from tiffin.operators.cleaning import IQR_MULTIPLIER, fences_from_quartiles, null_fractions
+from tiffin.operators.cleaning import fences_from_quartiles, null_fractions
 from tiffin.operators.dedup import latest_per_key
-from tiffin.operators.quantiles import (exact_lower_quantiles, quantiles_from_counts,
-                                       quantiles_from_summaries, value_counts)
+from tiffin.operators.quantiles import measure_values, quantiles_from_counts, running_quantiles, value_counts
 from tiffin.operators.upsert import upsert
 from tiffin.plans import bronze as B
 from tiffin.plans import gold as G
@@ -155,17 +154,13 @@ class DeliveryLoads:
          .parquet(self.wh.path(VALUE_COUNTS)))
 
     def bronze_fences(self) -> dict:
-        """Exact IQR fences over all of bronze, from the stored per-batch value counts.
-
-        Falls back to a scan of bronze when the merged counts are too many to fetch.
-        """
+        """Exact IQR fences over all of bronze, from the stored per-batch value counts."""
         measures = list(FLAGGED_MEASURES)
-        if self.wh.exists(VALUE_COUNTS):
-            q = quantiles_from_summaries(self.wh.read(VALUE_COUNTS), measures, [0.25, 0.75])
-            if q is not None:
-                fences = fences_from_quartiles(q, measures)
-                return {c: (v[2], v[3]) for c, v in fences.items()}
-        return S.order_fences(self.bronze_orders())
+        if not self.wh.exists(VALUE_COUNTS):
+            return S.order_fences(self.bronze_orders())
+        quartiles = quantiles_from_counts(self.wh.read(VALUE_COUNTS), measures, [0.25, 0.75])
+        fences = fences_from_quartiles(quartiles, measures)
+        return {c: (v[2], v[3]) for c, v in fences.items()}
 
     def bronze_orders(self) -> DataFrame:
         return self.wh.read(BRONZE_ORDERS).select(*B.BRONZE_ORDER_COLUMNS, "_batch_id")
@@ -391,7 +386,7 @@ class DeliveryLoads:
 
 # ---- replay of per-file runs ----------------------------------------------------
 
-def replay_file_batches(rows: DataFrame, listing: DataFrame, stage, max_collect: int = 200_000) -> DataFrame:
+def replay_file_batches(rows: DataFrame, listing: DataFrame, stage) -> DataFrame:
     """Silver orders as left by one incremental run per '.csv' file, in arrival order.
 
     Equivalent to running the scheduled load once per file from an empty state,
@@ -405,7 +400,7 @@ def replay_file_batches(rows: DataFrame, listing: DataFrame, stage, max_collect:
         Window.orderBy("modified_at", "file_path")).alias("_file_rank"))
     tagged = stage("replay_rows", rows.join(
         ranks.withColumnRenamed("file_path", "landing_file"), "landing_file"))
-    fences = _prefix_fences(tagged, max_collect)
+    fences = _running_fences(tagged)
     fence_rows = tagged.sparkSession.createDataFrame(
         [(k, *v) for k, v in fences.items()],
         "_file_rank int, _d_lo double, _d_hi double, _t_lo double, _t_hi double")
@@ -435,48 +430,20 @@ def replay_file_batches(rows: DataFrame, listing: DataFrame, stage, max_collect:
                        "is_distance_outlier", "is_delivery_time_outlier", *norms)
 
 
-def _prefix_fences(tagged: DataFrame, max_collect: int) -> dict:
+def _running_fences(tagged: DataFrame) -> dict:
     """IQR fences over the rows of files 1..k for every file rank k: ``{k: (d_lo, d_hi, t_lo, t_hi)}``."""
     measures = list(FLAGGED_MEASURES)
-    stacked = tagged.select("_file_rank", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
-        for i, c in enumerate(measures)])).alias("e")).select("_file_rank", "e.m", "e.v").where(
-        F.col("v").isNotNull())
-    counts = stacked.groupBy("_file_rank", "m", "v").count().limit(max_collect + 1).collect()
-    ranks = sorted(r[0] for r in tagged.select("_file_rank").distinct().collect())
+    ranks = [r[0] for r in tagged.select("_file_rank").distinct().collect()]
+    counts = (measure_values(tagged, measures, "_file_rank").withColumnRenamed("_file_rank", "step")
+              .withColumn("count", F.lit(1)))
+    quartiles = running_quantiles(counts, ranks, measures, [0.25, 0.75])
     result = {}
-    if len(counts) <= max_collect:
-        by_rank: dict = {}
-        for r in counts:
-            by_rank.setdefault(r["_file_rank"], []).append(r)
-        running: dict = {}
-        for k in ranks:
-            for r in by_rank.get(k, []):
-                key = (r["m"], r["v"])
-                running[key] = running.get(key, 0) + r["count"]
-            merged = [{"m": m, "v": v, "count": n} for (m, v), n in running.items()]
-            q = quantiles_from_counts(measures, [0.25, 0.75], merged)
-            result[k] = _fence_tuple(q, measures)
-        return result
     for k in ranks:
-        q = exact_lower_quantiles(tagged.where(F.col("_file_rank") <= k), measures, [0.25, 0.75])
-        result[k] = _fence_tuple(q, measures)
+        fences = fences_from_quartiles({(c, p): quartiles[k, c, p] for c in measures for p in (0.25, 0.75)}, measures)
+        result[k] = tuple(edge for c in measures for edge in fences[c][2:4])
     return result
 
 
-def _fence_tuple(q: dict, measures: list) -> tuple:
-    out = []
-    for c in measures:
-        q1, q3 = q[(c, 0.25)], q[(c, 0.75)]
-        if q1 is None:
-            out += [None, None]
-        else:
-            iqr = float(q3) - float(q1)
-            out += [float(q1) - IQR_MULTIPLIER * iqr, float(q3) + IQR_MULTIPLIER * iqr]
-    return tuple(out)
-
-
-
 def replay_jobs(jobs: DeliveryLoads) -> DataFrame:
     """Replay every listed '.csv' file as its own run and store the outcome.
 
