@@ -17,38 +17,36 @@ from pyspark.sql import functions as F
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], stage: Callable[[str, DataFrame], DataFrame],
-                      name: str = "row_number", running_sum: str | None = None,
-                      running_name: str = "running_sum", buckets: int | None = None) -> DataFrame:
+                      name: str = "row_number", running_sum: str | Sequence[str] = (),
+                      running_name: str | Sequence[str] = "running_sum", buckets: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N in ``order`` (which must be a total order for a unique result).
 
     With ``running_sum``, also add ``running_name``, the sum of that column over
-    all rows up to and including this one in the same order.
+    all rows up to and including this one in the same order; both may be lists.
     ``stage`` stores the bucketed rows once so the bucket ids stay fixed.
     """
+    sums = ({running_sum: running_name} if isinstance(running_sum, str)
+            else dict(zip(running_sum, running_name)))
     spark: SparkSession = df.sparkSession
     n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bucketed = stage("numbered", df.repartitionByRange(n_buckets, *order)
                      .withColumn("_bucket", F.spark_partition_id()))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    if running_sum:
-        aggs.append(F.sum(running_sum).alias("_s"))
-    sizes = bucketed.groupBy("_bucket").agg(*aggs)
+    sizes = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"),
+                                            *[F.sum(c).alias(f"_sum_{c}") for c in sums])
     # One row per bucket: a running total over this tiny table needs no partitioning.
     prior = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_bucket",
         F.coalesce(F.sum("_n").over(prior), F.lit(0)).alias("_row_offset"),
-        *([F.coalesce(F.sum("_s").over(prior), F.lit(0)).alias("_sum_offset")] if running_sum else []))
+        *[F.coalesce(F.sum(f"_sum_{c}").over(prior), F.lit(0)).alias(f"_offset_{c}") for c in sums])
     within = Window.partitionBy("_bucket").orderBy(*order)
-    out = bucketed.withColumn("_rn", F.row_number().over(within))
-    if running_sum:
-        out = out.withColumn("_rs", F.sum(running_sum).over(
-            within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = bucketed.withColumns({"_rn": F.row_number().over(within)}
+                               | {running: F.sum(c).over(so_far) for c, running in sums.items()})
     out = out.join(F.broadcast(offsets), "_bucket")
-    out = out.withColumn(name, (F.col("_row_offset") + F.col("_rn")).cast("long"))
-    if running_sum:
-        out = out.withColumn(running_name, F.col("_sum_offset") + F.col("_rs"))
-    return out.drop("_bucket", "_rn", "_rs", "_row_offset", "_sum_offset")
+    out = out.withColumns({name: (F.col("_row_offset") + F.col("_rn")).cast("long")}
+                          | {running: F.col(running) + F.col(f"_offset_{c}") for c, running in sums.items()})
+    return out.drop("_bucket", "_rn", "_row_offset", *[f"_offset_{c}" for c in sums])
 
 
 def seeded_sample(df: DataFrame, n: int, hash_col: Column, tie_break: Sequence[Column]) -> DataFrame:
