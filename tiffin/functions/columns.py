@@ -46,6 +46,12 @@ def date_key(date_col) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
 
 
+def date_of_key(key_col) -> Column:
+    """The date that a yyyyMMdd integer stands for."""
+    k = col_(key_col)
+    return F.make_date((k / 10000).cast("int"), (k % 10000 / 100).cast("int"), k % 100)
+
+
 def day_name(date_col) -> Column:
     """Full English weekday name, e.g. 'Monday'."""
     return F.date_format(col_(date_col), "EEEE")

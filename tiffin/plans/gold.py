@@ -49,8 +49,8 @@ def fact_orders(silver_orders: DataFrame, silver_restaurants: DataFrame,
     else:
         reviews = reviews.select("order_id", "liked")
     fact = (silver_orders
+            .join(reviews, "order_id", "left")  # first, while rows still lie by order_id after the dedup
             .join(restaurants, "restaurant_id", "left")
-            .join(reviews, "order_id", "left")
             .withColumn("date_key", date_key("order_date")))
     return fact.select(*FACT_COLUMNS)
 

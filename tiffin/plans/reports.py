@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.functions.columns import round_half_up, seeded_hash
+from tiffin.functions.columns import date_of_key, day_name, is_weekend, round_half_up, seeded_hash
 from tiffin.operators.numbering import global_row_number, seeded_sample
 from tiffin.plans.gold import summary_measures
 from tiffin.plans.layers import DeliveryLayers, layers_sql
@@ -42,10 +42,11 @@ def kpi_counters(fact: DataFrame) -> DataFrame:
     return fact.agg(*summary_measures())
 
 
-def orders_per_day(summary: DataFrame, dates: DataFrame) -> DataFrame:
+def orders_per_day(summary: DataFrame) -> DataFrame:
     """Daily order trend with weekday names; the NULL date_key row drops out."""
-    return (summary.join(dates, "date_key")
-            .select("order_date", "date_key", "day_name", "is_weekend", "total_orders")
+    return (summary.where(F.col("date_key").isNotNull()).withColumn("order_date", date_of_key("date_key"))
+            .select("order_date", "date_key", day_name("order_date").alias("day_name"),
+                    is_weekend("order_date").alias("is_weekend"), "total_orders")
             .orderBy("order_date"))
 
 
@@ -155,13 +156,16 @@ def delivery_time_by_time_of_day(silver: DataFrame) -> DataFrame:
         .cast("int").alias("median_delivery_time_min"))
 
 
-def orders_by_weekday(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    joined = fact.join(dates.select("date_key", "day_name", "is_weekend"), "date_key")
-    return joined.groupBy("day_name", "is_weekend").agg(
-        F.count_distinct("date_key").alias("days"),
-        F.count(F.lit(1)).alias("orders"), _avg_delivery()).select(
-        "day_name", "is_weekend", "days", "orders",
-        (F.col("orders") / F.col("days")).alias("orders_per_day"), "avg_delivery_time_min")
+def orders_by_weekday(fact: DataFrame) -> DataFrame:
+    """Observed days, orders and mean delivery time per weekday, from one row per day."""
+    days = (fact.where(F.col("date_key").isNotNull()).groupBy("date_key")
+            .agg(F.count(F.lit(1)).alias("_orders"), F.sum("delivery_time_min").alias("_minutes"),
+                 F.count("delivery_time_min").alias("_timed")).withColumn("_date", date_of_key("date_key")))
+    return (days.groupBy(day_name("_date").alias("day_name"), is_weekend("_date").alias("is_weekend"))
+            .agg(F.count(F.lit(1)).alias("days"), F.sum("_orders").alias("orders"),
+                 round_half_up(F.try_divide(F.sum("_minutes"), F.sum("_timed")), 1).alias("avg_delivery_time_min"))
+            .select("day_name", "is_weekend", "days", "orders",
+                    (F.col("orders") / F.col("days")).alias("orders_per_day"), "avg_delivery_time_min"))
 
 
 def restaurant_scorecard(dim: DataFrame, silver: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -236,12 +240,12 @@ def approx_distinct_restaurants_per_day(silver: DataFrame, rsd: float = 0.01) ->
 
 def orphan_orders(silver: DataFrame, listings: DataFrame) -> DataFrame:
     """Restaurant references of orders that no listing explains (NULL is one row)."""
-    known = listings.select("restaurant_id").distinct()
-    orphans = silver.join(known, "restaurant_id", "left_anti")
-    return orphans.groupBy("restaurant_id").agg(
+    # One row per restaurant before the join, however many orders it has.
+    ordered = silver.groupBy("restaurant_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"))
+    return ordered.join(listings.select("restaurant_id"), "restaurant_id", "left_anti")
 
 
 def outlier_count(silver: DataFrame) -> DataFrame:
@@ -257,22 +261,18 @@ def outlier_count(silver: DataFrame) -> DataFrame:
 
 def review_link_quality(reviews: DataFrame, silver: DataFrame) -> DataFrame:
     """Missing and dangling review references and orders with several reviews."""
-    orders = silver.select("order_id").where(F.col("order_id").isNotNull())
-    per_order = (reviews.where(F.col("order_id").isNotNull()).groupBy("order_id")
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    linked = per_order.join(orders.withColumn("_known", F.lit(True)), "order_id", "left")
-    link = linked.agg(
-        F.sum(F.when(F.col("_known").isNull(), F.col("_n")).otherwise(0)).alias("dangling"),
-        F.count_if(F.col("_known").isNotNull()).alias("reviewed_orders"),
-        F.count_if(F.col("_known").isNotNull() & (F.col("_n") >= 2)).alias("multi_reviewed_orders")).first()
-    rev = reviews.agg(F.count(F.lit(1)).alias("reviews"),
-                      F.count_if(F.col("order_id").isNull()).alias("null_order")).first()
-    n_orders = silver.count()
-    row = (rev["reviews"], rev["null_order"], link["dangling"] or 0, link["reviewed_orders"],
-           link["multi_reviewed_orders"], (link["reviewed_orders"] / n_orders) if n_orders else None)
-    return silver.sparkSession.createDataFrame(
-        [row], "reviews bigint, null_order bigint, dangling bigint, reviewed_orders bigint, "
-               "multi_reviewed_orders bigint, reviewed_share double")
+    per_order = reviews.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    orders = silver.select("order_id", F.lit(True).alias("_known"))
+    n, known, keyed = F.col("_n"), F.col("_known").isNotNull(), F.col("order_id").isNotNull()
+    reviewed = known & n.isNotNull()
+    # NULL keys never meet, so each side's NULL row stays on its own.
+    return per_order.join(orders, "order_id", "full").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("reviews"),
+        F.coalesce(F.sum(F.when(~keyed, n)), F.lit(0)).alias("null_order"),
+        F.coalesce(F.sum(F.when(keyed & ~known, n)), F.lit(0)).alias("dangling"),
+        F.count_if(reviewed).alias("reviewed_orders"),
+        F.count_if(reviewed & (n >= 2)).alias("multi_reviewed_orders"),
+        F.try_divide(F.count_if(reviewed), F.count_if(known)).alias("reviewed_share"))
 
 
 # ---- jobs over a landed data set --------------------------------------------------
@@ -282,8 +282,7 @@ def run_kpi_counters(spark, tables_dir):
 
 
 def run_orders_per_day(spark, tables_dir):
-    lay = DeliveryLayers(spark, tables_dir)
-    return orders_per_day(lay.daily_summary, lay.dim_date)
+    return orders_per_day(DeliveryLayers(spark, tables_dir).daily_summary)
 
 
 def run_orders_by_cuisine(spark, tables_dir):
@@ -354,8 +353,7 @@ def run_delivery_time_by_time_of_day(spark, tables_dir):
 
 
 def run_orders_by_weekday(spark, tables_dir):
-    lay = DeliveryLayers(spark, tables_dir)
-    return orders_by_weekday(lay.fact_orders, lay.dim_date)
+    return orders_by_weekday(DeliveryLayers(spark, tables_dir).fact_orders)
 
 
 def run_restaurant_scorecard(spark, tables_dir):
