@@ -82,8 +82,8 @@ def read_review_export(spark: SparkSession, path: str, stage=None) -> DataFrame:
 
     With ``stage`` (a function that stores an intermediate frame), the export
     is read in parallel: its lines are read as text (splittable, in file
-    order), a record starts where the quotes seen so far in the file are
-    balanced, and each record is parsed with the CSV parser. Without it,
+    order), a record starts on a line that no earlier quoted field reaches
+    into, and each record is parsed with the CSV parser. Without it,
     Spark's multi-line CSV reader is used, which reads each file in one task.
     A header that differs from the declared columns fails the read either way.
     """
