@@ -1,0 +1,11 @@
+"""Stages of the corpus pipeline on small made-up rows."""
+
+import corpus_pipeline
+
+
+def test_unlabelled_documents_stay_unless_they_have_no_letter(spark):
+    docs = spark.createDataFrame([(1, "a red fox", None), (2, "Ünïcode", None), (3, "12 + 30", None), (4, None, None),
+                                  (5, "", None)], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_languageless(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
