@@ -9,3 +9,14 @@ def test_unlabelled_documents_stay_unless_they_have_no_letter(spark):
     kept = corpus_pipeline.drop_languageless(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
+def test_missing_languages_are_filled_in(spark):
+    # Made-up sentences in two languages; the last one of each has no label.
+    english = ["the fox runs over the hill", "she reads the old book", "they walk with the dog", "the dog and the fox"]
+    german = ["der Fuchs springt über den Zaun", "sie liest das alte Buch", "wir gehen mit dem Hund", "der Hund und das Buch"]
+    rows = [(i, text, name if i < 3 else None) for name, group in (("en", english), ("de", german))
+            for i, text in enumerate(group)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_languageless(spark, docs, "")
+    assert {r["text"]: r["lang"] for r in kept.collect()} == {**dict.fromkeys(english, "en"), **dict.fromkeys(german, "de")}
