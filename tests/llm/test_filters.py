@@ -106,3 +106,20 @@ def test_mix_meets_its_targets_and_repeats(spark, sf01, texts):
     small = [sorted(mixing.mix_documents(texts.repartition(n)).select("text").collect()) for n in (1, 5)]
     assert small[0] == small[1]
     assert mixing.mix_documents(texts.limit(0)).count() == 0
+
+
+def test_mixed_rows_are_unbroken_stretches(spark):
+    # Made-up texts of numbered words, so that a gap shows; odd white space must stay.
+    texts = {f"{i}": " " + "".join(f"{i}.{k}{' ' if k % 5 else chr(10) * 2}" for k in range(300)) for i in range(30)}
+    docs = spark.createDataFrame([(k, t, "abc"[int(k) % 3]) for k, t in texts.items()], "doc_id string, text string, source string")
+    rows = mixing.mix_documents(docs, shard_col="shard", shard_blocks=40).collect()
+    assert all(r["text"] in texts[r["doc_id"]] for r in rows)
+    assert len({r["shard"] for r in rows}) > 1
+    _, pieces = mixing.plan_mix(docs, shard_blocks=40)
+    planned = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n_words").alias("n")).collect()}
+    taken = Counter()
+    for r in rows:
+        taken[r["shard"]] += len(r["text"].split())
+    assert taken == planned
+    whole = mixing.mix_documents(docs, weights=(1.0,), most_passes=1).collect()
+    assert sorted(r["text"] for r in whole) == sorted(texts.values())

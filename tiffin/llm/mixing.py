@@ -15,13 +15,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm.storage import staged
 from tiffin.operators.numbering import global_row_number
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD, BLANK = r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]"
 
 #: Words in a block, and the mean number of blocks in an output shard.
 BLOCK_WORDS, SHARD_BLOCKS = 64, 8192
@@ -155,22 +155,32 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: i
     return documents, pieces
 
 
-def mix_documents(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The mixed corpus, with the columns of ``docs``: a row for each pass over a document that takes any of it.
+def mix_documents(docs: DataFrame, text_col: str = "text", shard_col: str | None = None, **options) -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, and the output shard if ``shard_col`` names a column for it.
 
-    ``text`` holds the words taken in that pass, in their order; a whole document
-    keeps its text as it is. Options as in ``plan_mix``.
+    Each row holds one unbroken stretch of a document that a pass puts in one shard, with
+    its white space as it was; words with a gap between them never share a row. The
+    stretches of a whole pass over a document, in order, make up its text. Options as in
+    ``plan_mix``.
     """
     documents, pieces = plan_mix(docs, text_col=text_col, **options)
-    passes = pieces.groupBy("row", "pass").agg(
-        F.sum("n_words").alias("taken"), F.sort_array(F.collect_list(F.struct("first_word", "n_words"))).alias("cuts"))
-    words = F.regexp_extract_all(F.col("doc")[text_col], F.lit(WORD), F.lit(0))
-    joined = F.array_join(F.flatten(F.transform(
-        "cuts", lambda x: F.slice(F.col("words"), (x["first_word"] + 1).cast("int"), x["n_words"].cast("int")))), " ")
-    mixed = (documents.join(passes, "row")
-             .withColumn("words", F.when(F.col("taken") < F.col("size"), words)))
-    return mixed.select(*[F.when(F.col("taken") < F.col("size"), joined).otherwise(F.col("doc")[c]).alias(c)
-                          if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns])
+    ordered = Window.partitionBy("row", "shard", "pass").orderBy("first_word")
+    behind = F.lag(F.col("first_word") + F.col("n_words")).over(ordered)
+    cuts = (pieces.repartition("row")  # serves the window, both groupings and the join
+            .withColumn("opens", F.when(behind.isNull() | (behind != F.col("first_word")), F.col("first_word")))
+            .withColumn("start", F.last("opens", ignorenulls=True).over(ordered))
+            .groupBy("row", "shard", "pass", "start").agg(F.sum("n_words").alias("n"))
+            .groupBy("row").agg(F.collect_list(F.struct("shard", "start", "n")).alias("cuts")))
+    # A word with the white space behind it; the first one also has what stands before it.
+    words = F.regexp_extract_all(F.col("doc")[text_col], F.lit(rf"{BLANK}*{WORD}{BLANK}*"), F.lit(0))
+    # The outer transform binds the words, so that they are split once for all cuts.
+    stretches = F.flatten(F.transform(F.array(words), lambda own: F.transform("cuts", lambda x: F.struct(
+        x["shard"].alias("shard"),
+        F.array_join(F.slice(own, (x["start"] + 1).cast("int"), x["n"].cast("int")), "").alias("text")))))
+    others = [F.col("doc")[c].alias(f"_{i}") for i, c in enumerate(docs.columns) if c != text_col]
+    mixed = documents.join(cuts, "row").select(*others, F.explode(stretches).alias("stretch"))
+    return mixed.select(*[F.col("stretch.text" if c == text_col else f"_{i}").alias(c) for i, c in enumerate(docs.columns)],
+                        *([F.col("stretch.shard").alias(shard_col)] if shard_col else []))
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
