@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import split_words
+from tiffin.llm.batches import bounds_of, split_words
 from tiffin.llm.storage import checkpointed, staged
 
 #: Letters that a character may stand for in a disguised word.
@@ -39,9 +39,12 @@ DISGUISED = (r"(?i)[a-z][^\p{L}\s,;:]+[a-z]|^[0-9@$!|+(]+[a-z]{2}|[a-z][0-9@$|+(
 #: Longer tokens are links, keys and the like, not disguised words.
 LONGEST_DISGUISE = 40
 
-#: Single letters in a row that may spell a word.
+#: Single letters, or signs that stand for them, in a row that may spell words.
 SPELLED = 4
 
+#: Letters of such a row that are read as a word from each of its letters on, so that long rows stay cheap.
+SPELLED_REACH = 64
+
 #: Lengths in bytes of the word beginnings that carry evidence; the whole word counts as well.
 BEGINNINGS = range(3, 11)
 
@@ -90,7 +93,11 @@ def _clean_words(words: pa.Array) -> pa.Array:
 
 
 def _with_restored(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Clean words of the texts as in ``split_words``, with the restored ones in place of the disguised."""
+    """Clean words of the texts as in ``split_words``, with the restored ones in place of the disguised.
+
+    Words spelled with blanks come last in their text. Where they begin is unknown, so
+    every letter of such a row starts a word.
+    """
     words, codes, bounds = split_words(texts)
     clean = _clean_words(words)
     odd = pc.and_(pc.match_substring_regex(words, DISGUISED), pc.less_equal(pc.utf8_length(words), LONGEST_DISGUISE))
@@ -100,21 +107,27 @@ def _with_restored(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.n
     place = np.arange(len(words))
     place[odd] = len(words) + np.arange(len(odd))
     codes = place[codes]
-    single = np.append(pc.equal(pc.utf8_length(clean), 1).to_numpy(zero_copy_only=False), np.zeros(len(odd), bool))
-    alone = np.concatenate([[False], single[codes], [False]])
-    starts, ends = np.flatnonzero(~alone[:-1] & alone[1:]), np.flatnonzero(alone[:-1] & ~alone[1:])
+    letter = pc.equal(pc.utf8_length(clean), 1)
+    bare = pc.utf8_trim(words, characters=".,;:\"'")
+    signs = pc.if_else(letter, clean, pc.if_else(pc.is_in(bare, pa.array(list(STANDS_FOR), bare.type)), bare, ""))
+    none = np.zeros(len(odd), bool)
+    alone = np.append(pc.not_equal(signs, "").to_numpy(zero_copy_only=False), none)[codes]
+    edge = np.zeros(len(codes) + 1, bool)
+    edge[bounds] = True  # letters of different texts do not join
+    starts = np.flatnonzero(alone & (edge[:-1] | ~np.append(False, alone)[:-1]))
+    ends = np.flatnonzero(alone & (edge[1:] | ~np.append(alone, False)[1:])) + 1
+    so_far = bounds_of(np.append(letter.to_numpy(zero_copy_only=False), none)[codes])
+    long = (ends - starts >= SPELLED) & (so_far[ends] > so_far[starts])
     spelled, owners = [], []
-    for start, end in zip(*(x[ends - starts >= SPELLED] for x in (starts, ends))):
-        first = np.searchsorted(bounds, start, "right") - 1
-        last = np.searchsorted(bounds, end - 1, "right") - 1
-        for row in range(first, last + 1):  # letters of different texts do not join
-            inside = codes[max(start, bounds[row]):min(end, bounds[row + 1])]
-            if len(inside) >= SPELLED:
-                spelled.append(restore_word("".join(clean.take(pa.array(inside)).to_pylist()), letters))
-                owners.append(row)
+    for start, end in zip(starts[long], ends[long]):
+        row = "".join(signs.take(pa.array(codes[start:end])).to_pylist())
+        row = restore_word(row, letters) if row.isascii() else row
+        found = [row[k:k + SPELLED_REACH] for k in range(max(1, len(row) - 2))]
+        spelled += found
+        owners += [np.searchsorted(bounds, start, "right") - 1] * len(found)
     codes = np.insert(codes, bounds[np.array(owners, np.int64) + 1],
                       len(words) + len(odd) + np.arange(len(spelled)))
-    bounds = bounds + np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(bounds) - 1))]).astype(np.int64)
+    bounds = bounds + bounds_of(np.bincount(np.array(owners, np.int64), minlength=len(bounds) - 1))
     return pa.concat_arrays([clean, pa.array(extra + spelled, clean.type)]), codes, bounds
 
 
