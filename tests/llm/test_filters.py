@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from frames import assert_same
 from pyspark.sql import functions as F
@@ -54,6 +55,19 @@ def test_toxicity_sees_through_disguises(spark):
     assert got == cases
 
 
+def test_long_words_with_a_common_beginning_are_told_apart(spark):
+    # Made-up words: the same first ten bytes, then a toxic or a clean end; texts without blanks are one long word.
+    rows = [(i, f"слово{'плохое' if i % 3 == 0 else 'хорошее'} число{i * 7919}е", int(i % 3 == 0))
+            for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
+    scores = toxicity.score_texts(pa.array(["словоплохое", "словохорошее"]), model).field("score").to_pylist()
+    assert scores[0] >= 0.5 > scores[1]
+    unbroken = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "toxic": [1, 1], "text": ["今天天气很好我们去公园", "明天下雨所以留在家里"]})
+    sketches = next(toxicity._sketches(iter([unbroken]), model.letters)).column("sketch").to_pylist()
+    assert len({0, *sketches}) == 3
+
+
 def test_text_likelihood(spark, texts, tokenizer_file):
     model = lattice_lm.fit_word_model(texts.filter("doc_id < 8"), tokenizer_file)
     training = [(r["text"] or "").split() for r in texts.filter("doc_id < 8").collect()]
@@ -70,8 +84,6 @@ def test_text_likelihood(spark, texts, tokenizer_file):
 
 
 def test_lattice_sums_over_all_segmentations(tokenizer_file):
-    import pyarrow as pa
-
     pieces = lattice_lm.load_pieces(tokenizer_file)
     known = {k: s for k, s in zip(pieces.keys.tolist(), pieces.scores)}
 

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import bounds_of, split_words
+from tiffin.llm.batches import bounds_of, segment_sums, split_words
 from tiffin.llm.storage import checkpointed, staged
 
 #: Letters that a character may stand for in a disguised word.
@@ -137,15 +137,18 @@ def _beginnings(words: pa.Array) -> np.ndarray:
     ends = np.frombuffer(offsets, np.int64)[words.offset: words.offset + len(words) + 1]
     octets = np.append(np.frombuffer(data, np.uint8) if data else np.empty(0, np.uint8), np.uint8(0))
     sizes, key = np.diff(ends), np.full(len(words), 0xCBF29CE484222325, np.uint64)
-    keys, whole = np.zeros((len(words), len(BEGINNINGS) + 1), np.uint64), np.zeros(len(words), np.uint64)
+    keys = np.zeros((len(words), len(BEGINNINGS) + 1), np.uint64)
     for n in range(1, BEGINNINGS[-1] + 1):
         there = sizes >= n
         key = (key ^ octets[np.where(there, ends[:-1] + n - 1, 0)]) * np.uint64(0x100000001B3)
         key ^= key >> np.uint64(29)
         if n in BEGINNINGS:
             keys[:, n - BEGINNINGS[0]] = np.where(there, key, 0)
-        whole = np.where(sizes == n, key * np.uint64(31), whole)
-    keys[:, -1] = whole
+    # All bytes of a word count, each with its place.
+    place = (np.arange(ends[-1] - ends[0]) - np.repeat(ends[:-1] - ends[0], sizes)).astype(np.uint64)
+    mixed = ((place << np.uint64(8)) + octets[ends[0]:ends[-1]] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    keys[:, -1] = segment_sums(mixed ^ (mixed >> np.uint64(29)), ends - ends[0])
     return keys
 
 
