@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from frames import assert_same
@@ -48,6 +49,7 @@ def test_toxicity_sees_through_disguises(spark):
     model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
     cases = {"what a stupid plan": 1, "what a stup1d plan": 1, "such a m0r0n": 1, "s t u p i d plan": 1,
              "m.o.r.o.n": 1, "stupiiiid": 1, "such a m o r o n": 1, "m 0 r 0 n": 1, "y o u s 7 u p 1 d": 1,
+             f"a m{'o' * 60}ron": 1, f"a s{'.-' * 40}tup1d": 1, f"{'天气' * 30}a.b": 0,
              "t h e b o o k": 0, "1 0 1 7 3": 0, "a fine friend": 0, "room 101 at 10:30": 0, "": 0, None: 0}
     frame = spark.createDataFrame([(t,) for t in cases], "text string")
     got = {r[0]: int(r[1]["score"] >= 0.5) for r in frame.select(
@@ -55,6 +57,14 @@ def test_toxicity_sees_through_disguises(spark):
     assert got == cases
 
 
+def test_restoring_keeps_the_words_of_other_scripts():
+    letters = np.zeros((27, 27))
+    words, codes, bounds = toxicity._with_restored(pa.array(["плохое.a.b слово", "s.o"]), letters)
+    found = [words[int(c)].as_py() for c in codes]
+    assert (found, bounds.tolist()) == (["плохое.a.b", "слово", "ab", "so"], [0, 3, 4])
+    assert toxicity.restore_word("x.y" * 100_000, letters) == "xy" * 100_000
+
+
 def test_long_words_with_a_common_beginning_are_told_apart(spark):
     # Made-up words: the same first ten bytes, then a toxic or a clean end; texts without blanks are one long word.
     rows = [(i, f"слово{'плохое' if i % 3 == 0 else 'хорошее'} число{i * 7919}е", int(i % 3 == 0))
@@ -84,6 +94,8 @@ def test_text_likelihood(spark, texts, tokenizer_file):
 
 
 def test_lattice_sums_over_all_segmentations(tokenizer_file):
+    import pyarrow as pa
+
     pieces = lattice_lm.load_pieces(tokenizer_file)
     known = {k: s for k, s in zip(pieces.keys.tolist(), pieces.scores)}
 

@@ -11,6 +11,7 @@ and a document is as toxic as its most telling word.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -28,7 +29,10 @@ STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "!": "i", "|": "il", "+": "t", "(": "c"}
 
 #: Characters that may be strewn between letters.
-STREWN = set(".-_*~'^/\\#")
+STREWN = re.compile(r"[.\-_*~'^/\\#]+")
+
+#: A character more than twice in a row reads like one that stands there twice.
+REPEATED = re.compile(r"(.)\1{2,}")
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -36,9 +40,6 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 DISGUISED = (r"(?i)[a-z][^\p{L}\s,;:]+[a-z]|^[0-9@$!|+(]+[a-z]{2}|[a-z][0-9@$|+(]+$|"
              + "|".join(3 * x for x in LETTERS))
 
-#: Longer tokens are links, keys and the like, not disguised words.
-LONGEST_DISGUISE = 40
-
 #: Single letters, or signs that stand for them, in a row that may spell words.
 SPELLED = 4
 
@@ -66,25 +67,29 @@ class ToxicityModel(NamedTuple):
 
 def restore_word(token: str, letters: np.ndarray) -> str:
     """The likeliest word behind a disguised token, by Viterbi search over its character lattice."""
-    token = token.lower().strip(".,;:\"'()")
-    paths = {26: (0.0, "")}  # by last letter: log-probability, text so far
+    token = REPEATED.sub(r"\1\1", STREWN.sub("", token.lower().strip(".,;:\"'()")))
+    paths = {26: (0.0, None)}  # by last letter: log-probability, letters so far as (those before, letter)
     for char in token:
         options = STANDS_FOR.get(char, char if char in LETTERS else "")
-        best: dict[int, tuple[float, str]] = {}
+        if not options:
+            continue  # the same for all paths
+        best: dict[int, tuple[float, tuple | None]] = {}
         for last, (score, text) in paths.items():
             for letter in options:
                 code = ord(letter) - 97
                 cost = score + letters[last, code] - (0.0 if letter == char else 0.5)
                 if code not in best or cost > best[code][0]:
-                    best[code] = cost, text + letter
+                    best[code] = cost, (text, letter)
                 if code == last and (last not in best or score - 1.5 > best[last][0]):
                     best[last] = score - 1.5, text  # one more of the same letter
-            if not options or char in STREWN or char == "!":
-                cost = score - (1.0 if char in STREWN or char == "!" else 6.0)
-                if last not in best or cost > best[last][0]:
-                    best[last] = cost, text
+            if char == "!" and (last not in best or score - 1.0 > best[last][0]):
+                best[last] = score - 1.0, text
         paths = best
-    return max((score + letters[last, 26], text) for last, (score, text) in paths.items())[1]
+    text, found = max(paths.items(), key=lambda x: x[1][0] + letters[x[0], 26])[1][1], []
+    while text:
+        text, letter = text
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 def _clean_words(words: pa.Array) -> pa.Array:
@@ -95,18 +100,23 @@ def _clean_words(words: pa.Array) -> pa.Array:
 def _with_restored(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Clean words of the texts as in ``split_words``, with the restored ones in place of the disguised.
 
-    Words spelled with blanks come last in their text. Where they begin is unknown, so
+    Words spelled with blanks are added at the end of their text. Where they begin is unknown, so
     every letter of such a row starts a word.
     """
     words, codes, bounds = split_words(texts)
     clean = _clean_words(words)
-    odd = pc.and_(pc.match_substring_regex(words, DISGUISED), pc.less_equal(pc.utf8_length(words), LONGEST_DISGUISE))
-    odd = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+    odd = np.flatnonzero(pc.match_substring_regex(words, DISGUISED).to_numpy(zero_copy_only=False))
     extra = [restore_word(x, letters) for x in words.take(pa.array(odd)).to_pylist()]
     # A disguised word keeps its own code; its clean form is what it restores to.
-    place = np.arange(len(words))
-    place[odd] = len(words) + np.arange(len(odd))
+    place, restored = np.arange(len(words)), len(words) + np.arange(len(odd))
+    place[odd] = restored
+    # With letters of other scripts, which restoring leaves out, the word stays and the restored one is added.
+    mixed = pc.match_substring_regex(words.take(pa.array(odd)), r"[^\P{L}a-zA-Z]").to_numpy(zero_copy_only=False)
+    place[odd[mixed]] = odd[mixed]
     codes = place[codes]
+    added = np.full(len(words) + len(odd), -1)
+    added[odd[mixed]] = restored[mixed]
+    places = np.flatnonzero(added[codes] >= 0)
     letter = pc.equal(pc.utf8_length(clean), 1)
     bare = pc.utf8_trim(words, characters=".,;:\"'")
     signs = pc.if_else(letter, clean, pc.if_else(pc.is_in(bare, pa.array(list(STANDS_FOR), bare.type)), bare, ""))
@@ -125,9 +135,10 @@ def _with_restored(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.n
         found = [row[k:k + SPELLED_REACH] for k in range(max(1, len(row) - 2))]
         spelled += found
         owners += [np.searchsorted(bounds, start, "right") - 1] * len(found)
-    codes = np.insert(codes, bounds[np.array(owners, np.int64) + 1],
-                      len(words) + len(odd) + np.arange(len(spelled)))
-    bounds = bounds + bounds_of(np.bincount(np.array(owners, np.int64), minlength=len(bounds) - 1))
+    owners = np.concatenate([np.searchsorted(bounds, places, "right") - 1, np.array(owners, np.int64)])
+    codes = np.insert(codes, bounds[owners + 1],
+                      np.concatenate([added[codes[places]], len(words) + len(odd) + np.arange(len(spelled))]))
+    bounds = bounds + bounds_of(np.bincount(owners, minlength=len(bounds) - 1))
     return pa.concat_arrays([clean, pa.array(extra + spelled, clean.type)]), codes, bounds
 
 
