@@ -107,7 +107,7 @@ def read_review_export(spark: SparkSession, path: str, stage=None) -> DataFrame:
 
 
 def read_restaurant_export(spark: SparkSession, path: str) -> DataFrame:
-    """Restaurant rows from one pretty-printed JSON array."""
+    """Restaurant rows from a pretty-printed JSON array, or a folder of them; each file is read in one task."""
     return spark.read.schema(RESTAURANT_FILE_SCHEMA).option("multiLine", "true").json(path)
 
 
