@@ -1,9 +1,9 @@
-"""Near-duplicate texts: a similarity join on word n-grams by a MinHash LSH forest.
+"""Near-duplicate texts: a similarity join on word n-grams by MinHash label prefixes.
 
-A text is the set of its five-word shingles. Every tree of the forest labels it with a
-row of MinHash values; texts with a common label prefix are candidates. The prefix is
-as long as possible while texts at the threshold still meet in some tree with the
-target recall. Candidates are verified on their whole shingle sets, in blocks, and each
+A text is the set of its five-word shingles. Every tree labels it with a row of MinHash
+values; texts with a common label prefix are candidates. The prefix has one length for
+all texts, as long as possible while texts at the threshold still meet in some tree with
+the target recall. Candidates are verified on their whole shingle sets, in blocks, and each
 block reports counts and its connected groups instead of pairs. Texts with equal sets
 take part once.
 """
