@@ -180,18 +180,18 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The highest hash of each text's five-word stretches, which near copies mostly share."""
+    """The highest and lowest hash of each text's five-word stretches; near copies mostly share one of them."""
     for batch in batches:
         words, codes, bounds = _with_restored(batch.column("text"), letters)
         whole = _beginnings(words)[:, -1]
-        found = np.zeros(len(batch), np.int64)
+        found = np.zeros((2, len(batch)), np.int64)
         for row in np.flatnonzero(np.diff(bounds)):
             own = np.append(whole[codes[bounds[row]:bounds[row + 1]]], np.zeros(4, np.uint64))
             stretch = sum(own[k:len(own) - 4 + k] * np.uint64(2 * 7919 ** k + 1) for k in range(5))
             mixed = (stretch ^ (stretch >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-            found[row] = int(mixed.max() >> np.uint64(1))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.array(found)],
-                                         names=["doc_id", "toxic", "sketch"])
+            found[:, row] = np.array([mixed.max(), mixed.min()]) >> np.uint64(1)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), *map(pa.array, found)],
+                                         names=["doc_id", "toxic", "sketch", "lowest"])
 
 
 def _training_words(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -231,8 +231,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_rows: int = TRAI
     # At most ``most_rows`` pairs of numbers, so every task can hold them.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     distinct = checkpointed(
-        labelled.mapInArrow(lambda batches: _sketches(batches, letters), "doc_id long, toxic int, sketch long")
-        .groupBy("sketch", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
+        labelled.mapInArrow(lambda batches: _sketches(batches, letters), "doc_id long, toxic int, sketch long, lowest long")
+        .groupBy("sketch", "toxic").agg(F.min(F.struct("doc_id", "lowest")).alias("first")).select("first.*", "toxic")
+        .groupBy("lowest", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "toxic").distinct())
     seen = staged(
         docs.select("doc_id", "text").join(F.broadcast(distinct), "doc_id").select("text", "toxic")
         .mapInArrow(lambda batches: _training_words(batches, letters), "key long, shorter long, toxic long, n long")
