@@ -12,6 +12,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+#: Bytes of text that a task works on at once.
+TEXT_BYTES = 4 << 20
+
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split texts at ASCII white space; a null text has no words.
@@ -32,6 +35,23 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, codes, bounds
 
 
+def bounded(batches: Iterator[pa.RecordBatch], text_col: int | str = 0, most: int = TEXT_BYTES
+            ) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their texts take about ``most`` bytes, or are a single longer text.
+
+    Spark bounds the rows of a batch, not their length. What an operator holds for a batch
+    is a multiple of its texts, so this keeps a task's memory the same for long texts.
+    """
+    for batch in batches:
+        for start, end in text_runs(batch.column(text_col), most):
+            yield batch.slice(start, end - start)
+
+
+def text_runs(texts: pa.Array, most: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts that take about ``most`` bytes together; a text is never cut."""
+    return runs(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64), most)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Start of each segment, and the end of the last."""
     bounds = np.zeros(len(lengths) + 1, dtype=np.int64)
