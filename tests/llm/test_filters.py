@@ -137,8 +137,9 @@ def test_mixed_rows_are_unbroken_stretches(spark):
     # Made-up texts of numbered words, so that a gap shows; odd white space must stay.
     texts = {f"{i}": " " + "".join(f"{i}.{k}{' ' if k % 5 else chr(10) * 2}" for k in range(300)) for i in range(30)}
     docs = spark.createDataFrame([(k, t, "abc"[int(k) % 3]) for k, t in texts.items()], "doc_id string, text string, source string")
-    rows = mixing.mix_documents(docs, shard_col="shard", shard_blocks=40).collect()
+    rows = mixing.mix_documents(docs, with_places=True, shard_blocks=40).collect()
     assert all(r["text"] in texts[r["doc_id"]] for r in rows)
+    assert all(r["text"].split()[0] == f"{r['doc_id']}.{r['first_word']}" for r in rows)
     assert len({r["shard"] for r in rows}) > 1
     _, pieces = mixing.plan_mix(docs, shard_blocks=40)
     planned = {r["shard"]: r["n"] for r in pieces.groupBy("shard").agg(F.sum("n_words").alias("n")).collect()}
@@ -148,3 +149,17 @@ def test_mixed_rows_are_unbroken_stretches(spark):
     assert taken == planned
     whole = mixing.mix_documents(docs, weights=(1.0,), most_passes=1).collect()
     assert sorted(r["text"] for r in whole) == sorted(texts.values())
+
+
+def test_mix_joins_blocks_by_shuffle(spark, texts):
+    """The slots to fill grow with the corpus, so they are never broadcast."""
+    _, pieces = mixing.plan_mix(texts)
+    plan = pieces._jdf.queryExecution().executedPlan().toString()
+    joined = plan[plan.index("SortMergeJoin [source_no"):]
+    assert "MapInArrow" in joined and "BroadcastExchange" not in joined[:joined.index("MapInArrow")]
+
+
+def test_places_replace_columns_of_the_same_name(spark, texts):
+    mixed = mixing.mix_documents(texts.withColumn("shard", F.lit("old")), with_places=True)
+    assert mixed.columns == [*texts.columns, *mixing.PLACE_COLUMNS]
+    assert dict(mixed.dtypes)["shard"] == "int"

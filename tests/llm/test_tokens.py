@@ -6,7 +6,7 @@ import tempfile
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -28,8 +28,10 @@ def test_encode_and_decode_as_the_library_does(texts, tokenizer_file):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.text(st.characters(codec="utf-8", max_codepoint=0x24F), max_size=40))
-def test_any_latin_text_encodes_alike(text):
+@given(st.one_of(st.text(st.characters(codec="utf-8", max_codepoint=0x24F), max_size=40),
+                 st.text("ab\u0301\u0327\u1df8\u0f39\u1ab0\u3099かがΣσ천", max_size=12)))
+@example("a\u0301\u1df8")
+def test_any_text_encodes_alike(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert ids_of(encode_texts(pa.array([text]), path)[0].as_py()) == Tokenizer.from_file(path).encode(
         text, add_special_tokens=False).ids

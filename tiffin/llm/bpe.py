@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import os
-import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -19,12 +18,19 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
-from tiffin.llm.batches import binary_array, bounds_of, gather, runs, split_words
+from tiffin.llm.batches import binary_array, bounds_of, gather, runs, split_words, text_runs
 
 #: Words whose token ids are laid out at once.
 WORDS_AT_ONCE = 400_000
 
+#: Bytes of text whose distinct words are encoded together.
+ENCODED_BYTES = 16 << 20
+
+#: The library's own composition of characters: Python's knows other combining marks.
+NFC = normalizers.NFC()
+
 NO_RANK = np.int64(1) << 40
 
 
@@ -107,7 +113,7 @@ class WordBpe:
         """Token ids of texts without ASCII white space or special tokens."""
         if not pieces:
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
-        text = unicodedata.normalize("NFC", "\n".join(pieces))
+        text = NFC.normalize_str("\n".join(pieces))
         # Lower-case each letter by itself: only the final sigma depends on its neighbours.
         found = pa.array(self.pattern.findall(text.replace("Σ", "σ").lower()), pa.string()).dictionary_encode()
         codes, distinct = found.indices.to_numpy(zero_copy_only=False), found.dictionary
@@ -179,7 +185,8 @@ def bpe_encode(text: Column | str, tokenizer_file: str) -> Column:
     """
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return encode_texts(texts, tokenizer_file)
+        return pa.concat_arrays([encode_texts(texts.slice(a, b - a), tokenizer_file)
+                                 for a, b in text_runs(texts, ENCODED_BYTES)] or [encode_texts(texts, tokenizer_file)])
 
     return encode(text)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import bounds_of, runs, segment_sums, split_words
+from tiffin.llm.batches import bounded, bounds_of, runs, segment_sums, split_words, text_runs
 
 #: Longest n-gram in bytes, and the hash buckets that n-grams share.
 LONGEST, BUCKETS = 4, 1 << 15
@@ -68,7 +68,7 @@ def word_ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """N-gram counts of each language in a partition."""
     totals: dict[str, np.ndarray] = {}
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         words, codes, bounds = split_words(batch.column("text"))
         languages = batch.column("lang").dictionary_encode()
         word_language = np.repeat(languages.indices.to_numpy(zero_copy_only=False), np.diff(bounds))
@@ -160,7 +160,8 @@ def language_of(spark: SparkSession, text: Column | str, model: LanguageModel) -
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return predict_languages(texts, shared.value)
+        return pa.concat_arrays([predict_languages(texts.slice(a, b - a), shared.value) for a, b in text_runs(texts)]
+                                or [predict_languages(texts, shared.value)])
 
     return predict.asNondeterministic()(text)  # evaluated once, also where a filter reads it
 

@@ -150,13 +150,18 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, most_passes: i
         F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words)))
         .alias("block")).select("row", "source_no", "block", (first - F.col("start")).alias("first_word"),
                                 (last - first).alias("n_words")))
-    pieces = (filled.join(stretches, ["source_no", "block"])
+    # Both sides grow with the corpus, though the planner takes the made-up slots for few.
+    pieces = (filled.hint("merge").join(stretches, ["source_no", "block"])
               .select("row", "shard", "pass", "first_word", "n_words"))
     return documents, pieces
 
 
-def mix_documents(docs: DataFrame, text_col: str = "text", shard_col: str | None = None, **options) -> DataFrame:
-    """The mixed corpus: the columns of ``docs``, and the output shard if ``shard_col`` names a column for it.
+#: Where a row of the mixed corpus belongs: output shard, pass over its source, and first word in its document.
+PLACE_COLUMNS = ["shard", "pass", "first_word"]
+
+
+def mix_documents(docs: DataFrame, text_col: str = "text", with_places: bool = False, **options) -> DataFrame:
+    """The mixed corpus: the columns of ``docs``, and ``PLACE_COLUMNS`` if asked for, in place of any so named.
 
     Each row holds one unbroken stretch of a document that a pass puts in one shard, with
     its white space as it was; words with a gap between them never share a row. The
@@ -170,17 +175,19 @@ def mix_documents(docs: DataFrame, text_col: str = "text", shard_col: str | None
             .withColumn("opens", F.when(behind.isNull() | (behind != F.col("first_word")), F.col("first_word")))
             .withColumn("start", F.last("opens", ignorenulls=True).over(ordered))
             .groupBy("row", "shard", "pass", "start").agg(F.sum("n_words").alias("n"))
-            .groupBy("row").agg(F.collect_list(F.struct("shard", "start", "n")).alias("cuts")))
+            .groupBy("row").agg(F.collect_list(F.struct("shard", "pass", "start", "n")).alias("cuts")))
     # A word with the white space behind it; the first one also has what stands before it.
     words = F.regexp_extract_all(F.col("doc")[text_col], F.lit(rf"{BLANK}*{WORD}{BLANK}*"), F.lit(0))
     # The outer transform binds the words, so that they are split once for all cuts.
     stretches = F.flatten(F.transform(F.array(words), lambda own: F.transform("cuts", lambda x: F.struct(
-        x["shard"].alias("shard"),
+        x["shard"].alias("shard"), x["pass"].alias("pass"), x["start"].alias("first_word"),
         F.array_join(F.slice(own, (x["start"] + 1).cast("int"), x["n"].cast("int")), "").alias("text")))))
-    others = [F.col("doc")[c].alias(f"_{i}") for i, c in enumerate(docs.columns) if c != text_col]
+    places = PLACE_COLUMNS if with_places else []
+    kept = [c for c in docs.columns if c not in places]
+    others = [F.col("doc")[c].alias(f"_{i}") for i, c in enumerate(kept) if c != text_col]
     mixed = documents.join(cuts, "row").select(*others, F.explode(stretches).alias("stretch"))
-    return mixed.select(*[F.col("stretch.text" if c == text_col else f"_{i}").alias(c) for i, c in enumerate(docs.columns)],
-                        *([F.col("stretch.shard").alias(shard_col)] if shard_col else []))
+    return mixed.select(*[F.col("stretch.text" if c == text_col else f"_{i}").alias(c) for i, c in enumerate(kept)],
+                        *[F.col(f"stretch.{c}") for c in places])
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

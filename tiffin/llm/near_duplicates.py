@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import binary_array, bounds_of, runs, segment_sums, split_words
+from tiffin.llm.batches import binary_array, bounded, bounds_of, runs, segment_sums, split_words
 from tiffin.llm.storage import checkpointed, staged
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
@@ -105,7 +105,7 @@ def _labels(shingles: np.ndarray, bounds: np.ndarray, trees: int, length: int) -
 
 
 def _describe(batches: Iterator[pa.RecordBatch], trees: int, length: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         for low, shingles, bounds in shingle_sets(batch.column("text")):
             n = len(bounds) - 1
             labels = _labels(shingles, bounds, trees, length).view(np.int64).ravel()
@@ -116,7 +116,7 @@ def _describe(batches: Iterator[pa.RecordBatch], trees: int, length: int) -> Ite
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         for low, shingles, bounds in shingle_sets(batch.column("text")):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id").slice(low, len(bounds) - 1), text_keys(shingles, bounds),

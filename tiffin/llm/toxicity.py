@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import bounds_of, segment_sums, split_words
+from tiffin.llm.batches import bounded, bounds_of, segment_sums, split_words, text_runs
 from tiffin.llm.storage import checkpointed, staged
 
 #: Letters that a character may stand for in a disguised word.
@@ -41,7 +41,7 @@ DISGUISED = (r"(?i)[a-z][^\p{L}\s,;:]+[a-z]|^[0-9@$!|+(]+[a-z]{2}|[a-z][0-9@$|+(
              + "|".join(3 * x for x in LETTERS))
 
 #: Single letters, or signs that stand for them, in a row that may spell words.
-SPELLED = 4
+SPELLED = 3
 
 #: Letters of such a row that are read as a word from each of its letters on, so that long rows stay cheap.
 SPELLED_REACH = 64
@@ -166,7 +166,7 @@ def _beginnings(words: pa.Array) -> np.ndarray:
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbouring letters in the undisguised words of a partition; 26 is a word's edge."""
     pairs = np.zeros(27 * 27, np.int64)
-    for batch in batches:
+    for batch in bounded(batches):
         words, codes, _ = split_words(batch.column(0))
         clean = _clean_words(words)
         plain = pc.match_substring_regex(clean, "^[a-z]+$").to_numpy(zero_copy_only=False)
@@ -181,7 +181,7 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _sketches(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The highest and lowest hash of each text's five-word stretches; near copies mostly share one of them."""
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         words, codes, bounds = _with_restored(batch.column("text"), letters)
         whole = _beginnings(words)[:, -1]
         found = np.zeros((2, len(batch)), np.int64)
@@ -196,7 +196,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterato
 
 def _training_words(batches: Iterator[pa.RecordBatch], letters: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Word beginnings of a batch with the next shorter one, the toxic texts and all texts that hold them."""
-    for batch in batches:
+    for batch in bounded(batches, "text"):
         words, codes, bounds = _with_restored(batch.column("text"), letters)
         keys = _beginnings(words)
         shorter = np.concatenate([np.zeros((len(keys), 1), np.uint64), keys[:, :-1]], axis=1)
@@ -285,7 +285,8 @@ def toxicity_of(spark: SparkSession, text: Column | str, model: ToxicityModel) -
 
     @F.arrow_udf("score double, word string")
     def score(texts: pa.Array) -> pa.Array:
-        return score_texts(texts, shared.value)
+        return pa.concat_arrays([score_texts(texts.slice(a, b - a), shared.value) for a, b in text_runs(texts)]
+                                or [score_texts(texts, shared.value)])
 
     return score.asNondeterministic()(text)  # evaluated once, also where a filter reads it
 
