@@ -6,7 +6,7 @@ the texts, so that the cost of a common word is paid once for each batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +40,20 @@ def bounded(batches: Iterator[pa.RecordBatch], text_col: int | str = 0, most: in
     """Cut batches so that their texts take about ``most`` bytes, or are a single longer text.
 
     Spark bounds the rows of a batch, not their length. What an operator holds for a batch
-    is a multiple of its texts, so this keeps a task's memory the same for long texts.
+    is a multiple of its texts, so this keeps a task's memory the same for long texts. Workers
+    outlive their tasks, so what a batch took is given back to the system.
     """
     for batch in batches:
         for start, end in text_runs(batch.column(text_col), most):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+
+
+def in_runs(function: Callable[[pa.Array], pa.Array], texts: pa.Array, most: int = TEXT_BYTES) -> pa.Array:
+    """Apply a function of whole texts to runs of them, bounded as in :func:`bounded`."""
+    found = [function(texts.slice(start, end - start)) for start, end in text_runs(texts, most)]
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(found or [function(texts)])
 
 
 def text_runs(texts: pa.Array, most: int = TEXT_BYTES) -> Iterator[tuple[int, int]]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import normalizers
 
-from tiffin.llm.batches import binary_array, bounds_of, gather, runs, split_words, text_runs
+from tiffin.llm.batches import binary_array, bounds_of, gather, in_runs, runs, split_words
 
 #: Words whose token ids are laid out at once.
 WORDS_AT_ONCE = 400_000
@@ -185,8 +185,7 @@ def bpe_encode(text: Column | str, tokenizer_file: str) -> Column:
     """
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([encode_texts(texts.slice(a, b - a), tokenizer_file)
-                                 for a, b in text_runs(texts, ENCODED_BYTES)] or [encode_texts(texts, tokenizer_file)])
+        return in_runs(lambda own: encode_texts(own, tokenizer_file), texts, ENCODED_BYTES)
 
     return encode(text)
 

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import bounded, bounds_of, runs, segment_sums, split_words, text_runs
+from tiffin.llm.batches import bounded, bounds_of, in_runs, runs, segment_sums, split_words
 
 #: Longest n-gram in bytes, and the hash buckets that n-grams share.
 LONGEST, BUCKETS = 4, 1 << 15
@@ -160,8 +160,7 @@ def language_of(spark: SparkSession, text: Column | str, model: LanguageModel) -
 
     @F.arrow_udf("lang string, score double, ambiguous boolean")
     def predict(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([predict_languages(texts.slice(a, b - a), shared.value) for a, b in text_runs(texts)]
-                                or [predict_languages(texts, shared.value)])
+        return in_runs(lambda own: predict_languages(own, shared.value), texts)
 
     return predict.asNondeterministic()(text)  # evaluated once, also where a filter reads it
 

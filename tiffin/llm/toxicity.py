@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import bounded, bounds_of, segment_sums, split_words, text_runs
+from tiffin.llm.batches import bounded, bounds_of, in_runs, segment_sums, split_words
 from tiffin.llm.storage import checkpointed, staged
 
 #: Letters that a character may stand for in a disguised word.
@@ -285,8 +285,7 @@ def toxicity_of(spark: SparkSession, text: Column | str, model: ToxicityModel) -
 
     @F.arrow_udf("score double, word string")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score_texts(texts.slice(a, b - a), shared.value) for a, b in text_runs(texts)]
-                                or [score_texts(texts, shared.value)])
+        return in_runs(lambda own: score_texts(own, shared.value), texts)
 
     return score.asNondeterministic()(text)  # evaluated once, also where a filter reads it
 
