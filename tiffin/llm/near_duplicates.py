@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm.batches import binary_array, bounded, bounds_of, runs, segment_sums, split_words
+from tiffin.llm.batches import binary_array, bounded, bounds_of, in_runs, runs, segment_sums, split_words
 from tiffin.llm.storage import checkpointed, staged
 
 SHINGLE_WORDS, THRESHOLD = 5, 0.8
@@ -294,7 +294,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     @F.arrow_udf("binary")
     def key_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([text_keys(s, b) for _, s, b in shingle_sets(texts)] or [pa.array([], pa.binary())])
+        return in_runs(lambda own: pa.concat_arrays(
+            [text_keys(s, b) for _, s, b in shingle_sets(own)] or [pa.array([], pa.binary())]), texts)
 
     whole = F.struct(F.col(id_col).isNull().alias("_no_id"), F.col(id_col).alias("_id"), F.struct(*docs.columns).alias("doc"))
     return (docs.select(key_of(F.col(text_col)).alias("text_key"), whole.alias("whole")).join(kept, "text_key", "left_semi")
