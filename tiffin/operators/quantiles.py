@@ -38,9 +38,9 @@ def measure_values(df: DataFrame, columns: Sequence[str], *keep: str) -> DataFra
         for i, c in enumerate(columns)])).alias("e")).select(*keep, "e.m", "e.v").where(F.col("v").isNotNull())
 
 
-def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Mergeable exact summary: (m = column index, v = value, count) for non-NULL values."""
-    return measure_values(df, columns).groupBy("m", "v").count()
+def value_counts(df: DataFrame, columns: Sequence[str], *by: str) -> DataFrame:
+    """Mergeable exact summary: (m = column index, v = value, count) for non-NULL values, for each group ``by``."""
+    return measure_values(df, columns, *by).groupBy("m", "v", *by).count()
 
 
 def quantiles_from_counts(counts: DataFrame, columns: Sequence[str], probs: Sequence[float],

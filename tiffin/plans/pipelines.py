@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tiffin.functions.columns import is_csv_path, parse_local_timestamp
-from tiffin.operators.cleaning import fences_from_quartiles, null_fractions
+from tiffin.operators.cleaning import fences_from_quartiles, flag_outside, null_fractions
 from tiffin.operators.dedup import latest_per_key
 from tiffin.operators.quantiles import measure_values, quantiles_from_counts, running_quantiles, value_counts
 from tiffin.operators.upsert import upsert
@@ -53,10 +53,14 @@ NULL_RATES = "profile_null_rates"
 FENCES = "profile_fences"
 VALUE_COUNTS = "profile_value_counts"
 CHANGES = "silver_changes"
+BRONZE_REWRITE = "bronze_rewrite"
 
 #: One row for each state that a silver change reaches: staged, silver, gold.
 CHANGE_SCHEMA = "change string, state string, days array<date>"
 
+#: The staged rows and batch ids of a bronze rewrite that has not finished; no row otherwise.
+REWRITE_SCHEMA = "rows string, batches array<long>"
+
 #: Silver orders are partitioned by order day and the fact by date key, so an
 #: incremental run rewrites only the days it touches.
 SILVER_PARTITION = "order_date"
@@ -146,12 +150,18 @@ class DeliveryLoads:
          .option("partitionOverwriteMode", mode).partitionBy("_batch_id")
          .parquet(self.wh.path(BRONZE_ORDERS)))
         self.row_counts[BRONZE_ORDERS] = obs.get["rows"]
-        # The batch's exact value counts of the fenced measures, kept beside bronze so
-        # later fences merge small summaries instead of rescanning all of bronze.
-        batch = self.bronze_orders().where(F.col("_batch_id") == batch_id)
-        (value_counts(batch, list(FLAGGED_MEASURES)).withColumn("_batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy("_batch_id")
-         .parquet(self.wh.path(VALUE_COUNTS)))
+        self.write_value_counts(self.bronze_orders().where(F.col("_batch_id") == batch_id), [batch_id], whole)
+
+    def write_value_counts(self, rows: DataFrame, batches: list, whole: bool = False) -> None:
+        """Keep the exact value counts of the fenced measures beside the bronze ``batches`` that hold ``rows``.
+
+        Later fences merge these small summaries instead of rescanning all of bronze.
+        """
+        counts = value_counts(rows, list(FLAGGED_MEASURES), "_batch_id")
+        if whole:
+            self.wh.overwrite(VALUE_COUNTS, counts, "_batch_id")
+        else:
+            self.wh.replace_partitions(VALUE_COUNTS, self.wh.stage("value-counts", counts), "_batch_id", batches)
 
     def bronze_fences(self) -> dict:
         """Exact IQR fences over all of bronze, from the stored per-batch value counts."""
@@ -233,6 +243,49 @@ class DeliveryLoads:
             self.wh.replace_partitions(SILVER_ORDERS, rows, SILVER_PARTITION, change["days"])
             self._log_changes([change], "silver")
 
+    def _change_silver(self, merged: DataFrame, days: list) -> None:
+        """Replace the silver partitions ``days`` by ``merged``, staged and logged before the table is touched."""
+        path = self.wh.stage_at("silver_merge", merged)
+        self._log_changes([{"change": path, "days": days}], "staged")
+        self._apply_changes()
+
+    def _rewrite_bronze(self, rows: DataFrame, batches: list) -> None:
+        """Replace whole bronze batches by ``rows``; what a failure leaves open is finished by the next run."""
+        path = self.wh.stage_at("bronze_rows", rows)
+        self.wh.overwrite(BRONZE_REWRITE, self.spark.createDataFrame([(path, batches)], REWRITE_SCHEMA))
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> None:
+        nothing = self.spark.createDataFrame([], REWRITE_SCHEMA)
+        for rewrite in self.wh.read_or_empty(BRONZE_REWRITE, nothing.schema).collect():
+            rows = self.spark.read.parquet(rewrite["rows"])
+            self.wh.replace_partitions(BRONZE_ORDERS, rows, "_batch_id", rewrite["batches"])
+            self.write_value_counts(rows, rewrite["batches"])
+            self.wh.overwrite(BRONZE_REWRITE, nothing)
+
+    def _complete_ledger(self) -> None:
+        """Record the files of the latest bronze batch that a failed write to the ledger left out.
+
+        Files are recorded last, so a batch with some file in the ledger is in all tables.
+        """
+        if not (self.wh.exists(BRONZE_ORDERS) and self.wh.exists(LEDGER)):
+            return
+        ledger = self.ledger()
+        latest = next_batch_id(ledger) - 1
+        loaded = (self.wh.read(BRONZE_ORDERS).where(F.col("_batch_id") == latest)
+                  .select(F.col("_source_file").alias("file_path")).distinct())
+        missing = self.wh.stage("unrecorded", loaded.join(ledger.select("file_path"), "file_path", "left_anti"))
+        if latest and not missing.isEmpty():
+            self._write_ledger(missing, latest)
+
+    def recover(self) -> None:
+        """Finish whatever a failed run left half-way in bronze, silver, gold or the ledger."""
+        self._finish_rewrite()
+        self._apply_changes()
+        if self._changes_without("gold"):
+            self.refresh_gold(days=[])
+        self._complete_ledger()
+
     # ---- full load ---------------------------------------------------------------
 
     def full_load(self, files: DataFrame | None = None) -> DataFrame:
@@ -333,9 +386,7 @@ class DeliveryLoads:
         touched = [r[0] for r in days.distinct().collect()]
         if known:
             merged = upsert(target.where(_in_values(SILVER_PARTITION, touched)), merged, "order_id")
-        path = self.wh.stage_at("silver_merge", merged)
-        self._log_changes([{"change": path, "days": touched}], "staged")
-        self._apply_changes()
+        self._change_silver(merged, touched)
         self.last_touched_days = touched
         return self.wh.read(SILVER_ORDERS)
 
@@ -354,9 +405,10 @@ class DeliveryLoads:
     def incremental_run(self) -> DataFrame:
         """One scheduled run: bronze append, silver upsert, gold refresh, then the ledger.
 
-        With no new file nothing is written and the summary is unchanged.
+        With no new file nothing is written and the summary is unchanged. A run that
+        failed before is finished first: files it had not recorded are loaded again, in its place.
         """
-        self._apply_changes()
+        self.recover()
         batch, new_files, batch_id = self.incremental_bronze()
         if batch_id is None:
             return self.daily_summary()
@@ -374,15 +426,79 @@ class DeliveryLoads:
 
         Normalization uses all deduplicated rows. Gold is refreshed afterwards.
         """
-        self._apply_changes()
+        self.recover()
         bronze = self.bronze_orders()
         core = self.wh.stage("silver_reprocess", S.silver_orders_core(bronze, self.listing(), fences))
         cleaned = S.normalize_orders(core)
-        silver = self.wh.stage("silver_reprocessed", upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
-        silver = self.wh.overwrite(SILVER_ORDERS, silver, SILVER_PARTITION)
+        self._replace_silver(upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
+        return self.wh.read(SILVER_ORDERS)
+
+    def _replace_silver(self, rows: DataFrame) -> None:
+        """Replace all of silver by ``rows``, which may read it, and refresh gold."""
+        rows = self.wh.stage("silver_next", rows)
+        days = self.wh.read(SILVER_ORDERS).select(SILVER_PARTITION).union(rows.select(SILVER_PARTITION))
+        self._change_silver(rows, [r[0] for r in days.distinct().collect()])
         self.refresh_gold()
+
+    # ---- files taken back or edited ------------------------------------------------
+
+    def withdraw_files(self, files: DataFrame) -> DataFrame:
+        """Take loaded files (file_path) back, as if they had never landed, and return silver orders.
+
+        The ledger keeps them, so later runs don't load them again. Files that were never
+        loaded change nothing.
+        """
+        return self._replace_files(files, None)
+
+    def reload_edited_files(self) -> DataFrame:
+        """Load recorded files again that were modified since, and return silver orders.
+
+        The tables end up as if only the edited versions had ever landed. Without such a
+        file nothing is written.
+        """
+        self.recover()
+        recorded = self.ledger().groupBy("file_path").agg(F.max("processed_at").alias("processed_at"))
+        edited = self.wh.stage("edited_files", L.csv_files(self.listing()).join(recorded, "file_path")
+                               .where("modified_at > processed_at").select("file_path"))
+        if edited.isEmpty():
+            return self.wh.read(SILVER_ORDERS)
+        silver = self._replace_files(edited, B.bronze_orders(self.orders.rows(edited)))
+        self._write_ledger(edited, next_batch_id(self.ledger()) - 1)
         return silver
 
+    def _replace_files(self, files: DataFrame, rows: DataFrame | None) -> DataFrame:
+        """Put ``rows`` in place of what bronze holds of ``files``; clean the orders of either again.
+
+        Only these orders are looked up in bronze: each gets the row of its latest file, or goes if
+        no file carries it. All others keep their silver row, with the flags and scales of the
+        rows that remain.
+        """
+        self.recover()
+        named = files.select(F.col("file_path").alias("_source_file")).distinct()
+        bronze, silver = self.bronze_orders(), self.wh.read(SILVER_ORDERS)
+        held = self.wh.stage("files_held", bronze.join(named, "_source_file", "left_semi")
+                             .groupBy("_source_file").agg(F.min("_batch_id").alias("_batch_id")))
+        batches = [r[0] for r in held.select("_batch_id").distinct().collect()]
+        touched = silver.join(named, "_source_file", "left_semi").select("order_id")
+        kept = bronze.where(_in_values("_batch_id", batches)).join(named, "_source_file", "left_anti").select(bronze.columns)
+        if rows is not None:
+            fresh = next_batch_id(self.ledger())  # for files that held no row before
+            rows = self.wh.stage("files_now", rows.join(held, "_source_file", "left")
+                                 .withColumn("_batch_id", F.coalesce("_batch_id", F.lit(fresh))).select(bronze.columns))
+            kept, touched = kept.unionByName(rows), touched.union(rows.select("order_id"))
+            batches = sorted({*batches, fresh})
+        touched = self.wh.stage("orders_touched", touched.select(F.col("order_id").alias("_key")).distinct())
+        if touched.isEmpty() and held.isEmpty():
+            return silver
+        self._rewrite_bronze(kept, batches)
+        same = F.col("order_id").eqNullSafe(F.col("_key"))
+        fences = self.bronze_fences()
+        again = S.silver_orders_core(self.bronze_orders().join(touched, same, "left_semi"), self.listing(), fences)
+        others = flag_outside(silver.join(touched, same, "left_anti"), fences, FLAGGED_MEASURES)
+        core = self.wh.stage("silver_orders_clean", others.select(again.columns).unionByName(again))
+        self._replace_silver(S.normalize_orders(core))
+        return self.wh.read(SILVER_ORDERS)
+
 
 # ---- replay of per-file runs ----------------------------------------------------
 
@@ -459,7 +575,8 @@ def replay_jobs(jobs: DeliveryLoads) -> DataFrame:
     silver = jobs.wh.overwrite(SILVER_ORDERS, silver, SILVER_PARTITION)
     bronze = (B.bronze_orders(rows).join(ranked.withColumnRenamed("file_path", "_source_file"), "_source_file")
               .withColumnRenamed("batch_id", "_batch_id").select(*B.BRONZE_ORDER_COLUMNS, "_batch_id"))
-    bronze.write.mode("overwrite").partitionBy("_batch_id").parquet(jobs.wh.path(BRONZE_ORDERS))
+    jobs.wh.overwrite(BRONZE_ORDERS, bronze, "_batch_id")
+    jobs.write_value_counts(jobs.bronze_orders(), [], whole=True)
     jobs.wh.overwrite(LEDGER, ranked.select("file_path", F.current_timestamp().alias("processed_at"),
                                             "batch_id"))
     return silver
