@@ -19,10 +19,9 @@ def tables(request, data_root):
 def test_regression_matches_numpy_least_squares(spark, tables):
     silver = DeliveryLayers(spark, tables).silver_orders
     rows = silver.collect()
-    inputs = models.NUMERIC_FEATURES + models.CATEGORICAL_FEATURES
     train = [r for r in rows if r["is_distance_outlier"] is False and r["is_delivery_time_outlier"] is False
-             and r["delivery_time_min"] is not None and all(r[c] is not None for c in inputs)]
-    levels = {c: sorted({r[c] for r in train}) for c in models.CATEGORICAL_FEATURES}
+             and r["delivery_time_min"] is not None and all(r[c] is not None for c in models.NUMERIC_FEATURES)]
+    levels = {c: sorted({r[c] for r in train}, key=lambda v: (v is not None, v or "")) for c in models.CATEGORICAL_FEATURES}
 
     def features(r):
         x = [1.0] + [float(r[c]) for c in models.NUMERIC_FEATURES]
@@ -35,7 +34,7 @@ def test_regression_matches_numpy_least_squares(spark, tables):
     residuals = y - X @ beta
     assert abs(residuals.sum()) < 1e-6 * len(y)
     got = {r["order_id"]: r["predicted_delivery_time_min"] for r in models.run_delivery_time_regression(spark, tables).collect()}
-    scored = [r for r in rows if all(r[c] is not None for c in inputs)]
+    scored = [r for r in rows if all(r[c] is not None for c in models.NUMERIC_FEATURES)]
     assert len(got) == len(scored)
     for r in scored:
         unseen = any(r[c] not in levels[c] for c in models.CATEGORICAL_FEATURES)

@@ -18,6 +18,7 @@ from tiffin.plans.pipelines import (LAYER_TABLES, LEDGER, DeliveryLoads, TableOr
                                     replay_jobs)
 from tiffin.schemas import ORDER_COLUMNS, SILVER_ORDER_COLUMNS
 from tiffin.sources import tables as TB
+from tiffin.sources.landing import csv_files
 from tiffin.sources.warehouse import Warehouse
 
 
@@ -85,12 +86,12 @@ def table_loads(spark: SparkSession, tables_dir: str, label: str = "loads"):
                          restaurants=read(TB.RESTAURANTS))
 
 
-def _ledger_csv_files(spark, tables_dir):
+def ledger_csv_files(spark, tables_dir):
     ledger = TB.read_table(spark, tables_dir, TB.LEDGER)
     return ledger.where(F.col("file_path").endswith(".csv")).select("file_path").distinct()
 
 
-def _seed_ledger(jobs, spark, tables_dir):
+def seed_ledger(jobs, spark, tables_dir):
     """Start the warehouse ledger from the ledger as the last scheduled load left it."""
     jobs.wh.overwrite(LEDGER, with_batch_ids(TB.read_table(spark, tables_dir, TB.LEDGER)))
 
@@ -111,14 +112,14 @@ def run_layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tables as a full load of the recorded files left them, then one scheduled run."""
     jobs = table_loads(spark, tables_dir, "incremental-load")
-    jobs.full_load(files=_ledger_csv_files(spark, tables_dir))
+    jobs.full_load(files=ledger_csv_files(spark, tables_dir))
     return jobs.incremental_run()
 
 
 def run_incremental_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows appended to bronze for the files the ledger lacks; the ledger gets those paths after."""
     jobs = table_loads(spark, tables_dir, "incremental-bronze")
-    _seed_ledger(jobs, spark, tables_dir)
+    seed_ledger(jobs, spark, tables_dir)
     appended, new_files, batch_id = jobs.incremental_bronze()
     if batch_id is not None:
         jobs.record_files(new_files, batch_id)
@@ -128,7 +129,7 @@ def run_incremental_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_record_processed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger after one run's bronze append recorded its new files with a new batch id."""
     jobs = table_loads(spark, tables_dir, "record-files")
-    _seed_ledger(jobs, spark, tables_dir)
+    seed_ledger(jobs, spark, tables_dir)
     _, new_files, batch_id = jobs.incremental_bronze()
     if batch_id is None:
         return jobs.ledger()
@@ -144,7 +145,7 @@ INCREMENTAL_SILVER_COLUMNS = ["order_id", "restaurant_id", "order_ts", "order_da
 def run_incremental_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver of the recorded files, then the new files' batch cleaned and upserted."""
     jobs = table_loads(spark, tables_dir, "incremental-silver")
-    jobs.full_load(files=_ledger_csv_files(spark, tables_dir))
+    jobs.full_load(files=ledger_csv_files(spark, tables_dir))
     batch, _, batch_id = jobs.incremental_bronze()
     silver = jobs.incremental_silver(batch.drop("_batch_id"))
     return silver.select(*INCREMENTAL_SILVER_COLUMNS)
@@ -170,6 +171,18 @@ def run_reprocess_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.reprocess_silver(jobs.saved_fences()).select(*REPROCESS_COLUMNS)
 
 
+def run_withdraw_landing_files(spark: SparkSession, tables_dir: str, paths: list[str] | None = None) -> DataFrame:
+    """Silver orders after a full load from which the given files, by default all corrections, were taken back."""
+    jobs = table_loads(spark, tables_dir, "withdraw-files")
+    jobs.full_load()
+    if paths is None:
+        name = F.element_at(F.split("file_path", "/"), -1)
+        files = csv_files(TB.read_table(spark, tables_dir, TB.LANDING)).where(name.startswith("corrections_"))
+    else:
+        files = spark.createDataFrame([(p,) for p in paths], "file_path string")
+    return jobs.withdraw_files(files)
+
+
 def run_replay_daily_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final silver after one scheduled run per '.csv' file in arrival order from an empty state."""
     return replay_jobs(table_loads(spark, tables_dir, "replay"))
@@ -187,6 +200,10 @@ FULL_LOAD_SQL = DAILY_SUMMARY_SQL
 REFRESH_GOLD_SQL = DIM_DATE_SQL
 REPROCESS_SILVER_SQL = layers_sql("SELECT " + ", ".join(REPROCESS_COLUMNS) + " FROM silver_orders")
 
+WITHDRAW_LANDING_FILES_SQL = layers_sql(
+    "SELECT " + ", ".join(SILVER_ORDER_COLUMNS) + " FROM silver_orders",
+    ALL_CSV_ROWS + " AND NOT regexp_matches(landing_file, '(^|/)corrections_[^/]*$')")
+
 LAYER_ROW_COUNTS_SQL = layers_sql("""
 SELECT 'bronze_orders' AS table_name, (SELECT count(*) FROM bronze) AS rows
 UNION ALL SELECT 'bronze_reviews', (SELECT count(*) FROM order_reviews)

@@ -2,9 +2,9 @@
 
 Delivery-time regression: ordinary least squares of delivery time on the
 normalized measures and one-hot order conditions. The data never leaves the
-executors: one aggregate pass sums the cross-products (X'X and X'y), which is
-a p x p matrix for p features; the minimum-norm solution of the normal
-equations (a pseudo-inverse of that small matrix) handles collinear features.
+executors: one aggregate pass sums the numbers and their products for each
+combination of conditions, which gives the normal equations; their minimum-norm
+solution (by a pseudo-inverse of that small matrix) handles collinear features.
 Predictions are a Spark expression over the coefficients.
 
 Review sentiment: multinomial naive Bayes with add-one smoothing over word
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.columns import parse_liked
@@ -33,68 +33,58 @@ CATEGORICAL_FEATURES = ["weather", "traffic_level", "vehicle_type", "time_of_day
 TARGET = "delivery_time_min"
 
 
-def _levels(train: DataFrame) -> dict:
-    """Levels of each categorical column seen in training, lowest (text order) first."""
-    stacked = train.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("col"), F.col(c).alias("value")) for c in CATEGORICAL_FEATURES])).alias("e"))
-    rows = stacked.select("e.col", "e.value").distinct().collect()
-    levels = {c: [] for c in CATEGORICAL_FEATURES}
-    for r in rows:
-        levels[r["col"]].append(r["value"])
-    return {c: sorted(v, key=lambda x: (x is not None, x or "")) for c, v in levels.items()}
+def _matches(column: str, value: str | None) -> Column:
+    return F.col(column).eqNullSafe(F.lit(value))
 
 
 def feature_columns(levels: dict) -> list:
     """(name, expression) per feature: intercept, numerics, then one indicator per non-base level."""
     feats = [("intercept", F.lit(1.0))]
     feats += [(c, F.col(c).cast("double")) for c in NUMERIC_FEATURES]
-    for c in CATEGORICAL_FEATURES:
-        for v in levels[c][1:]:
-            feats.append((f"{c}={v}", F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))))
-    return feats
+    return feats + [(f"{c}={v}", _matches(c, v).cast("double")) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
 
 
 def fit_least_squares(silver: DataFrame) -> tuple[list, np.ndarray, dict]:
-    """Fit on training rows (both flags false, no NULL input); returns (names, coefficients, levels)."""
-    inputs = [TARGET] + NUMERIC_FEATURES + CATEGORICAL_FEATURES
+    """Fit on training rows (both flags false, no NULL number); returns (names, coefficients, levels).
+
+    NULL is a category value like any other, the lowest. Rows are summed for each combination
+    of category values on the cluster; these few sums give the normal equations.
+    """
     train = silver.where((F.col("is_distance_outlier") == F.lit(False))
-                         & (F.col("is_delivery_time_outlier") == F.lit(False)))
-    for c in inputs:
-        train = train.where(F.col(c).isNotNull())
-    levels = _levels(train)
-    feats = feature_columns(levels)
-    exprs = [e for _, e in feats]
-    y = F.col(TARGET).cast("double")
-    p = len(feats)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(exprs[i] * exprs[j]).alias(f"g_{i}_{j}"))
-        aggs.append(F.sum(exprs[i] * y).alias(f"b_{i}"))
-    row = train.agg(*aggs).first()
-    gram = np.zeros((p, p))
-    rhs = np.zeros(p)
-    for i in range(p):
-        rhs[i] = row[f"b_{i}"] or 0.0
-        for j in range(i, p):
-            gram[i, j] = gram[j, i] = row[f"g_{i}_{j}"] or 0.0
-    coef = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ rhs
-    return [n for n, _ in feats], coef, levels
+                         & (F.col("is_delivery_time_outlier") == F.lit(False))).dropna(subset=[TARGET, *NUMERIC_FEATURES])
+    numbers = [F.col(c).cast("double") for c in [*NUMERIC_FEATURES, TARGET]]
+    k = len(NUMERIC_FEATURES)
+    products = [F.sum(a * b).alias(f"p{i}_{j}") for i, a in enumerate(numbers) for j, b in enumerate(numbers)]
+    rows = train.groupBy(*CATEGORICAL_FEATURES).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(numbers)], *products).collect()
+    levels = {c: sorted({r[c] for r in rows}, key=lambda v: (v is not None, v or "")) for c in CATEGORICAL_FEATURES}
+    # One line for each combination: which indicators are 1 there (the intercept always is).
+    ones = np.array([[1.0] + [float(r[c] == v) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
+                     for r in rows]).reshape(len(rows), -1)
+    count = np.array([float(r["n"]) for r in rows])
+    sums = np.array([[r[f"s{i}"] for i in range(k + 1)] for r in rows]).reshape(-1, k + 1)
+    crossed = np.array([[[r[f"p{i}_{j}"] for j in range(k + 1)] for i in range(k + 1)] for r in rows]
+                       ).reshape(-1, k + 1, k + 1).sum(axis=0)
+    mixed = ones.T @ sums
+    gram = np.block([[ones.T @ (ones * count[:, None]), mixed[:, :k]], [mixed[:, :k].T, crossed[:k, :k]]])
+    coef = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ np.append(mixed[:, k], crossed[:k, k])
+    inner = ones.shape[1]
+    coef = np.concatenate([coef[:1], coef[inner:], coef[1:inner]])  # the intercept, numbers, indicators
+    return [n for n, _ in feature_columns(levels)], coef, levels
 
 
 def predict(silver: DataFrame, coef: np.ndarray, levels: dict) -> DataFrame:
-    """Fitted delivery time for every order with non-NULL inputs; NULL for unseen categories."""
-    feats = feature_columns(levels)
-    value = F.lit(0.0)
-    for (_, expr), b in zip(feats, coef):
+    """Fitted delivery time for every order with non-NULL numbers; NULL for categories unseen in training."""
+    value, seen = F.lit(0.0), F.lit(True)
+    for (_, expr), b in zip(feature_columns(levels), coef):
         value = value + expr * F.lit(float(b))
-    seen = F.lit(True)
     for c in CATEGORICAL_FEATURES:
-        seen = seen & F.col(c).isin(*levels[c]) if levels[c] else F.lit(False)
-    rows = silver
-    for c in NUMERIC_FEATURES + CATEGORICAL_FEATURES:
-        rows = rows.where(F.col(c).isNotNull())
-    return rows.select("order_id", F.when(seen, value).alias("predicted_delivery_time_min"))
+        known = F.lit(False)
+        for v in levels[c]:
+            known = known | _matches(c, v)
+        seen = seen & known
+    return silver.dropna(subset=NUMERIC_FEATURES).select(
+        "order_id", F.when(seen, value).alias("predicted_delivery_time_min"))
 
 
 def tokens(text_col: str = "review_text_clean"):

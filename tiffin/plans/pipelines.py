@@ -272,10 +272,12 @@ class DeliveryLoads:
             return
         ledger = self.ledger()
         latest = next_batch_id(ledger) - 1
+        if not latest:
+            return  # the first load replaces the ledger whole
         loaded = (self.wh.read(BRONZE_ORDERS).where(F.col("_batch_id") == latest)
                   .select(F.col("_source_file").alias("file_path")).distinct())
         missing = self.wh.stage("unrecorded", loaded.join(ledger.select("file_path"), "file_path", "left_anti"))
-        if latest and not missing.isEmpty():
+        if not missing.isEmpty():
             self._write_ledger(missing, latest)
 
     def recover(self) -> None:
@@ -516,7 +518,7 @@ def replay_file_batches(rows: DataFrame, listing: DataFrame, stage) -> DataFrame
         Window.orderBy("modified_at", "file_path")).alias("_file_rank"))
     tagged = stage("replay_rows", rows.join(
         ranks.withColumnRenamed("file_path", "landing_file"), "landing_file"))
-    fences = _running_fences(tagged)
+    fences = running_fences(tagged)
     fence_rows = tagged.sparkSession.createDataFrame(
         [(k, *v) for k, v in fences.items()],
         "_file_rank int, _d_lo double, _d_hi double, _t_lo double, _t_hi double")
@@ -546,7 +548,7 @@ def replay_file_batches(rows: DataFrame, listing: DataFrame, stage) -> DataFrame
                        "is_distance_outlier", "is_delivery_time_outlier", *norms)
 
 
-def _running_fences(tagged: DataFrame) -> dict:
+def running_fences(tagged: DataFrame) -> dict:
     """IQR fences over the rows of files 1..k for every file rank k: ``{k: (d_lo, d_hi, t_lo, t_hi)}``."""
     measures = list(FLAGGED_MEASURES)
     ranks = [r[0] for r in tagged.select("_file_rank").distinct().collect()]
