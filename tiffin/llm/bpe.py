@@ -26,7 +26,7 @@ from tiffin.llm.batches import binary_array, bounds_of, gather, in_runs, runs, s
 WORDS_AT_ONCE = 400_000
 
 #: Bytes of text whose distinct words are encoded together.
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 12 << 20
 
 #: The library's own composition of characters: Python's knows other combining marks.
 NFC = normalizers.NFC()
