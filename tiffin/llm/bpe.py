@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +32,9 @@ ENCODED_BYTES = 12 << 20
 #: The library's own composition of characters: Python's knows other combining marks.
 NFC = normalizers.NFC()
 
+#: Words without one compose alike in both, and Python is faster.
+MARK = regex.compile(r"\p{M}")
+
 NO_RANK = np.int64(1) << 40
 
 
@@ -113,7 +117,8 @@ class WordBpe:
         """Token ids of texts without ASCII white space or special tokens."""
         if not pieces:
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
-        text = NFC.normalize_str("\n".join(pieces))
+        text = "\n".join([x if x.isascii() or (not MARK.search(x) and unicodedata.is_normalized("NFC", x))
+                          else NFC.normalize_str(x) for x in pieces])
         # Lower-case each letter by itself: only the final sigma depends on its neighbours.
         found = pa.array(self.pattern.findall(text.replace("Σ", "σ").lower()), pa.string()).dictionary_encode()
         codes, distinct = found.indices.to_numpy(zero_copy_only=False), found.dictionary
