@@ -35,6 +35,9 @@ NFC = normalizers.NFC()
 #: Words without one compose alike in both, and Python is faster.
 MARK = regex.compile(r"\p{M}")
 
+#: Distinct words that are merged together; their symbols take many times the words' size.
+MERGED_WORDS = 1 << 14
+
 NO_RANK = np.int64(1) << 40
 
 
@@ -131,6 +134,10 @@ class WordBpe:
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words without ASCII white space; special tokens may stand within them."""
+        if len(words) > MERGED_WORDS:
+            parts = [self.encode_words(words.slice(at, MERGED_WORDS)) for at in range(0, len(words), MERGED_WORDS)]
+            return (np.concatenate([ids for ids, _ in parts]),
+                    bounds_of(np.concatenate([np.diff(bounds) for _, bounds in parts])))
         marked = pc.match_substring_regex(words, "|".join(map(regex.escape, self.special)))
         if not pc.any(marked).as_py():
             return self.encode_pieces(words.to_pylist())
