@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from tiffin.sources.landing import read_review_export
+from tiffin.schemas import ORDER_COLUMNS
+from tiffin.sources.landing import read_review_export, wrong_headers
 from tiffin.sources.warehouse import Warehouse
 
 # Made-up review export: commas, doubled quotes, line breaks, padding, empty and missing values.
@@ -79,3 +80,17 @@ def test_order_file_with_reordered_header_fails(spark, tmp_path):
     _land_orders(root, "orders_b.csv", swapped, "2.5,1,Clear,Low,Morning,Bike,10,1.0,20,7,2024-01-05 08:00:00\n")
     with pytest.raises(Exception):
         read_order_files(spark, root, ["landing/orders/orders_b.csv"]).collect()
+
+
+def test_wrong_headers_are_told_by_name_and_order(spark, tmp_path):
+    good = ",".join(ORDER_COLUMNS)
+    swapped = ",".join([ORDER_COLUMNS[1], ORDER_COLUMNS[0], *ORDER_COLUMNS[2:]])
+    files = {"good.csv": good + "\n1,2\n", "dos.csv": good + "\r\n", "blank first.csv": "\n" + good + "\n", "empty.csv": "",
+             "quoted.csv": ",".join(f'"{c}"' for c in ORDER_COLUMNS), "swapped.csv": swapped + "\n" + good + "\n",
+             "short.csv": good.rpartition(",")[0], "case.csv": good.replace("weather", "Weather"),
+             "extra.csv": good + ",tip,\n", "log.txt": "no header"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, newline="")
+    got = {r[0]: tuple(r)[1:] for r in wrong_headers(spark, str(tmp_path), [""]).collect()}
+    assert got == {"swapped.csv": ([], []), "short.csv": (["order_ts"], []), "case.csv": (["weather"], ["Weather"]),
+                   "extra.csv": ([], ["tip", ""])}

@@ -8,6 +8,8 @@ Tables live in a :class:`~tiffin.sources.warehouse.Warehouse`:
 * An upsert into ``silver_orders`` is staged and logged in ``silver_changes``
   before the table is touched. A run that stops half-way leaves the log entry;
   the next run applies the staged rows again and refreshes gold for their days.
+* An order file with a wrong header is listed in ``rejected_files`` and kept out of
+  the load. The ledger doesn't hold it, so the next run looks at it again.
 * ``processed_files`` (the ledger) is written last in every run, so a run that
   fails earlier is simply redone by the next one.
 
@@ -54,6 +56,7 @@ FENCES = "profile_fences"
 VALUE_COUNTS = "profile_value_counts"
 CHANGES = "silver_changes"
 BRONZE_REWRITE = "bronze_rewrite"
+REJECTED = "rejected_files"
 
 #: One row for each state that a silver change reaches: staged, silver, gold.
 CHANGE_SCHEMA = "change string, state string, days array<date>"
@@ -61,6 +64,9 @@ CHANGE_SCHEMA = "change string, state string, days array<date>"
 #: The staged rows and batch ids of a bronze rewrite that has not finished; no row otherwise.
 REWRITE_SCHEMA = "rows string, batches array<long>"
 
+#: Order files that were set aside, with the declared columns they lack and the others they have.
+REJECTED_SCHEMA = "file_path string, missing_columns array<string>, unexpected_columns array<string>, rejected_at timestamp"
+
 #: Silver orders are partitioned by order day and the fact by date key, so an
 #: incremental run rewrites only the days it touches.
 SILVER_PARTITION = "order_date"
@@ -93,6 +99,9 @@ class TableOrderSource:
         wanted = files.select(F.col("file_path").alias("landing_file"))
         return self.landed.join(wanted, "landing_file", "left_semi").select(*ORDER_COLUMNS, "landing_file")
 
+    def wrong_headers(self, files: DataFrame | None) -> None:
+        """Landed rows have no headers any more."""
+
 
 class CsvOrderSource:
     """Order rows read from the CSV files of a landing folder under a storage root."""
@@ -107,9 +116,15 @@ class CsvOrderSource:
         return L.read_order_folder(self.spark, self.root, ORDERS_FOLDER)
 
     def rows(self, files: DataFrame) -> DataFrame:
+        return L.read_order_files(self.spark, self.root, self._paths(files))
+
+    def wrong_headers(self, files: DataFrame | None) -> DataFrame:
+        """Those of the files, by default of the whole folder, whose header is wrong, and how."""
+        return L.wrong_headers(self.spark, self.root, [ORDERS_FOLDER] if files is None else self._paths(files))
+
+    def _paths(self, files: DataFrame) -> list[str]:
         # The new files of one run are few; the rows themselves never reach the driver.
-        paths = sorted(r["file_path"] for r in files.select("file_path").collect())
-        return L.read_order_files(self.spark, self.root, paths)
+        return sorted(r["file_path"] for r in files.select("file_path").collect())
 
 
 def _observed_write(write: Callable[[DataFrame], DataFrame], name: str, df: DataFrame,
@@ -280,11 +295,11 @@ class DeliveryLoads:
         if not missing.isEmpty():
             self._write_ledger(missing, latest)
 
-    def recover(self) -> None:
+    def recover(self, with_gold: bool = True) -> None:
         """Finish whatever a failed run left half-way in bronze, silver, gold or the ledger."""
         self._finish_rewrite()
         self._apply_changes()
-        if self._changes_without("gold"):
+        if with_gold and self._changes_without("gold"):
             self.refresh_gold(days=[])
         self._complete_ledger()
 
@@ -298,9 +313,11 @@ class DeliveryLoads:
         counts = self.row_counts
         listing = self.listing()
         if files is None:
-            files = L.csv_files(listing).select("file_path")
-            rows = self.orders.all_rows(listing)
+            every = L.csv_files(listing).select("file_path")
+            files = self._set_aside(every, whole=True)
+            rows = self.orders.all_rows(listing) if files is every else self.orders.rows(files)
         else:
+            files = self._set_aside(files)
             rows = self.orders.rows(files)
         self.write_bronze_batch(B.bronze_orders(rows), 0, whole=True)
         _observed_write(lambda d: self.wh.overwrite(BRONZE_REVIEWS, d), BRONZE_REVIEWS,
@@ -334,15 +351,57 @@ class DeliveryLoads:
 
     # ---- incremental -------------------------------------------------------------
 
-    def incremental_bronze(self) -> tuple[DataFrame, DataFrame, int | None]:
+    def _set_aside(self, files: DataFrame, whole: bool = False) -> DataFrame:
+        """List the files with a wrong header as rejected, and return the others.
+
+        A file leaves the list when it is looked at again with the right header, or is gone.
+        ``whole`` tells that these are all files of the landing folder.
+        """
+        if files.isEmpty():
+            return files
+        wrong = self.orders.wrong_headers(None if whole else files)
+        if wrong is None:
+            return files
+        wrong = self.wh.stage("wrong_headers", wrong)
+        listed = self.rejected_files()
+        if wrong.isEmpty() and listed.isEmpty():
+            return files
+        others = (listed.join(files.select("file_path"), "file_path", "left_anti")
+                  .join(self.listing().select("file_path"), "file_path", "left_semi"))
+        self.wh.replace(REJECTED, others.unionByName(wrong.withColumn("rejected_at", F.current_timestamp())))
+        return self.wh.stage("well_formed", files.join(wrong, "file_path", "left_anti"))
+
+    def rejected_files(self) -> DataFrame:
+        return self.wh.read_or_empty(REJECTED, T._parse_datatype_string(REJECTED_SCHEMA))
+
+    def file_outcomes(self) -> DataFrame:
+        """What became of each order file: loaded or rejected and why, its bronze rows and its current orders."""
+        def per_file(table: str, name: str) -> DataFrame:
+            return self.wh.read(table).groupBy(F.col("_source_file").alias("file_path")).agg(F.count(F.lit(1)).alias(name))
+
+        files = self.ledger().select("file_path").distinct().join(
+            self.rejected_files().withColumn("status", F.lit("rejected")), "file_path", "full")
+        nothing = F.array().cast("array<string>")
+        return (files.join(per_file(BRONZE_ORDERS, "bronze_rows"), "file_path", "left")
+                .join(per_file(SILVER_ORDERS, "current_orders"), "file_path", "left")
+                .select("file_path", F.coalesce("status", F.lit("loaded")).alias("status"),
+                        *[F.coalesce(c, nothing).alias(c) for c in ("missing_columns", "unexpected_columns")],
+                        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("bronze_rows", "current_orders")]))
+
+    def incremental_bronze(self, arrived: DataFrame | None = None) -> tuple[DataFrame, DataFrame, int | None]:
         """Append the rows of unseen '.csv' files as a new bronze batch.
 
-        Returns (appended rows, new files, batch id); nothing is written when no
-        file is new. The ledger is not written here; see :meth:`record_files`.
+        With ``arrived`` (file_path) only these are taken, and files set aside before that
+        have the right header now. Returns (appended rows, new files, batch id); nothing is
+        written when no file is new. The ledger is not written here; see :meth:`record_files`.
         """
         listing = self.listing()
         ledger = self.ledger()
-        new_files = new_landing_files(listing, ledger).select("file_path", "modified_at").cache()
+        new_files = new_landing_files(listing, ledger).select("file_path", "modified_at")
+        if arrived is not None:
+            due = arrived.select("file_path").union(self.rejected_files().select("file_path"))
+            new_files = new_files.join(due, "file_path", "left_semi")
+        new_files = self._set_aside(new_files.cache())
         if new_files.isEmpty():
             new_files.unpersist()
             unread = self.spark.createDataFrame([], T.StructType(
@@ -411,18 +470,25 @@ class DeliveryLoads:
         failed before is finished first: files it had not recorded are loaded again, in its place.
         """
         self.recover()
-        batch, new_files, batch_id = self.incremental_bronze()
-        if batch_id is None:
-            return self.daily_summary()
-        self.incremental_silver(batch.drop("_batch_id"))
-        if self.last_touched_days:
-            # A batch without rows (header-only files) leaves silver and gold as they were.
-            self.refresh_gold(days=self.last_touched_days)
-        self.record_files(new_files, batch_id)
-        new_files.unpersist()
-        self.wh.drop_staged()
+        self.load_new_files()
         return self.daily_summary()
 
+    def load_new_files(self, arrived: DataFrame | None = None, with_gold: bool = True) -> None:
+        """Take unrecorded files, or those of them that ``arrived`` (file_path), through all layers.
+
+        Scheduled runs and the file stream both load this way, so they can take turns on the
+        same tables: a file that either has recorded is not loaded again.
+        """
+        batch, new_files, batch_id = self.incremental_bronze(arrived)
+        if batch_id is not None:
+            if not batch.isEmpty():  # header-only files leave silver and gold as they were
+                self.incremental_silver(batch.drop("_batch_id"))
+                if with_gold:
+                    self.refresh_gold(days=self.last_touched_days)
+            self.record_files(new_files, batch_id)
+            new_files.unpersist()
+        self.wh.drop_staged()
+
     def reprocess_silver(self, fences: dict) -> DataFrame:
         """Clean all of bronze again with the given fences and upsert it into silver.
 
@@ -462,6 +528,7 @@ class DeliveryLoads:
         recorded = self.ledger().groupBy("file_path").agg(F.max("processed_at").alias("processed_at"))
         edited = self.wh.stage("edited_files", L.csv_files(self.listing()).join(recorded, "file_path")
                                .where("modified_at > processed_at").select("file_path"))
+        edited = self._set_aside(edited)
         if edited.isEmpty():
             return self.wh.read(SILVER_ORDERS)
         silver = self._replace_files(edited, B.bronze_orders(self.orders.rows(edited)))

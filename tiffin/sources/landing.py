@@ -65,6 +65,23 @@ def read_order_files(spark: SparkSession, root: str, relative_paths: list[str])
     return df.select(*ORDER_FILE_SCHEMA.fieldNames(), relative_file_path(root).alias("landing_file"))
 
 
+def wrong_headers(spark: SparkSession, root: str, relative_paths: list[str]) -> DataFrame:
+    """Order files (or those of a folder) whose header is not exactly the declared columns.
+
+    Rows are (file_path, missing_columns, unexpected_columns); both lists are empty where columns
+    are out of order or repeated. A file without a line of text has no header to be wrong.
+    """
+    lines = spark.read.option("pathGlobFilter", "*.csv").text([full_path(root, p) for p in relative_paths])
+    first = (lines.where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != ""))
+             .select(relative_file_path(root).alias("file_path"), "value", F.monotonically_increasing_id().alias("place"))
+             .groupBy("file_path").agg(F.min_by("value", "place").alias("header")))
+    declared = F.array(*map(F.lit, ORDER_FILE_SCHEMA.fieldNames()))
+    names = F.transform(F.split("header", ",", -1), lambda name: F.regexp_replace(name, '^"(.*)"$', "$1"))
+    return first.select("file_path", names.alias("names")).where(F.col("names") != declared).select(
+        "file_path", F.array_except(declared, "names").alias("missing_columns"),
+        F.array_except("names", declared).alias("unexpected_columns"))
+
+
 def read_order_folder(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Order rows of every '.csv' file in a landing folder; other names are ignored.
 
