@@ -45,6 +45,35 @@ def test_regression_matches_numpy_least_squares(spark, tables):
             assert abs(g - want) < 1e-6 * max(1.0, abs(want))
 
 
+def test_backtest_fits_each_day_to_earlier_days(spark, tables):
+    rows = [r for r in DeliveryLayers(spark, tables).silver_orders.collect() if r["order_date"] is not None
+            and r["delivery_time_min"] is not None and all(r[c] is not None for c in models.NUMERIC_FEATURES)]
+    want = {}
+    for day in {r["order_date"] for r in rows}:
+        train = [r for r in rows if r["order_date"] < day and r["is_distance_outlier"] is False
+                 and r["is_delivery_time_outlier"] is False]
+        levels = [{r[c] for r in train} for c in models.CATEGORICAL_FEATURES]
+        lowest = [min(v, key=lambda x: (x is not None, x or ""), default=None) for v in levels]
+        known = [r for r in rows if r["order_date"] == day
+                 and all(r[c] in v for c, v in zip(models.CATEGORICAL_FEATURES, levels))]
+        if not (train and known):
+            continue
+
+        def features(r):
+            return [1.0, *[float(r[c]) for c in models.NUMERIC_FEATURES],
+                    *[float(r[c] == x) for c, v, low in zip(models.CATEGORICAL_FEATURES, levels, lowest)
+                      for x in v if x != low]]
+        y = np.array([float(r["delivery_time_min"]) for r in train])
+        beta, *_ = np.linalg.lstsq(np.array([features(r) for r in train]), y, rcond=None)
+        actual = np.array([float(r["delivery_time_min"]) for r in known])
+        want[day] = (len(train), len(known), np.abs(actual - np.array([features(r) for r in known]) @ beta).mean(),
+                     np.abs(actual - y.mean()).mean())
+    got = {r["order_date"]: tuple(r)[1:] for r in models.run_delivery_time_backtest(spark, tables).collect()}
+    assert got.keys() == want.keys() and want
+    for day, figures in want.items():
+        assert got[day] == pytest.approx(figures, rel=1e-5), day
+
+
 def test_naive_bayes_matches_brute_force(spark, tables):
     reviews = DeliveryLayers(spark, tables).silver_reviews.collect()
     word = re.compile(r"[^\W\d_]+")

@@ -8,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same, normalized_rows
-from tiffin.plans import factors, loads, revisions
+from tiffin.plans import factors, loads, revisions, vehicles
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("run,sql", [
     (factors.run_delivery_time_factors, factors.DELIVERY_TIME_FACTORS_SQL),
-    (loads.run_withdraw_landing_files, loads.WITHDRAW_LANDING_FILES_SQL)], ids=["factors", "withdraw"])
+    (loads.run_withdraw_landing_files, loads.WITHDRAW_LANDING_FILES_SQL),
+    (vehicles.run_vehicle_like_for_like, vehicles.VEHICLE_LIKE_FOR_LIKE_SQL)], ids=["factors", "withdraw", "vehicles"])
 def test_result_matches_sql(spark, data_root, scale, run, sql):
     assert_same(run(spark, f"{data_root}/{scale}"), sql, f"{data_root}/{scale}", digits=7)
 

@@ -44,32 +44,45 @@ def feature_columns(levels: dict) -> list:
     return feats + [(f"{c}={v}", _matches(c, v).cast("double")) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
 
 
-def fit_least_squares(silver: DataFrame) -> tuple[list, np.ndarray, dict]:
-    """Fit on training rows (both flags false, no NULL number); returns (names, coefficients, levels).
+def training_sums(silver: DataFrame, *by: str) -> DataFrame:
+    """Sums of the numbers and their products over training rows (both flags false, no NULL number).
 
-    NULL is a category value like any other, the lowest. Rows are summed for each combination
-    of category values on the cluster; these few sums give the normal equations.
+    There is a row for each combination of category values, and of the columns ``by``; ``sums``
+    holds the count, the sums of the numbers and then those of all products. These few
+    rows are all that a fit needs.
     """
     train = silver.where((F.col("is_distance_outlier") == F.lit(False))
                          & (F.col("is_delivery_time_outlier") == F.lit(False))).dropna(subset=[TARGET, *NUMERIC_FEATURES])
     numbers = [F.col(c).cast("double") for c in [*NUMERIC_FEATURES, TARGET]]
+    terms = [F.lit(1.0), *numbers, *[a * b for a in numbers for b in numbers]]
+    return train.groupBy(*by, *CATEGORICAL_FEATURES).agg(F.array(*map(F.sum, terms)).alias("sums"))
+
+
+def solve_least_squares(combinations: list[tuple], sums: np.ndarray) -> tuple[np.ndarray, dict]:
+    """Coefficients and category levels from the combinations of category values and their training sums.
+
+    NULL is a category value like any other, the lowest. Where features are collinear, the solution has the least norm.
+    """
+    levels = {c: sorted({values[i] for values in combinations}, key=lambda v: (v is not None, v or ""))
+              for i, c in enumerate(CATEGORICAL_FEATURES)}
     k = len(NUMERIC_FEATURES)
-    products = [F.sum(a * b).alias(f"p{i}_{j}") for i, a in enumerate(numbers) for j, b in enumerate(numbers)]
-    rows = train.groupBy(*CATEGORICAL_FEATURES).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(numbers)], *products).collect()
-    levels = {c: sorted({r[c] for r in rows}, key=lambda v: (v is not None, v or "")) for c in CATEGORICAL_FEATURES}
     # One line for each combination: which indicators are 1 there (the intercept always is).
-    ones = np.array([[1.0] + [float(r[c] == v) for c in CATEGORICAL_FEATURES for v in levels[c][1:]]
-                     for r in rows]).reshape(len(rows), -1)
-    count = np.array([float(r["n"]) for r in rows])
-    sums = np.array([[r[f"s{i}"] for i in range(k + 1)] for r in rows]).reshape(-1, k + 1)
-    crossed = np.array([[[r[f"p{i}_{j}"] for j in range(k + 1)] for i in range(k + 1)] for r in rows]
-                       ).reshape(-1, k + 1, k + 1).sum(axis=0)
-    mixed = ones.T @ sums
+    ones = np.array([[1.0] + [float(values[i] == v) for i, c in enumerate(CATEGORICAL_FEATURES) for v in levels[c][1:]]
+                     for values in combinations]).reshape(len(combinations), -1)
+    count, totals = sums[:, 0], sums[:, 1:k + 2]
+    crossed = sums[:, k + 2:].sum(axis=0).reshape(k + 1, k + 1)
+    mixed = ones.T @ totals
     gram = np.block([[ones.T @ (ones * count[:, None]), mixed[:, :k]], [mixed[:, :k].T, crossed[:k, :k]]])
     coef = np.linalg.pinv(gram, rcond=1e-12, hermitian=True) @ np.append(mixed[:, k], crossed[:k, k])
     inner = ones.shape[1]
-    coef = np.concatenate([coef[:1], coef[inner:], coef[1:inner]])  # the intercept, numbers, indicators
+    return np.concatenate([coef[:1], coef[inner:], coef[1:inner]]), levels  # the intercept, numbers, indicators
+
+
+def fit_least_squares(silver: DataFrame) -> tuple[list, np.ndarray, dict]:
+    """Fit on all training rows; returns (names, coefficients, levels)."""
+    rows = training_sums(silver).collect()
+    coef, levels = solve_least_squares([tuple(r[c] for c in CATEGORICAL_FEATURES) for r in rows],
+                                       np.array([r["sums"] for r in rows]).reshape(len(rows), -1))
     return [n for n, _ in feature_columns(levels)], coef, levels
 
 
@@ -87,6 +100,61 @@ def predict(silver: DataFrame, coef: np.ndarray, levels: dict) -> DataFrame:
         "order_id", F.when(seen, value).alias("predicted_delivery_time_min"))
 
 
+#: A model as columns: the numbers' weights (the intercept first) and the effect of each category value, named by _level_key.
+MODEL_SCHEMA = ("order_date date, training_orders bigint, baseline double, weights array<double>, "
+                "effects array<map<string,double>>")
+
+
+def _level_key(value: str | None) -> str:
+    """A map key for a category value; maps take no NULL."""
+    return "" if value is None else "=" + value
+
+
+def daily_models(silver: DataFrame) -> list[tuple]:
+    """For each order date the model and the mean of the training rows of all earlier dates; rows of MODEL_SCHEMA.
+
+    The sums of each date are added to those of the dates before it, so no order is read twice.
+    """
+    dated = silver.where(F.col("order_date").isNotNull())
+    of_day: dict = {r[0]: [] for r in dated.select("order_date").distinct().collect()}
+    for r in training_sums(dated, "order_date").collect():
+        of_day[r["order_date"]].append((tuple(r[c] for c in CATEGORICAL_FEATURES), np.array(r["sums"])))
+    models, upto = [], {}
+    for day in sorted(of_day):
+        if upto:
+            sums = np.stack(list(upto.values()))
+            coef, levels = solve_least_squares(list(upto), sums)
+            k = 1 + len(NUMERIC_FEATURES)
+            indicators = iter(coef[k:].tolist())
+            effects = [{_level_key(v): next(indicators) if i else 0.0 for i, v in enumerate(levels[c])}
+                       for c in CATEGORICAL_FEATURES]
+            n, target = sums[:, 0].sum(), sums[:, k].sum()
+            models.append((day, int(n), float(target / n), coef[:k].tolist(), effects))
+        for values, sums in of_day[day]:
+            upto[values] = upto.get(values, 0.0) + sums
+    return models
+
+
+def backtest(silver: DataFrame) -> DataFrame:
+    """Per order date: how far predictions from earlier dates alone were off, beside always promising the mean.
+
+    Orders with a NULL number or a category value that no earlier training row had are left out,
+    and dates without a predicted order or an earlier training row.
+    """
+    models = F.broadcast(silver.sparkSession.createDataFrame(daily_models(silver), MODEL_SCHEMA))  # a row for each date
+    value = F.col("weights")[0]
+    for i, c in enumerate(NUMERIC_FEATURES):
+        value = value + F.col("weights")[i + 1] * F.col(c)
+    for i, c in enumerate(CATEGORICAL_FEATURES):
+        value = value + F.try_element_at(F.col("effects")[i], F.coalesce(F.concat(F.lit("="), c), F.lit("")))
+    predicted = (silver.dropna(subset=[TARGET, *NUMERIC_FEATURES]).join(models, "order_date")
+                 .withColumn("predicted", value).where(F.col("predicted").isNotNull()))
+    return predicted.groupBy("order_date").agg(
+        F.first("training_orders").alias("training_orders"), F.count(F.lit(1)).alias("orders"),
+        F.avg(F.abs(F.col(TARGET) - F.col("predicted"))).alias("mean_abs_error_min"),
+        F.avg(F.abs(F.col(TARGET) - F.col("baseline"))).alias("baseline_mean_abs_error_min"))
+
+
 def tokens(text_col: str = "review_text_clean"):
     """Maximal runs of Unicode letters, repeats kept."""
     return F.regexp_extract_all(F.col(text_col), F.lit(r"(\p{L}+)"), 1)
@@ -150,6 +218,11 @@ def run_delivery_time_regression(spark: SparkSession, tables_dir: str) -> DataFr
     return predict(silver, coef, levels)
 
 
+def run_delivery_time_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's delivery times as predicted from earlier days only."""
+    return backtest(DeliveryLayers(spark, tables_dir).silver_orders)
+
+
 def run_review_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train naive Bayes on labelled silver reviews and score every review."""
     return naive_bayes_scores(DeliveryLayers(spark, tables_dir).silver_reviews)
