@@ -57,6 +57,7 @@ VALUE_COUNTS = "profile_value_counts"
 CHANGES = "silver_changes"
 BRONZE_REWRITE = "bronze_rewrite"
 REJECTED = "rejected_files"
+REVIEWS_REWRITE = "reviews_rewrite"
 
 #: One row for each state that a silver change reaches: staged, silver, gold.
 CHANGE_SCHEMA = "change string, state string, days array<date>"
@@ -64,6 +65,9 @@ CHANGE_SCHEMA = "change string, state string, days array<date>"
 #: The staged rows and batch ids of a bronze rewrite that has not finished; no row otherwise.
 REWRITE_SCHEMA = "rows string, batches array<long>"
 
+#: The staged rows of a change to silver reviews that gold does not show yet, and its days; no row otherwise.
+REVIEWS_SCHEMA = "rows string, days array<date>"
+
 #: Order files that were set aside, with the declared columns they lack and the others they have.
 REJECTED_SCHEMA = "file_path string, missing_columns array<string>, unexpected_columns array<string>, rejected_at timestamp"
 
@@ -299,6 +303,7 @@ class DeliveryLoads:
         """Finish whatever a failed run left half-way in bronze, silver, gold or the ledger."""
         self._finish_rewrite()
         self._apply_changes()
+        self._finish_reviews()
         if with_gold and self._changes_without("gold"):
             self.refresh_gold(days=[])
         self._complete_ledger()
@@ -330,7 +335,9 @@ class DeliveryLoads:
         self._save_fences(fences)
         core = self.wh.stage("silver_orders_clean", S.silver_orders_core(bronze, listing, fences))
         # The tables are rebuilt whole, so nothing that an earlier run left unfinished applies any more.
-        self.wh.overwrite(CHANGES, self.spark.createDataFrame([], CHANGE_SCHEMA))
+        for unfinished, schema in ((CHANGES, CHANGE_SCHEMA), (BRONZE_REWRITE, REWRITE_SCHEMA), (REVIEWS_REWRITE, REVIEWS_SCHEMA)):
+            if unfinished == CHANGES or self.wh.exists(unfinished):
+                self.wh.overwrite(unfinished, self.spark.createDataFrame([], schema))
         _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
                         S.normalize_orders(core), counts)
         _observed_write(lambda d: self.wh.overwrite(SILVER_RESTAURANTS, d), SILVER_RESTAURANTS,
@@ -401,9 +408,9 @@ class DeliveryLoads:
         if arrived is not None:
             due = arrived.select("file_path").union(self.rejected_files().select("file_path"))
             new_files = new_files.join(due, "file_path", "left_semi")
-        new_files = self._set_aside(new_files.cache())
+        # Stored, as the ledger that it is read from changes before the run ends.
+        new_files = self._set_aside(self.wh.stage("new_files", new_files))
         if new_files.isEmpty():
-            new_files.unpersist()
             unread = self.spark.createDataFrame([], T.StructType(
                 [*ORDER_FILE_SCHEMA.fields, T.StructField("landing_file", T.StringType())]))
             nothing = B.bronze_orders(unread).withColumn("_batch_id", F.lit(None).cast("long"))
@@ -486,7 +493,6 @@ class DeliveryLoads:
                 if with_gold:
                     self.refresh_gold(days=self.last_touched_days)
             self.record_files(new_files, batch_id)
-            new_files.unpersist()
         self.wh.drop_staged()
 
     def reprocess_silver(self, fences: dict) -> DataFrame:
@@ -508,6 +514,37 @@ class DeliveryLoads:
         self._change_silver(rows, [r[0] for r in days.distinct().collect()])
         self.refresh_gold()
 
+    # ---- a newer review export -----------------------------------------------------
+
+    def refresh_reviews(self) -> DataFrame:
+        """Take the review export as it is now into silver reviews and gold; return the daily summary.
+
+        A review replaces the silver one of the same id; none is deleted. Gold is refreshed for
+        the days of orders whose reviews changed. The same export again changes neither.
+        """
+        self.recover()
+        bronze = self.wh.overwrite(BRONZE_REVIEWS, B.bronze_reviews(self.reviews(), self.review_path))
+        old = self.wh.read(SILVER_REVIEWS)
+        changed = self.wh.stage("reviews_changed", S.silver_reviews(bronze).select(old.columns).subtract(old))
+        if not changed.isEmpty():
+            replaced = old.join(changed.select("review_id"), "review_id", "left_semi")
+            orders = changed.select("order_id").union(replaced.select("order_id")).distinct()
+            days = self.wh.read(SILVER_ORDERS).join(orders, "order_id", "left_semi").select(SILVER_PARTITION).distinct()
+            path = self.wh.stage_at("reviews_next", upsert(old, changed, "review_id"))
+            self.wh.overwrite(REVIEWS_REWRITE, self.spark.createDataFrame([(path, [r[0] for r in days.collect()])],
+                                                                          REVIEWS_SCHEMA))
+            self._finish_reviews()
+        self.wh.drop_staged()
+        return self.daily_summary()
+
+    def _finish_reviews(self) -> None:
+        """Write a staged change to silver reviews and show it in gold; also one that a failed run left."""
+        nothing = self.spark.createDataFrame([], REVIEWS_SCHEMA)
+        for change in self.wh.read_or_empty(REVIEWS_REWRITE, nothing.schema).collect():
+            self.wh.overwrite(SILVER_REVIEWS, self.spark.read.parquet(change["rows"]))
+            self.refresh_gold(days=change["days"])
+            self.wh.overwrite(REVIEWS_REWRITE, nothing)
+
     # ---- files taken back or edited ------------------------------------------------
 
     def withdraw_files(self, files: DataFrame) -> DataFrame:
