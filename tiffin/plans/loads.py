@@ -136,6 +136,15 @@ def run_record_processed_files(spark: SparkSession, tables_dir: str) -> DataFram
     return jobs.record_files(new_files, batch_id)
 
 
+def run_rolling_load_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All '.csv' files loaded into bronze, then the profile of each day, week and four weeks from the kept summaries."""
+    jobs = table_loads(spark, tables_dir, "load-profile")
+    _, new_files, batch_id = jobs.incremental_bronze()
+    if batch_id is not None:
+        jobs.record_files(new_files, batch_id)
+    return jobs.load_profile()
+
+
 INCREMENTAL_SILVER_COLUMNS = ["order_id", "restaurant_id", "order_ts", "order_date", "_source_file",
                               "distance_km", "delivery_time_min", "is_distance_outlier",
                               "is_delivery_time_outlier", "distance_km_norm", "delivery_time_min_norm",

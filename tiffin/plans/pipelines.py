@@ -20,7 +20,7 @@ declared order columns plus ``landing_file``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from tiffin.plans import bronze as B
 from tiffin.plans import gold as G
 from tiffin.plans import silver as S
 from tiffin.plans.incremental import new_landing_files, next_batch_id, with_batch_ids
+from tiffin.plans.load_profile import SUMMARY_SCHEMA, WINDOW_DAYS, arrival_days, arrival_summaries, rolling_load_profile
 from tiffin.schemas import FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS, ORDER_FILE_SCHEMA
 from tiffin.sources import landing as L
 from tiffin.sources.warehouse import Warehouse
@@ -54,6 +55,7 @@ LEDGER = "processed_files"
 NULL_RATES = "profile_null_rates"
 FENCES = "profile_fences"
 VALUE_COUNTS = "profile_value_counts"
+ARRIVALS = "profile_arrivals"
 CHANGES = "silver_changes"
 BRONZE_REWRITE = "bronze_rewrite"
 REJECTED = "rejected_files"
@@ -169,18 +171,27 @@ class DeliveryLoads:
          .option("partitionOverwriteMode", mode).partitionBy("_batch_id")
          .parquet(self.wh.path(BRONZE_ORDERS)))
         self.row_counts[BRONZE_ORDERS] = obs.get["rows"]
-        self.write_value_counts(self.bronze_orders().where(F.col("_batch_id") == batch_id), [batch_id], whole)
+        self.write_summaries(self.bronze_orders().where(F.col("_batch_id") == batch_id), [batch_id], whole)
 
-    def write_value_counts(self, rows: DataFrame, batches: list, whole: bool = False) -> None:
-        """Keep the exact value counts of the fenced measures beside the bronze ``batches`` that hold ``rows``.
+    def write_summaries(self, rows: DataFrame, batches: list, whole: bool = False) -> None:
+        """Keep small summaries beside the bronze ``batches`` that hold ``rows``.
 
-        Later fences merge these small summaries instead of rescanning all of bronze.
+        These are exact value counts of the fenced measures and sketches for each day of
+        arrival. Later fences and load profiles merge them instead of rescanning all of bronze.
         """
-        counts = value_counts(rows, list(FLAGGED_MEASURES), "_batch_id")
-        if whole:
-            self.wh.overwrite(VALUE_COUNTS, counts, "_batch_id")
-        else:
-            self.wh.replace_partitions(VALUE_COUNTS, self.wh.stage("value-counts", counts), "_batch_id", batches)
+        for table, summary in ((VALUE_COUNTS, value_counts(rows, list(FLAGGED_MEASURES), "_batch_id")),
+                               (ARRIVALS, arrival_summaries(rows, self.listing(), "_batch_id"))):
+            if whole:
+                self.wh.overwrite(table, summary, "_batch_id")
+            else:
+                self.wh.replace_partitions(table, self.wh.stage(table, summary), "_batch_id", batches)
+
+    def load_profile(self, windows: Sequence[int] = WINDOW_DAYS) -> DataFrame:
+        """Quartiles and distinct restaurants of the rows that arrived in the days up to each day with arrivals."""
+        summaries = self.wh.read_or_empty(ARRIVALS, T._parse_datatype_string(SUMMARY_SCHEMA))
+        loaded = arrival_days(self.listing()).join(self.ledger().select("file_path"), "file_path", "left_semi")
+        days = loaded.where(is_csv_path("file_path")).select("arrived_on").union(summaries.select("arrived_on"))
+        return rolling_load_profile(summaries, days, windows)
 
     def bronze_fences(self) -> dict:
         """Exact IQR fences over all of bronze, from the stored per-batch value counts."""
@@ -279,7 +290,7 @@ class DeliveryLoads:
         for rewrite in self.wh.read_or_empty(BRONZE_REWRITE, nothing.schema).collect():
             rows = self.spark.read.parquet(rewrite["rows"])
             self.wh.replace_partitions(BRONZE_ORDERS, rows, "_batch_id", rewrite["batches"])
-            self.write_value_counts(rows, rewrite["batches"])
+            self.write_summaries(rows, rewrite["batches"])
             self.wh.overwrite(BRONZE_REWRITE, nothing)
 
     def _complete_ledger(self) -> None:
@@ -682,7 +693,7 @@ def replay_jobs(jobs: DeliveryLoads) -> DataFrame:
     bronze = (B.bronze_orders(rows).join(ranked.withColumnRenamed("file_path", "_source_file"), "_source_file")
               .withColumnRenamed("batch_id", "_batch_id").select(*B.BRONZE_ORDER_COLUMNS, "_batch_id"))
     jobs.wh.overwrite(BRONZE_ORDERS, bronze, "_batch_id")
-    jobs.write_value_counts(jobs.bronze_orders(), [], whole=True)
+    jobs.write_summaries(jobs.bronze_orders(), [], whole=True)
     jobs.wh.overwrite(LEDGER, ranked.select("file_path", F.current_timestamp().alias("processed_at"),
                                             "batch_id"))
     return silver
