@@ -1,6 +1,7 @@
 """URL rules, language, toxicity, text likelihood and source mixing on small made-up rows."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -93,6 +94,28 @@ def test_text_likelihood(spark, texts, tokenizer_file):
     assert scored.filter("score > 0 or score is null").count() == 0
 
 
+@pytest.mark.parametrize("frequent_words", [lattice_lm.FREQUENT_WORDS, 20, 0])
+def test_document_scores_equal_brute_force(spark, texts, tokenizer_file, frequent_words):
+    """The same scores whether a word's count is held by every task or joined."""
+    training = texts.filter("doc_id < 7")
+    model = lattice_lm.fit_word_model(training, tokenizer_file)
+    learned = [re.sub("[A-Z]", lambda m: m[0].lower(), r["text"] or "").split() for r in training.select("text").collect()]
+    counts = Counter(w for words in learned for w in words)
+    tokens, distinct = sum(counts.values()) + len(learned), len(counts) + 1
+
+    def word_score(word):
+        pieces = lattice_lm.word_scores(pa.array([word]), model.pieces)[0]
+        spelled = math.exp(pieces) * lattice_lm.DISCOUNT * len(counts) / tokens
+        return math.log10(spelled + max(0, counts[word] - lattice_lm.DISCOUNT) / tokens)
+
+    for row in lattice_lm.score_documents(texts.filter("doc_id <> 8"), model, frequent_words=frequent_words).collect():
+        words = re.sub("[A-Z]", lambda m: m[0].lower(), row["text"] or "").split()
+        base = sum(math.log10((counts[w] + 1) / (tokens + distinct + 1)) for w in words)
+        assert row["base_score"] == pytest.approx(base + math.log10((len(learned) + 1) / (tokens + distinct + 1)))
+        assert row["score"] == pytest.approx(sum(map(word_score, words)) + math.log10(len(learned) / tokens))
+        assert row["n_known"] == sum(w in counts for w in words) + 1
+
+
 def test_lattice_sums_over_all_segmentations(tokenizer_file):
     import pyarrow as pa
 

@@ -3,8 +3,10 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tiffin.llm import top_k
 from tiffin.llm.fingerprints import likeness, signatures
 from tiffin.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, prefix_length
 from tiffin.llm.top_k import exact_top_k
@@ -82,7 +84,10 @@ def test_prefixes_shorten_until_the_recall_is_reached():
     assert prefix_length(recall=0.5) > prefix_length(recall=0.995) > prefix_length(recall=0.9999999)
 
 
-def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark):
+@pytest.mark.parametrize("query_block", [top_k.QUERY_BLOCK, 4])
+def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark, monkeypatch, query_block):
+    monkeypatch.setattr(top_k, "QUERY_BLOCK", query_block)
+    monkeypatch.setattr(top_k, "QUERY_BLOCKS_AT_ONCE", 3)
     rng = np.random.default_rng(3)
     rows = [(i, rng.normal(size=8).round(1).tolist()) for i in range(300)]
     rows += [(i, [0.5] * 8) for i in range(300, 340)] + [(0, [0.5] * 8), (10, None), (20, [None] * 8),
@@ -99,3 +104,9 @@ def test_top_k_equals_brute_force_with_ties_and_bad_vectors(spark):
             want += [(i, n + 1, j, -s) for n, (s, _, _, j) in enumerate(found)]
     key = [tuple((x is None, x or 0) for x in r) for r in want]
     assert sorted(tuple((x is None, x or 0) for x in r) for r in got) == sorted(key)
+
+
+def test_vectors_whose_scores_would_not_fit_are_an_error(spark):
+    rows = spark.createDataFrame([(0, [1e9]), (1, [1.0])], "vec_id long, embedding array<double>")
+    with pytest.raises(ValueError):
+        exact_top_k(rows, F.col("vec_id") == 0)

@@ -26,8 +26,9 @@ from tiffin.llm.batches import bounds_of, segment_sums, split_words
 from tiffin.llm.bpe import load_bpe
 from tiffin.llm.storage import staged
 
-#: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT_WORDS = 100_000
+#: Every task holds the counts of words with at least one in this many tokens, so there are no more
+#: words than that; the counts of all others are joined.
+FREQUENT_WORDS = 500_000
 
 #: Words whose lattices are open at once.
 WORDS_AT_ONCE = 10_000
@@ -201,7 +202,8 @@ def fit_word_model(docs: DataFrame, tokenizer_file: str, text_col: str = "text")
     return WordModel(counts, documents, size["tokens"] + documents, size["distinct"] + (documents > 0), pieces)
 
 
-def score_documents(docs: DataFrame, model: WordModel, text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, model: WordModel, text_col: str = "text",
+                    frequent_words: int = FREQUENT_WORDS) -> DataFrame:
     """Add n_tokens, n_known, base_score and score to each document; columns of these names are replaced.
 
     Tokens are the words and one end; ``n_known`` of them occur in the training texts.
@@ -210,7 +212,7 @@ def score_documents(docs: DataFrame, model: WordModel, text_col: str = "text") -
     model without training texts spells all words and takes the end as certain.
     """
     spark = docs.sparkSession
-    top = model.counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = model.counts.filter(F.col("n") * frequent_words >= model.tokens).toPandas()
     shared = spark.sparkContext.broadcast((pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64), model.pieces))
     floor = math.log10(model.tokens + model.distinct + 1)
     documents, tokens = model.documents, max(1, model.tokens)

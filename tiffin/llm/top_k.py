@@ -9,6 +9,7 @@ moves between machines does not grow with the number of scores.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,6 +24,12 @@ from tiffin.llm.storage import checkpointed, staged
 #: Vectors in a block of queries and of candidates; a pair of blocks takes 32 MB of scores.
 QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
 
+#: Query blocks that a task compares with a slice of the candidates.
+QUERY_BLOCKS_AT_ONCE = 16
+
+#: Greatest length of a scaled vector; its scores fit the search range.
+LONGEST_VECTOR = 2.0 ** 29
+
 #: Bins by which each pass narrows a query's range of scores.
 BINS = 4096
 
@@ -133,7 +140,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
     is compared with every row but itself, also with its own repeats, and gets
     fewer than k rows if there are fewer. Vectors that are null or hold a null or
     non-finite component take no part; vectors of different lengths do not meet.
-    Scores must stay within 2**58 either way. Other columns are ignored.
+    Scores must stay within 2**58 either way; longer vectors raise a ValueError. Other
+    columns are ignored.
     """
     spark = vectors.sparkSession
     finite = F.forall(vector_col, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
@@ -143,23 +151,29 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
         F.transform(vector_col, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
     blocks = staged(rows.mapInArrow(_candidate_blocks, "size int, first long, ids array<long>,"
                                                        "queries array<boolean>, vectors binary"), "vector-blocks")
-    queries = checkpointed(
-        blocks.mapInArrow(_query_rows, "size int, row long, query_id long, vector binary")
-        .withColumn("block", F.pmod(F.xxhash64("row"), F.lit(1 << 20))))
-    sizes = queries.groupBy("size").agg(F.count("*").alias("n"))
-    queries = queries.join(sizes, "size").withColumn(
-        "block", F.concat_ws("-", "size", F.pmod("block", F.ceil(F.col("n") / QUERY_BLOCK))))
-    block_names = checkpointed(queries.select("size", "block").distinct())
+    queries = checkpointed(blocks.mapInArrow(_query_rows, "size int, row long, query_id long, vector binary"))
+    query_blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(query_blocks)))
+    # A task gets about one block of candidates and a bounded number of query blocks, however many there are.
+    slices, parts = max(1, blocks.count()), math.ceil(query_blocks / QUERY_BLOCKS_AT_ONCE)
+    candidates = blocks.select(
+        "size", "first", "ids", "vectors", F.pmod(F.xxhash64("first"), F.lit(slices)).alias("slice"),
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
     def pairs(state: DataFrame) -> DataFrame:
         grouped = (queries.join(state, "row").select("block", "size", "row", "low", "width", "above", "vector")
-                   .groupBy("block").applyInArrow(_query_block, "block string, size int, row array<long>,"
-                                                  "low array<long>, width array<long>, above array<long>,"
-                                                  "queries binary"))
-        return blocks.drop("queries").join(block_names, "size").join(grouped.drop("size"), "block")
+                   .groupBy("size", "block").applyInArrow(
+                       _query_block, "block long, size int, row array<long>, low array<long>, width array<long>,"
+                                     "above array<long>, queries binary"))
+        spread = grouped.withColumn("part", F.pmod("block", F.lit(parts))).withColumn(
+            "slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+        return candidates.join(spread, ["size", "part", "slice"])
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
-    reach = int(min(rows.agg(F.max(norm)).first()[0] or 0, 2.0 ** 29) ** 2) + 1
+    longest = rows.agg(F.max(norm)).first()[0] or 0.0
+    if longest > LONGEST_VECTOR:
+        raise ValueError(f"a scaled vector is {longest:.3g} long, more than {LONGEST_VECTOR:.3g}")
+    reach = int(longest ** 2) + 1
     width = BINS ** next(n for n in range(6) if BINS ** (n + 1) >= 2 * reach + 1)
     state = queries.select("row", F.lit(-reach).cast("long").alias("low"), F.lit(width).cast("long").alias("width"),
                            F.lit(0).cast("long").alias("above"))
