@@ -28,7 +28,7 @@ from tiffin.llm.storage import staged
 
 #: Every task holds the counts of words with at least one in this many tokens, so there are no more
 #: words than that; the counts of all others are joined.
-FREQUENT_WORDS = 500_000
+FREQUENT_WORDS = 1_000_000
 
 #: Words whose lattices are open at once.
 WORDS_AT_ONCE = 10_000
