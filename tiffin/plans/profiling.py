@@ -200,7 +200,8 @@ def order_versions(landed: DataFrame, listing: DataFrame) -> DataFrame:
 def discover_new_files(listing: DataFrame, ledger: DataFrame, landed: DataFrame) -> DataFrame:
     """Listed '.csv' paths the ledger has not recorded, ranked by arrival, with their row counts."""
     new = new_landing_files(listing, ledger)
-    counts = landed.groupBy(F.col("landing_file").alias("file_path")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = (landed.select(F.col("landing_file").alias("file_path")).join(new.select("file_path"), "file_path", "left_semi")
+              .groupBy("file_path").agg(F.count(F.lit(1)).alias("_rows")))
     ranked = new.join(counts, "file_path", "left")
     order = Window.orderBy(F.col("modified_at"), F.col("file_path"))
     return ranked.select("file_path", "modified_at",
