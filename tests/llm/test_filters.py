@@ -49,7 +49,7 @@ def test_toxicity_sees_through_disguises(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit_toxicity_model(docs, docs.select("doc_id", "toxic"))
     cases = {"what a stupid plan": 1, "what a stup1d plan": 1, "such a m0r0n": 1, "s t u p i d plan": 1,
-             "m.o.r.o.n": 1, "stupiiiid": 1, "such a m o r o n": 1, "m 0 r 0 n": 1, "y o u s 7 u p 1 d": 1,
+             "m.o.r.o.n": 1, "stupiiiid": 1, "such a m o r o n": 1, "m 0 r 0 n": 1, "y o u s 7 u p 1 d": 1, "à m 0 r 0 n": 1,
              f"a m{'o' * 60}ron": 1, f"a s{'.-' * 40}tup1d": 1, f"{'天气' * 30}a.b": 0,
              "t h e b o o k": 0, "1 0 1 7 3": 0, "a fine friend": 0, "room 101 at 10:30": 0, "": 0, None: 0}
     frame = spark.createDataFrame([(t,) for t in cases], "text string")

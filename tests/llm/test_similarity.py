@@ -1,5 +1,6 @@
 """Fingerprints, near duplicates and vector search against brute force."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tiffin.llm import top_k
-from tiffin.llm.fingerprints import likeness, signatures
+from tiffin.llm.fingerprints import likeness, run_fingerprints, signatures
 from tiffin.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes, prefix_length
 from tiffin.llm.top_k import exact_top_k
 
@@ -35,6 +36,24 @@ def test_signature_likeness_follows_jaccard(spark):
     assert got[0] == 1
 
 
+def test_documents_are_compared_with_their_edited_texts(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(7 * i, " ".join(f"w{rng.randrange(50)}é😀"[: rng.randrange(2, 8)] for _ in range(rng.randrange(40))))
+            for i in range(60)] + [(1, None), (2, ""), (3, "x")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(5).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: r for r in run_fingerprints(spark, str(tmp_path)).collect()}
+    ordered = [(i, text or "") for i, text in sorted(rows, reverse=True)]
+    assert len(got) == len(rows)
+    prints = {}
+    for (i, text), (after, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        third = len(text) // 3
+        edited = text[:len(text) - third] + following[:third]
+        assert (got[i]["n_chars"], got[i]["edited_sha256"]) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        assert prints.setdefault(text, got[i]["fingerprint"]) == got[i]["fingerprint"]
+        assert prints.setdefault(edited, got[i]["edited_fingerprint"]) == got[i]["edited_fingerprint"]
+        assert (got[i]["near_next"] == 1) == (got[i]["fingerprint"] == got[after]["fingerprint"])
+
+
 def test_empty_texts_share_a_signature(texts):
     rows = signatures(texts.select(F.monotonically_increasing_id().alias("n"), "text"), ["n"])
     joined = rows.join(texts.select(F.monotonically_increasing_id().alias("n"), "text"), "n")
@@ -72,6 +91,23 @@ def test_near_duplicates_equal_brute_force(spark):
             first[s], root(first[s]), links[first[s]])
 
 
+def test_hardly_a_pair_near_the_threshold_is_missed(spark):
+    rng = random.Random(11)
+    rows, linked = [], set()
+    for i in range(400):  # made-up pairs of texts with a similarity of 0.8 to 0.84
+        base = [f"p{i}w{k}" for k in range(304)]
+        other = list(base)
+        for at in rng.sample(range(5, 295, 10), rng.choice([5, 6])):
+            other[at] = "changed"
+        a, b = shingles(" ".join(base)), shingles(" ".join(other))
+        assert 0.8 <= len(a & b) / len(a | b) < 0.86
+        rows += [(2 * i, " ".join(base)), (2 * i + 1, " ".join(other))]
+        linked.add((2 * i, 2 * i + 1))
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()
+    found = {(r["class_id"], r["doc_id"]) for r in got if r["class_id"] != r["doc_id"]}
+    assert found <= linked and len(found) >= 0.97 * len(linked)
+
+
 def test_one_row_of_each_class_stays_with_its_columns(texts):
     kept = drop_near_duplicates(texts)
     assert kept.columns == texts.columns

@@ -34,6 +34,9 @@ STREWN = re.compile(r"[.\-_*~'^/\\#]+")
 #: A character more than twice in a row reads like one that stands there twice.
 REPEATED = re.compile(r"(.)\1{2,}")
 
+#: Stretches of a spelled row that can be restored; letters of other scripts between them stay.
+ASCII_STRETCH = re.compile(r"[\x00-\x7F]+")
+
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 #: A token worth restoring: signs between or before letters, or a letter three times in a row.
@@ -131,7 +134,7 @@ def _with_restored(texts: pa.Array, letters: np.ndarray) -> tuple[pa.Array, np.n
     spelled, owners = [], []
     for start, end in zip(starts[long], ends[long]):
         row = "".join(signs.take(pa.array(codes[start:end])).to_pylist())
-        row = restore_word(row, letters) if row.isascii() else row
+        row = ASCII_STRETCH.sub(lambda part: restore_word(part[0], letters), row)
         found = [row[k:k + SPELLED_REACH] for k in range(max(1, len(row) - 2))]
         spelled += found
         owners += [np.searchsorted(bounds, start, "right") - 1] * len(found)
