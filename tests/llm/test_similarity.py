@@ -146,3 +146,16 @@ def test_vectors_whose_scores_would_not_fit_are_an_error(spark):
     rows = spark.createDataFrame([(0, [1e9]), (1, [1.0])], "vec_id long, embedding array<double>")
     with pytest.raises(ValueError):
         exact_top_k(rows, F.col("vec_id") == 0)
+
+
+def test_top_k_does_not_broadcast_queries_for_each_slice(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(400, 128)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(20)
+    limit = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "3m")  # the queries take 0.4 MB, repeated for each of 20 slices 8 MB
+    try:
+        assert exact_top_k(vectors, F.col("vec_id") >= 0, k=3).count() == 1200
+    finally:
+        spark.conf.set(limit, before)

@@ -10,8 +10,7 @@ moves between machines does not grow with the number of scores.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,9 @@ QUERY_BLOCK, CANDIDATE_BLOCK = 1024, 4096
 #: Query blocks that a task compares with a slice of the candidates.
 QUERY_BLOCKS_AT_ONCE = 16
 
+#: Tasks of a pass; beyond that each takes several slices.
+MOST_TASKS = 4096
+
 #: Greatest length of a scaled vector; its scores fit the search range.
 LONGEST_VECTOR = 2.0 ** 29
 
@@ -98,37 +100,44 @@ def _scores(pair: dict) -> tuple[np.ndarray, np.ndarray]:
     return found, rows
 
 
-def _histograms(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Bins of each query's range with the counts of a block's scores, highest k scores at most."""
-    for batch in batches:
-        for pair in batch.to_pylist():
-            found, rows = _scores(pair)
-            low, width = (np.array(pair[x], np.int64)[:, None] for x in ("low", "width"))
-            found[found >= low + BINS * width] = LOWEST
-            if found.shape[1] > k:
-                found = np.partition(found, found.shape[1] - k, axis=1)[:, -k:]
-            at, nth = np.nonzero(found >= np.maximum(low, LOWEST + 1))
-            bins = (found[at, nth] - low[at, 0]) // width[at, 0]
-            keys, counts = np.unique(np.stack([at, bins]), axis=1, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(rows[keys[0]]), pa.array(keys[1]), pa.array(counts)],
-                                             names=["row", "bin", "n"])
-
-
-def _winners(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Scores that reach the kth value; of a block's equal ones only the k smallest ids."""
-    for batch in batches:
-        for pair in batch.to_pylist():
-            found, rows = _scores(pair)
-            low = np.array(pair["low"], np.int64)[:, None]
-            at, nth = np.nonzero(found >= np.maximum(low, LOWEST + 1))
-            scores = found[at, nth]
-            ids = np.array([np.iinfo(np.int64).max if x is None else x for x in pair["ids"]], np.int64)[nth]
-            order = np.lexsort((ids, -scores, at))
-            first = np.searchsorted(at[order], at[order])
-            order = order[np.arange(len(order)) - first < k]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[at[order]]), pa.array([pair["ids"][i] for i in nth[order]], pa.int64()),
-                 pa.array(scores[order])], names=["row", "vec_id", "score"])
+def _compare(score: Callable[..., pa.Table], k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that compares each candidate block of a group with each of its query blocks, one pair at a time."""
+    def compare(candidates: pa.Table, queries: pa.Table) -> pa.Table:
+        blocks = queries.to_pylist()
+        return pa.concat_tables([score(None, k)] + [
+            score(block | other, k) for other in candidates.to_pylist() for block in blocks])
+    return compare
+
+
+def _histograms(pair: dict | None, k: int) -> pa.Table:
+    """Bins of each query's range with the counts of a block's scores, highest k scores at most; none without a pair."""
+    rows, keys, counts = np.empty(0, np.int64), np.empty((2, 0), np.int64), np.empty(0, np.int64)
+    if pair:
+        found, rows = _scores(pair)
+        low, width = (np.array(pair[x], np.int64)[:, None] for x in ("low", "width"))
+        found[found >= low + BINS * width] = LOWEST
+        if found.shape[1] > k:
+            found = np.partition(found, found.shape[1] - k, axis=1)[:, -k:]
+        at, nth = np.nonzero(found >= np.maximum(low, LOWEST + 1))
+        bins = (found[at, nth] - low[at, 0]) // width[at, 0]
+        keys, counts = np.unique(np.stack([at, bins]), axis=1, return_counts=True)
+    return pa.table({"row": rows[keys[0]], "bin": keys[1], "n": counts})
+
+
+def _winners(pair: dict | None, k: int) -> pa.Table:
+    """Scores that reach the kth value; of a block's equal ones only the k smallest ids; none without a pair."""
+    rows, scores, ids = np.empty(0, np.int64), np.empty(0, np.int64), []
+    if pair:
+        found, rows = _scores(pair)
+        low = np.array(pair["low"], np.int64)[:, None]
+        at, nth = np.nonzero(found >= np.maximum(low, LOWEST + 1))
+        scores = found[at, nth]
+        known = np.array([np.iinfo(np.int64).max if x is None else x for x in pair["ids"]], np.int64)[nth]
+        order = np.lexsort((known, -scores, at))
+        first = np.searchsorted(at[order], at[order])
+        order = order[np.arange(len(order)) - first < k]
+        rows, scores, ids = rows[at[order]], scores[order], [pair["ids"][i] for i in nth[order]]
+    return pa.table({"row": rows, "vec_id": pa.array(ids, pa.int64()), "score": scores})
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
@@ -160,14 +169,18 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
         "size", "first", "ids", "vectors", F.pmod(F.xxhash64("first"), F.lit(slices)).alias("slice"),
         F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
 
-    def pairs(state: DataFrame) -> DataFrame:
+    together = ["size", "part", "slice"]
+    candidates = candidates.repartition(min(slices * parts, MOST_TASKS), *together)
+
+    def compared(state: DataFrame, score: Callable[..., pa.Table], schema: str) -> DataFrame:
         grouped = (queries.join(state, "row").select("block", "size", "row", "low", "width", "above", "vector")
                    .groupBy("size", "block").applyInArrow(
                        _query_block, "block long, size int, row array<long>, low array<long>, width array<long>,"
                                      "above array<long>, queries binary"))
-        spread = grouped.withColumn("part", F.pmod("block", F.lit(parts))).withColumn(
-            "slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
-        return candidates.join(spread, ["size", "part", "slice"])
+        spread = grouped.withColumn("part", F.pmod("block", F.lit(parts)).cast("int")).withColumn(
+            "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slices - 1).cast("long"))))
+        # Not a join: the query blocks, small as stored but repeated for each slice, must not be broadcast.
+        return candidates.groupBy(*together).cogroup(spread.groupBy(*together)).applyInArrow(_compare(score, k), schema)
 
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     longest = rows.agg(F.max(norm)).first()[0] or 0.0
@@ -179,7 +192,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
                            F.lit(0).cast("long").alias("above"))
     from_top = Window.partitionBy("row").orderBy(F.desc("bin"))
     while True:
-        counts = (pairs(state).mapInArrow(partial(_histograms, k=k), "row long, bin long, n long")
+        counts = (compared(state, _histograms, "row long, bin long, n long")
                   .groupBy("row", "bin").agg(F.sum("n").alias("n")))
         # The bin that holds the kth value; with fewer than k candidates, the lowest bin with any.
         reached = (counts.join(state, "row")
@@ -194,7 +207,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str =
             break
         width //= BINS
     ranked = Window.partitionBy("row").orderBy(F.desc("score"), F.asc_nulls_last("vec_id"))
-    return (pairs(state).mapInArrow(partial(_winners, k=k), "row long, vec_id long, score long")
+    return (compared(state, _winners, "row long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
             .join(queries.select("row", "query_id"), "row")
             .select("query_id", "rank", "vec_id", "score"))
