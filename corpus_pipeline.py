@@ -34,15 +34,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_languageless(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are null or have no letter, and fill in the language where it is null.
+    """Predict the language of each whole text; drop those without one, which are null or have no letter.
 
-    It stays null where two languages fit a text almost alike, or where no document has one to learn from.
+    The predicted language takes the place of the given one, unless two languages fit the text almost
+    alike. Where no document has a language to learn from, all texts with a letter stay as they are.
     """
     model = fit_language_model(docs)
-    unlabelled = F.when(F.col("lang").isNull(), F.col("text"))
-    clear = (F.col("_language.lang") != UNDETERMINED) & ~F.col("_language.ambiguous")
-    return (docs.filter(F.col("text").rlike(r"\p{L}")).withColumn("_language", language_of(spark, unlabelled, model))
-            .withColumn("lang", F.coalesce("lang", F.when(clear, F.col("_language.lang")))).drop("_language"))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return (docs.withColumn("_language", language_of(spark, "text", model))
+            .filter(F.col("_language.lang") != UNDETERMINED)
+            .withColumn("lang", F.when(F.col("_language.ambiguous"), F.col("lang")).otherwise(F.col("_language.lang")))
+            .drop("_language"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -31,6 +31,16 @@ def test_missing_languages_are_filled_in(spark):
     assert {r["text"]: r["lang"] for r in kept.collect()} == {**dict.fromkeys(english, "en"), **dict.fromkeys(german, "de")}
 
 
+def test_wrong_languages_are_corrected(spark):
+    # Made-up sentences; one of the German ones is labelled as English.
+    english = ["the fox runs over the hill", "she reads the old book", "they walk with the dog", "the dog and the fox"]
+    german = ["der Fuchs springt über den Zaun", "sie liest das alte Buch", "wir gehen mit dem Hund", "der Hund und das Buch"]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*english * 3, german[3]])]
+                                 + [(50 + i, t, "de") for i, t in enumerate(german * 3)], "doc_id long, text string, lang string")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.drop_languageless(spark, docs, "").collect()}
+    assert kept == {**dict.fromkeys(range(12), "en"), 12: "de", **dict.fromkeys(range(50, 62), "de")}
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     """A folder with made-up documents: toxic ones, copies, and one of each odd kind; and their labels."""
