@@ -56,3 +56,15 @@ def test_summaries_of_several_loads_merge_without_order_rows(spark, sf001):
 def test_nothing_landed_gives_an_empty_profile(spark, sf001):
     jobs = loads.table_loads(spark, sf001, "no-loads")
     assert jobs.load_profile().isEmpty()
+
+
+def test_many_partitions_are_written_whole_without_a_sort(spark):
+    from tiffin.sources.warehouse import OPEN_PARTITIONS, Warehouse, unsorted_partitions
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with unsorted_partitions(spark):
+        assert int(spark.conf.get(setting)) == OPEN_PARTITIONS
+    assert spark.conf.get(setting) == before
+    rows = spark.range(0, 300, 1, 1).selectExpr("id", f"id % {OPEN_PARTITIONS + 20} AS part")  # more than stay open
+    stored = Warehouse.fresh(spark, "partitions").overwrite("rows", rows, "part")
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, rows.collect()))

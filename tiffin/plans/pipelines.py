@@ -38,7 +38,7 @@ from tiffin.plans.incremental import new_landing_files, next_batch_id, with_batc
 from tiffin.plans.load_profile import SUMMARY_SCHEMA, WINDOW_DAYS, arrival_days, arrival_summaries, rolling_load_profile
 from tiffin.schemas import FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS, ORDER_FILE_SCHEMA
 from tiffin.sources import landing as L
-from tiffin.sources.warehouse import Warehouse
+from tiffin.sources.warehouse import Warehouse, unsorted_partitions
 
 #: Table names in the warehouse.
 BRONZE_ORDERS = "bronze_orders"
@@ -167,9 +167,10 @@ class DeliveryLoads:
         rows = bronze.withColumn("_batch_id", F.lit(batch_id).cast("long"))
         obs = Observation(f"bronze-{batch_id}")
         mode = "static" if whole else "dynamic"
-        (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
-         .option("partitionOverwriteMode", mode).partitionBy("_batch_id")
-         .parquet(self.wh.path(BRONZE_ORDERS)))
+        with unsorted_partitions(self.spark):
+            (rows.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+             .option("partitionOverwriteMode", mode).partitionBy("_batch_id")
+             .parquet(self.wh.path(BRONZE_ORDERS)))
         self.row_counts[BRONZE_ORDERS] = obs.get["rows"]
         self.write_summaries(self.bronze_orders().where(F.col("_batch_id") == batch_id), [batch_id], whole)
 
