@@ -109,7 +109,9 @@ def file_quality_report(landed: DataFrame, listings: DataFrame) -> DataFrame:
     known = listings.select("restaurant_id").distinct().withColumn("_listed", F.lit(True))
     tagged = landed.join(known, "restaurant_id", "left")
     # Identical rows within a file: collapse them first, so a file's repeats count once per group.
-    groups = tagged.groupBy("landing_file", *ORDER_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
+    # Nearly all rows differ, so they are dealt out before they are grouped: a task that reads a large
+    # part of the table would otherwise hold all of its rows.
+    groups = tagged.repartition("landing_file", *ORDER_COLUMNS).groupBy("landing_file", *ORDER_COLUMNS, "_listed").agg(F.count(F.lit(1)).alias("_n"))
     bad_ts = parse_local_timestamp("order_ts").isNull()
     return groups.groupBy("landing_file").agg(
         F.sum("_n").alias("rows"),
