@@ -276,7 +276,10 @@ class DeliveryLoads:
 
     def _change_silver(self, merged: DataFrame, days: list) -> None:
         """Replace the silver partitions ``days`` by ``merged``, staged and logged before the table is touched."""
-        path = self.wh.stage_at("silver_merge", merged)
+        self._change_silver_to(self.wh.stage_at("silver_merge", merged), days)
+
+    def _change_silver_to(self, path: str, days: list) -> None:
+        """Replace the silver partitions ``days`` by the rows staged at ``path``."""
         self._log_changes([{"change": path, "days": days}], "staged")
         self._apply_changes()
 
@@ -521,9 +524,10 @@ class DeliveryLoads:
 
     def _replace_silver(self, rows: DataFrame) -> None:
         """Replace all of silver by ``rows``, which may read it, and refresh gold."""
-        rows = self.wh.stage("silver_next", rows)
-        days = self.wh.read(SILVER_ORDERS).select(SILVER_PARTITION).union(rows.select(SILVER_PARTITION))
-        self._change_silver(rows, [r[0] for r in days.distinct().collect()])
+        path = self.wh.stage_at("silver_next", rows)
+        days = self.wh.read(SILVER_ORDERS).select(SILVER_PARTITION).union(
+            self.spark.read.parquet(path).select(SILVER_PARTITION))
+        self._change_silver_to(path, [r[0] for r in days.distinct().collect()])
         self.refresh_gold()
 
     # ---- a newer review export -----------------------------------------------------
