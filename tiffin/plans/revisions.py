@@ -80,8 +80,8 @@ def stale_outlier_flags(rows: DataFrame, listing: DataFrame, stage) -> DataFrame
     fences = running_fences(ranked)
     schema = "_file_rank int, _d_lo double, _d_hi double, _t_lo double, _t_hi double"
     at_load = rows.sparkSession.createDataFrame([(k, *edges) for k, edges in fences.items()], schema)
-    current = latest_per_key(ranked, "order_id", order_by=["_file_rank", *_VALUE_COLUMNS],
-                             keep=["_file_rank", "landing_file", *FLAGGED_MEASURES])
+    current = stage("current_orders", latest_per_key(ranked, "order_id", order_by=["_file_rank", *_VALUE_COLUMNS],
+                                                     keep=["_file_rank", "landing_file", *FLAGGED_MEASURES]))
     distance, minutes = F.col("distance_km"), F.col("delivery_time_min")
     flagged = current.join(at_load, "_file_rank").withColumns({
         "is_distance_outlier": (distance < F.col("_d_lo")) | (distance > F.col("_d_hi")),
