@@ -1,9 +1,26 @@
-"""Intermediate results are written by tasks of bounded size."""
+"""Tables are written without computing their rows twice, and intermediate results in tasks of bounded size."""
+
+from pyspark.sql import functions as F
 
 from tiffin.plans.revisions import stale_outlier_flags
 from tiffin.sources import tables as TB, warehouse as W
 
 
+def test_replaced_partitions_are_computed_once(spark):
+    wh = W.Warehouse.fresh(spark, "once")
+    wh.overwrite("t", spark.createDataFrame([(1, 1), (2, 2), (3, None), (4, 4)], "id long, part long"), "part")
+    computed = spark.sparkContext.accumulator(0)
+
+    def part(value):
+        computed.add(1)
+        return None if value == 7 else value % 2
+
+    rows = spark.range(5, 8, 1, 1).select("id", F.udf(part, "long")("id").alias("part"))
+    wh.replace_partitions("t", rows, "part", [0, 1, 2, None])
+    assert computed.value == 3
+    assert sorted(wh.read("t").collect(), key=lambda r: r["id"]) == [(4, 4), (5, 1), (6, 0), (7, None)]
+
+
 def test_tasks_read_little_for_an_intermediate_result(spark, monkeypatch):
     wh = W.Warehouse.fresh(spark, "reads")
     wh.overwrite("t", spark.range(0, 4000, 1, 100))
