@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tiffin.plans.revisions import stale_outlier_flags
-from tiffin.sources import tables as TB, warehouse as W
+from tiffin.sources import raw, tables as TB, warehouse as W
 
 
 def test_replaced_partitions_are_computed_once(spark):
@@ -31,6 +31,19 @@ def test_tasks_read_little_for_an_intermediate_result(spark, monkeypatch):
     assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
 
 
+def test_lines_are_searched_for_quotes_once(spark):
+    wh, plans = W.Warehouse.fresh(spark, "lines"), {}
+
+    def stage(name, df):
+        plans.setdefault(name, df._jdf.queryExecution().toString())
+        return wh.stage(name, df)
+
+    lines = spark.createDataFrame([("f", 1, "a,b"), ("f", 2, '1,"x'), ("f", 3, 'y"'), ("f", 4, "2,z")],
+                                  "file_path string, line_no long, text string")
+    assert [r["text"] for r in raw.records(lines, stage).orderBy("record_no").collect()] == ["a,b", '1,"x\ny"', "2,z"]
+    assert "regexp_replace" in plans["lines"] and "regexp_replace" not in plans["numbered"]
+
+
 def test_current_orders_are_an_intermediate_result(spark, sf001):
     wh, staged = W.Warehouse.fresh(spark, "flags"), []
 
