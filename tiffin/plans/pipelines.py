@@ -36,7 +36,8 @@ from tiffin.plans import gold as G
 from tiffin.plans import silver as S
 from tiffin.plans.incremental import new_landing_files, next_batch_id, with_batch_ids
 from tiffin.plans.load_profile import SUMMARY_SCHEMA, WINDOW_DAYS, arrival_days, arrival_summaries, rolling_load_profile
-from tiffin.schemas import FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS, ORDER_FILE_SCHEMA
+from tiffin.schemas import (FLAGGED_MEASURES, LEDGER_SCHEMA, MEASURES, ORDER_COLUMNS, ORDER_FILE_SCHEMA,
+                            SILVER_ORDER_COLUMNS)
 from tiffin.sources import landing as L
 from tiffin.sources.warehouse import Warehouse, unsorted_partitions
 
@@ -278,15 +279,16 @@ class DeliveryLoads:
         """Write staged changes into silver; also those that an earlier run left unfinished."""
         for change in self._changes_without("silver"):
             rows = self.spark.read.parquet(change["change"])
+            if not set(SILVER_ORDER_COLUMNS) <= set(rows.columns):
+                rows = S.normalize_orders(rows)
             self.wh.replace_partitions(SILVER_ORDERS, rows, SILVER_PARTITION, change["days"])
             self._log_changes([change], "silver")
 
-    def _change_silver(self, merged: DataFrame, days: list) -> None:
-        """Replace the silver partitions ``days`` by ``merged``, staged and logged before the table is touched."""
-        self._change_silver_to(self.wh.stage_at("silver_merge", merged), days)
+    def _change_silver(self, path: str, days: list) -> None:
+        """Replace the silver partitions ``days`` by the rows staged at ``path``, logged before the table is touched.
 
-    def _change_silver_to(self, path: str, days: list) -> None:
-        """Replace the silver partitions ``days`` by the rows staged at ``path``."""
+        Rows staged without normalized measures get them on the way, scaled by all of them.
+        """
         self._log_changes([{"change": path, "days": days}], "staged")
         self._apply_changes()
 
@@ -464,19 +466,21 @@ class DeliveryLoads:
         fences = self.bronze_fences()
         known = self.wh.exists(SILVER_ORDERS)
         source = batch if known else self.bronze_orders().drop("_batch_id")
-        merged = S.normalize_orders(self.wh.stage("silver_batch", S.silver_orders_core(source, self._stored_listing(), fences)))
-        days = merged.select(SILVER_PARTITION)
+        path = self.wh.stage_at("silver_batch", S.silver_orders_core(source, self._stored_listing(), fences))
+        cleaned = self.spark.read.parquet(path)
+        days = cleaned.select(SILVER_PARTITION)
         if known:
             target = self.wh.read(SILVER_ORDERS)
-            keys = merged.select(F.col("order_id").alias("_key"))
+            keys = cleaned.select(F.col("order_id").alias("_key"))
             moved_from = (target.select("order_id", SILVER_PARTITION)
                           .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
                           .select(SILVER_PARTITION))
             days = moved_from.union(days)
         touched = [r[0] for r in days.distinct().collect()]
         if known:
-            merged = upsert(target.where(_in_values(SILVER_PARTITION, touched)), merged, "order_id")
-        self._change_silver(merged, touched)
+            old = target.where(_in_values(SILVER_PARTITION, touched))
+            path = self.wh.stage_at("silver_merge", upsert(old, S.normalize_orders(cleaned), "order_id"))
+        self._change_silver(path, touched)
         self.last_touched_days = touched
         return self.wh.read(SILVER_ORDERS)
 
@@ -526,15 +530,14 @@ class DeliveryLoads:
         bronze = self.bronze_orders()
         core = self.wh.stage("silver_reprocess", S.silver_orders_core(bronze, self._stored_listing(), fences))
         cleaned = S.normalize_orders(core)
-        self._replace_silver(upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id"))
+        self._replace_silver(self.wh.stage_at("silver_next", upsert(self.wh.read(SILVER_ORDERS), cleaned, "order_id")))
         return self.wh.read(SILVER_ORDERS)
 
-    def _replace_silver(self, rows: DataFrame) -> None:
-        """Replace all of silver by ``rows``, which may read it, and refresh gold."""
-        path = self.wh.stage_at("silver_next", rows)
+    def _replace_silver(self, path: str) -> None:
+        """Replace all of silver by the rows staged at ``path`` and refresh gold."""
         days = self.wh.read(SILVER_ORDERS).select(SILVER_PARTITION).union(
             self.spark.read.parquet(path).select(SILVER_PARTITION))
-        self._change_silver_to(path, [r[0] for r in days.distinct().collect()])
+        self._change_silver(path, [r[0] for r in days.distinct().collect()])
         self.refresh_gold()
 
     # ---- a newer review export -----------------------------------------------------
@@ -622,10 +625,10 @@ class DeliveryLoads:
         self._rewrite_bronze(kept, batches)
         same = F.col("order_id").eqNullSafe(F.col("_key"))
         fences = self.bronze_fences()
-        again = S.silver_orders_core(self.bronze_orders().join(touched, same, "left_semi"), self._stored_listing(), fences)
+        again = S.silver_orders_core(self.bronze_orders().join(touched, same, "left_semi"), self._stored_listing(),
+                                     fences)
         others = flag_outside(silver.join(touched, same, "left_anti"), fences, FLAGGED_MEASURES)
-        core = self.wh.stage("silver_orders_clean", others.select(again.columns).unionByName(again))
-        self._replace_silver(S.normalize_orders(core))
+        self._replace_silver(self.wh.stage_at("silver_next", others.select(again.columns).unionByName(again)))
         return self.wh.read(SILVER_ORDERS)
 
 
