@@ -57,6 +57,24 @@ def test_withdrawn_files_store_the_other_orders_once_before_silver(spark, sf001,
     assert [name for name in plans if name.startswith("silver")] == ["silver_next"]
 
 
+def test_the_first_fact_takes_review_labels_from_the_stored_orders(spark, sf001, monkeypatch):
+    jobs = loads.table_loads(spark, sf001)
+    read, overwrite = {}, jobs.wh.overwrite
+
+    def noted(name, df, *partition_by):
+        read[name] = " ".join(df.inputFiles())
+        return overwrite(name, df, *partition_by)
+
+    monkeypatch.setattr(jobs.wh, "overwrite", noted)
+    jobs.full_load()
+    assert "silver_orders_clean" in read[P.FACT] and P.SILVER_REVIEWS not in read[P.FACT]
+    fact, silver = jobs.wh.read(P.FACT), jobs.wh.read(P.SILVER_ORDERS)
+    assert silver.count() == silver.select("order_id").distinct().count()
+    joined = silver.join(jobs.wh.read(P.SILVER_REVIEWS), "order_id", "left").select("order_id", "liked")
+    assert joined.count() > silver.count()  # some orders have several reviews
+    assert fact.select("order_id", "liked").exceptAll(joined).isEmpty() and fact.count() == joined.count()
+
+
 def test_tables_are_packed_tightly(first_load):
     jobs, _ = first_load
     for table in (P.BRONZE_ORDERS, P.SILVER_ORDERS, P.LEDGER):

@@ -226,13 +226,15 @@ class DeliveryLoads:
 
     # ---- gold ------------------------------------------------------------------
 
-    def refresh_gold(self, with_dimensions: bool = False, days: list | None = None) -> DataFrame:
+    def refresh_gold(self, with_dimensions: bool = False, days: list | None = None,
+                     labelled: DataFrame | None = None) -> DataFrame:
         """Rebuild the fact, the date dimension and the summary from stored silver.
 
         With ``days`` (order dates, None for orders without a date) only those
         days' fact partitions and summary rows are recomputed, and those of silver
         changes that gold does not show yet; otherwise the whole fact. The summary aggregates the stored fact, so the joins run
-        once. The date dimension is rebuilt from silver's distinct dates.
+        once. The date dimension is rebuilt from silver's distinct dates. ``labelled`` gives all
+        silver orders with their review labels where these are stored already.
         Returns the refreshed date dimension.
         """
         silver = self.wh.read(SILVER_ORDERS)
@@ -245,8 +247,9 @@ class DeliveryLoads:
         dates = _observed_write(lambda d: self.wh.overwrite(DIM_DATE, d), DIM_DATE, G.dim_date(silver), counts)
         waiting = self._changes_without("gold")
         if days is None or not (self.wh.exists(FACT) and self.wh.exists(SUMMARY)):
-            fact = _observed_write(lambda d: self.wh.overwrite(FACT, d, FACT_PARTITION), FACT,
-                                   G.fact_orders(silver, restaurants, reviews), counts)
+            rows = (G.fact_orders(silver, restaurants, reviews) if labelled is None
+                    else G.labelled_fact(labelled, restaurants))
+            fact = _observed_write(lambda d: self.wh.overwrite(FACT, d, FACT_PARTITION), FACT, rows, counts)
             _observed_write(lambda d: self.wh.overwrite(SUMMARY, d, FACT_PARTITION), SUMMARY,
                             G.daily_summary(fact), counts)
         else:
@@ -357,18 +360,21 @@ class DeliveryLoads:
         self.wh.overwrite(NULL_RATES, null_fractions(bronze, ORDER_COLUMNS))
         fences = self.bronze_fences()
         self._save_fences(fences)
-        core = self.wh.stage("silver_orders_clean", S.silver_orders_core(bronze, self._stored_listing(), fences))
         # The tables are rebuilt whole, so nothing that an earlier run left unfinished applies any more.
         for unfinished, schema in ((CHANGES, CHANGE_SCHEMA), (BRONZE_REWRITE, REWRITE_SCHEMA), (REVIEWS_REWRITE, REVIEWS_SCHEMA)):
             if unfinished == CHANGES or self.wh.exists(unfinished):
                 self.wh.overwrite(unfinished, self.spark.createDataFrame([], schema))
-        _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
-                        S.normalize_orders(core), counts)
         _observed_write(lambda d: self.wh.overwrite(SILVER_RESTAURANTS, d), SILVER_RESTAURANTS,
                         S.silver_restaurants(self.wh.read(BRONZE_RESTAURANTS)), counts)
         _observed_write(lambda d: self.wh.overwrite(SILVER_REVIEWS, d), SILVER_REVIEWS,
                         S.silver_reviews(self.wh.read(BRONZE_REVIEWS)), counts)
-        self.refresh_gold(with_dimensions=True)
+        # Reviews are joined while orders lie by order_id after the dedup, so the fact needs no other shuffle of them.
+        core = S.silver_orders_core(bronze, self._stored_listing(), fences)
+        labelled = self.wh.stage("silver_orders_clean", G.label_orders(core, self.wh.read(SILVER_REVIEWS)))
+        orders = labelled.where("_review_no IS NULL OR _review_no = 1")
+        _observed_write(lambda d: self.wh.overwrite(SILVER_ORDERS, d, SILVER_PARTITION), SILVER_ORDERS,
+                        S.normalize_orders(orders), counts)
+        self.refresh_gold(with_dimensions=True, labelled=labelled)
         self._write_ledger(files, 0, reset=True)
         self.wh.drop_staged()
         return self.daily_summary()
