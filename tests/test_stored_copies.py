@@ -4,6 +4,7 @@ import pytest
 
 from tiffin.plans import loads
 from tiffin.plans import pipelines as P
+from tiffin.plans import silver as S
 from tiffin.schemas import ORDER_COLUMNS
 from tiffin.sources import tables as TB
 from tiffin.sources.warehouse import Warehouse
@@ -75,6 +76,20 @@ def test_the_first_fact_takes_review_labels_from_the_stored_orders(spark, sf001,
     assert fact.select("order_id", "liked").exceptAll(joined).isEmpty() and fact.count() == joined.count()
 
 
+def test_a_newer_review_export_is_compared_in_one_shuffle(spark):
+    """Reviews made up for the test: 1 as before, 2 relabelled, 3 only in the older export, 4 new; one without an id."""
+    older = spark.createDataFrame([(1, 10, "a", 1), (2, 20, "B ", None), (3, 30, None, 0), (None, 50, "e", 1)],
+                                  "review_id long, order_id long, review_text string, liked int")
+    newer = spark.createDataFrame([(1, 10, "a", "yes"), (2, 21, "B ", "no"), (2, 20, "B ", "yes"), (4, 40, "d", "maybe"),
+                                   (None, 50, "e", "yes")],
+                                  "review_id long, order_id long, review_text string, liked string")
+    next_reviews = S.renewed_reviews(S.with_clean_text(older), newer)
+    assert next_reviews._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {tuple(r) for r in next_reviews.collect()} == {
+        (1, 10, "a", 1, 10, False), (2, 21, "B ", 0, 20, True), (3, 30, None, 0, 30, False), (4, 40, "d", None, None, True),
+        (None, 50, "e", 1, 50, False)}
+
+
 def test_tables_are_packed_tightly(first_load):
     jobs, _ = first_load
     for table in (P.BRONZE_ORDERS, P.SILVER_ORDERS, P.LEDGER):

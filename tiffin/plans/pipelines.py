@@ -556,13 +556,11 @@ class DeliveryLoads:
         """
         self.recover()
         bronze = self.wh.overwrite(BRONZE_REVIEWS, B.bronze_reviews(self.reviews(), self.review_path))
-        old = self.wh.read(SILVER_REVIEWS)
-        changed = self.wh.stage("reviews_changed", S.silver_reviews(bronze).select(old.columns).subtract(old))
+        path = self.wh.stage_at("reviews_next", S.renewed_reviews(self.wh.read(SILVER_REVIEWS), bronze))
+        changed = self.spark.read.parquet(path).where("_changed")
         if not changed.isEmpty():
-            replaced = old.join(changed.select("review_id"), "review_id", "left_semi")
-            orders = changed.select("order_id").union(replaced.select("order_id")).distinct()
+            orders = changed.select("order_id").union(changed.select("_old_order_id")).distinct()
             days = self.wh.read(SILVER_ORDERS).join(orders, "order_id", "left_semi").select(SILVER_PARTITION).distinct()
-            path = self.wh.stage_at("reviews_next", upsert(old, changed, "review_id"))
             self.wh.overwrite(REVIEWS_REWRITE, self.spark.createDataFrame([(path, [r[0] for r in days.collect()])],
                                                                           REVIEWS_SCHEMA))
             self._finish_reviews()
@@ -573,7 +571,7 @@ class DeliveryLoads:
         """Write a staged change to silver reviews and show it in gold; also one that a failed run left."""
         nothing = self.spark.createDataFrame([], REVIEWS_SCHEMA)
         for change in self.wh.read_or_empty(REVIEWS_REWRITE, nothing.schema).collect():
-            self.wh.overwrite(SILVER_REVIEWS, self.spark.read.parquet(change["rows"]))
+            self.wh.overwrite(SILVER_REVIEWS, S.with_clean_text(self.spark.read.parquet(change["rows"])))
             self.refresh_gold(days=change["days"])
             self.wh.overwrite(REVIEWS_REWRITE, nothing)
 

@@ -109,6 +109,27 @@ def silver_reviews(bronze_reviews: DataFrame) -> DataFrame:
     best = latest_per_key(bronze_reviews, "review_id",
                           order_by=["order_id", "review_text", "liked"],
                           keep=["order_id", "review_text", "liked"])
-    return best.select("review_id", "order_id", "review_text",
-                       parse_liked("liked").alias("liked"),
-                       clean_text("review_text").alias("review_text_clean"))
+    return with_clean_text(best.withColumn("liked", parse_liked("liked")))
+
+
+def with_clean_text(reviews: DataFrame) -> DataFrame:
+    """Silver reviews from their other columns."""
+    return reviews.select("review_id", "order_id", "review_text", "liked",
+                          clean_text("review_text").alias("review_text_clean"))
+
+
+def renewed_reviews(silver: DataFrame, bronze_reviews: DataFrame) -> DataFrame:
+    """Silver reviews, without their cleaned text, after a newer export: its reviews replace those of the same id.
+
+    ``_changed`` marks reviews that are new or differ from before, ``_old_order_id`` is the order they
+    had then. Both versions are grouped in one pass, and the newer one chosen as in :func:`silver_reviews`.
+    """
+    values = ["order_id", "review_text", "liked"]
+    newer = bronze_reviews.select("review_id", F.struct(*values).alias("newer"))
+    both = newer.unionByName(silver.select("review_id", F.struct(*values).alias("older")), allowMissingColumns=True)
+    best = both.groupBy("review_id").agg(F.max("newer").alias("newer"), F.max("older").alias("older"))
+    parsed = F.struct("newer.order_id", "newer.review_text", parse_liked("newer.liked").alias("liked"))
+    now = F.when(F.col("newer").isNull(), F.col("older")).otherwise(parsed)
+    return (best.withColumn("now", now)
+            .select("review_id", "now.*", F.col("older.order_id").alias("_old_order_id"),
+                    (~F.col("now").eqNullSafe(F.col("older"))).alias("_changed")))
