@@ -76,6 +76,24 @@ def test_the_first_fact_takes_review_labels_from_the_stored_orders(spark, sf001,
     assert fact.select("order_id", "liked").exceptAll(joined).isEmpty() and fact.count() == joined.count()
 
 
+def test_an_upsert_looks_up_only_the_orders_that_it_replaces(first_load, tmp_path, monkeypatch):
+    jobs, _ = first_load
+    read, stage_at = {}, jobs.wh.stage_at
+
+    def noted(name, df):
+        read[name] = " ".join(df.inputFiles())
+        return stage_at(name, df)
+
+    monkeypatch.setattr(jobs.wh, "stage_at", noted)
+    orders = [{"order_id": "2", "distance_km": "5.0"}, {"order_id": "3", "distance_km": "6.0"}]  # made up for the test
+    lines = [",".join(ORDER_COLUMNS), *[",".join(o.get(c, "") for c in ORDER_COLUMNS) for o in orders]]
+    (tmp_path / "landing" / "orders" / "b.csv").write_text("\n".join(lines) + "\n")
+    jobs.load_new_files(with_gold=False)
+    assert "orders_replaced" in read["silver_merge"]
+    silver = jobs.wh.read(P.SILVER_ORDERS).orderBy("order_id")
+    assert [tuple(r) for r in silver.select("order_id", "distance_km").collect()] == [(1, 2.0), (2, 5.0), (3, 6.0)]
+
+
 def test_a_newer_review_export_is_compared_in_one_shuffle(spark):
     """Reviews made up for the test: 1 as before, 2 relabelled, 3 only in the older export, 4 new; one without an id."""
     older = spark.createDataFrame([(1, 10, "a", 1), (2, 20, "B ", None), (3, 30, None, 0), (None, 50, "e", 1)],

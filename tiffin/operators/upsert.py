@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Target rows whose key is absent from the source, plus every source row."""
+def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
+           matched: DataFrame | None = None) -> DataFrame:
+    """Target rows whose key is absent from the source, plus every source row.
+
+    ``matched`` may give the keys that both have, where these are known: they are often few
+    beside those of the source, and the target then need not be shuffled to leave them out.
+    """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    src_keys = source.select(*[F.col(k).alias(f"_src_{k}") for k in keys])
+    src_keys = (source if matched is None else matched).select(*[F.col(k).alias(f"_src_{k}") for k in keys])
     cond = None
     for k in keys:
         term = target[k].eqNullSafe(src_keys[f"_src_{k}"])

@@ -478,14 +478,14 @@ class DeliveryLoads:
         if known:
             target = self.wh.read(SILVER_ORDERS)
             keys = cleaned.select(F.col("order_id").alias("_key"))
-            moved_from = (target.select("order_id", SILVER_PARTITION)
-                          .join(keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi")
-                          .select(SILVER_PARTITION))
-            days = moved_from.union(days)
+            # Most orders of a batch are new, so the few that it replaces are found first, by their ids alone.
+            replaced = self.wh.stage("orders_replaced", target.select("order_id", SILVER_PARTITION).join(
+                keys, F.col("order_id").eqNullSafe(F.col("_key")), "left_semi"))
+            days = replaced.select(SILVER_PARTITION).union(days)
         touched = [r[0] for r in days.distinct().collect()]
         if known:
             old = target.where(_in_values(SILVER_PARTITION, touched))
-            path = self.wh.stage_at("silver_merge", upsert(old, S.normalize_orders(cleaned), "order_id"))
+            path = self.wh.stage_at("silver_merge", upsert(old, S.normalize_orders(cleaned), "order_id", replaced))
         self._change_silver(path, touched)
         self.last_touched_days = touched
         return self.wh.read(SILVER_ORDERS)
